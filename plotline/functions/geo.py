@@ -76,3 +76,30 @@ def planar_distance_km_cos(lat1: Column, lon1: Column, cos_lat1: Column, lat2: C
     dy = (lat2.cast("double") - lat1.cast("double")) * F.lit(KM_PER_DEGREE)
     dx = (lon2.cast("double") - lon1.cast("double")) * F.lit(KM_PER_DEGREE) * cos_lat1
     return F.sqrt(dy * dy + dx * dx)
+
+
+# The same rules as portable SQL text (DuckDB dialect), used to check results
+# against an independent engine.
+
+
+def sql_gps_parts(x: str, ignore_case: bool = False) -> tuple[str, str]:
+    f = "(?is)" if ignore_case else "(?s)"
+    lat = f"trim(regexp_extract({x}, '{f}^N (.*?) E ', 1))"
+    lon = f"trim(regexp_extract({x}, '{f}^N .*? E (.*)$', 1))"
+    num = "'-?[0-9]+(\\.[0-9]+)?'"
+    ok = f"(regexp_matches({x}, '{f}^N .*? E ') AND regexp_full_match({lat}, {num}) AND regexp_full_match({lon}, {num}))"
+    return f"(CASE WHEN {ok} THEN {lat} END)", f"(CASE WHEN {ok} THEN {lon} END)"
+
+
+def sql_parse_gps(x: str, ignore_case: bool = False) -> tuple[str, str]:
+    lat, lon = sql_gps_parts(x, ignore_case)
+    la, lo = f"TRY_CAST({lat} AS DECIMAL(10,7))", f"TRY_CAST({lon} AS DECIMAL(10,7))"
+    both = f"({la} IS NOT NULL AND {lo} IS NOT NULL)"
+    return f"(CASE WHEN {both} THEN {la} END)", f"(CASE WHEN {both} THEN {lo} END)"
+
+
+def sql_planar_distance(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (
+        f"sqrt(pow((CAST({lat2} AS DOUBLE) - CAST({lat1} AS DOUBLE)) * {KM_PER_DEGREE}, 2) + "
+        f"pow((CAST({lon2} AS DOUBLE) - CAST({lon1} AS DOUBLE)) * {KM_PER_DEGREE} * cos(radians(CAST({lat1} AS DOUBLE))), 2))"
+    )

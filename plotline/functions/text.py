@@ -95,3 +95,44 @@ def join_present(sep: str, *cols: Column) -> Column:
     """Join the non-null values with a separator; null when all are null."""
     any_present = reduce(lambda a, b: a | b, [c.isNotNull() for c in cols])
     return F.when(any_present, F.concat_ws(sep, *cols))
+
+
+# The same rules as portable SQL text (DuckDB dialect), used to check results
+# against an independent engine.
+
+
+def sql_strip_space(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+
+def sql_clean_text(x: str) -> str:
+    s = sql_strip_space(x)
+    return f"(CASE WHEN {s} IN ('', 'NaN', 'NaT') THEN NULL ELSE {s} END)"
+
+
+def sql_blank_to_null(x: str) -> str:
+    return f"nullif({sql_strip_space(x)}, '')"
+
+
+def sql_whole_number(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[0-9]+(\\.0)?') THEN TRY_CAST(regexp_extract({x}, '^([0-9]+)', 1) AS BIGINT) END)"
+
+
+def sql_day_month_year(x: str) -> str:
+    parts = f"regexp_extract({x}, '^([0-9]{{1,2}})\\.([0-9]{{1,2}})\\.([0-9]{{4}})$', ['d', 'm', 'y'])"
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') THEN "
+        f"TRY_CAST(printf('%04d-%02d-%02d', CAST({parts}.y AS INT), CAST({parts}.m AS INT), CAST({parts}.d AS INT)) AS DATE) END)"
+    )
+
+
+def sql_czech_key(x: str) -> str:
+    return f"translate(lower(rtrim({x})), '{CZECH_FOLD_FROM}', '{CZECH_FOLD_TO}')"
+
+
+def sql_strip_last_suffix(x: str) -> str:
+    return f"(CASE WHEN contains({x}, '-') THEN {sql_strip_space(f'regexp_extract({x}, ' + chr(39) + '(?s)^(.*)-' + chr(39) + ', 1)')} ELSE {x} END)"
+
+
+def sql_collapse_space(x: str) -> str:
+    return f"trim(regexp_replace({x}, '[\\s\\p{{Z}}]+', ' ', 'g'))"

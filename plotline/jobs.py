@@ -22,7 +22,7 @@ from plotline.sources.dictionaries import active_territories as _active, type_of
 from plotline.sources.store import default_store
 
 # Default run time stamp of merge and enrichment jobs.
-RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
+RUN_TIME = dt.datetime.fromisoformat(schemas.DEFAULT_RUN_TIME)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

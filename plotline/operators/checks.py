@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotline.sources.dictionaries import TYPED_OFFICES_SQL, TYPED_TERRITORIES_SQL
+
 # Maximum text lengths, in characters, of the stored properties table.
 PROPERTY_MAX_LENGTHS = {
     "postcode": 10,
@@ -131,3 +133,57 @@ def dictionary_key_violations(offices: DataFrame, territories: DataFrame) -> Dat
     return o.select(F.lit("offices").alias("dictionary"), "code", "rows").unionByName(
         t.select(F.lit("territories").alias("dictionary"), "code", "rows")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# against an independent engine.
+
+
+def _sql_rules(required, max_lengths, enums=None, minimums=None) -> list[str]:
+    rules = [f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in required]
+    for c, values in (enums or {}).items():
+        vals = ", ".join(f"'{v}'" for v in values)
+        rules.append(f"CASE WHEN {c} IS NOT NULL AND {c} NOT IN ({vals}) THEN 'enum:{c}' END")
+    rules += [f"CASE WHEN length({c}) > {n} THEN 'length:{c}' END" for c, n in max_lengths.items()]
+    rules += [f"CASE WHEN {c} < {n} THEN 'range:{c}' END" for c, n in (minimums or {}).items()]
+    return rules
+
+
+def _sql_violations(source: str, keys: str, rules: list[str]) -> str:
+    return (
+        f"SELECT DISTINCT {keys}, rule FROM (SELECT {keys}, unnest(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL)) AS rule "
+        f"FROM ({source}))"
+    )
+
+
+PROPERTY_COLUMN_VIOLATIONS_SQL = _sql_violations(
+    "SELECT * FROM property_store",
+    "id, dataset",
+    _sql_rules(
+        PROPERTY_REQUIRED,
+        PROPERTY_MAX_LENGTHS,
+        {"dataset": ("amenity", "apartment"), "geocode_method": ("forward", "reverse")},
+        {"amenity_count": 0},
+    ),
+)
+
+DICTIONARY_COLUMN_VIOLATIONS_SQL = (
+    "SELECT 'offices' AS dictionary, code, rule FROM ("
+    + _sql_violations(f"SELECT *, office_code AS code FROM ({TYPED_OFFICES_SQL})", "code", _sql_rules(OFFICE_REQUIRED, OFFICE_MAX_LENGTHS))
+    + ") UNION ALL SELECT 'territories', code, rule FROM ("
+    + _sql_violations(
+        f"SELECT *, territory_code AS code FROM ({TYPED_TERRITORIES_SQL})", "code", _sql_rules(TERRITORY_REQUIRED, TERRITORY_MAX_LENGTHS)
+    )
+    + ")"
+)
+
+PROPERTY_KEY_VIOLATIONS_SQL = """
+SELECT id, dataset, count(*) AS rows FROM property_store GROUP BY id, dataset
+HAVING count(*) > 1 OR id IS NULL OR dataset IS NULL"""
+
+DICTIONARY_KEY_VIOLATIONS_SQL = """
+SELECT 'offices' AS dictionary, office_code AS code, count(*) AS rows FROM cadastral_offices GROUP BY office_code
+HAVING count(*) > 1 OR office_code IS NULL
+UNION ALL
+SELECT 'territories', territory_code, count(*) FROM cadastral_territories GROUP BY territory_code
+HAVING count(*) > 1 OR territory_code IS NULL"""

@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotline import schemas
-from plotline.functions.geo import parse_gps
-from plotline.functions.text import clean_text, parse_day_month_year, parse_whole_number
+from plotline.functions.geo import parse_gps, sql_parse_gps
+from plotline.functions.text import (
+    clean_text,
+    parse_day_month_year,
+    parse_whole_number,
+    sql_clean_text,
+    sql_day_month_year,
+    sql_whole_number,
+)
 
 _TEXT_INPUTS = ["id", "subject_id", *schemas.PROPERTY_TEXT_COLUMNS, "completed_on"]
 
@@ -158,3 +165,63 @@ def import_batch_counts(clean: DataFrame) -> DataFrame:
         F.coalesce("properties", F.lit(0)).alias("properties"),
         F.coalesce("new_properties", F.lit(0)).alias("new_properties"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# against an independent engine.
+
+CLEAN_TEXT_ROWS_SQL = "SELECT " + ", ".join(
+    f"{sql_clean_text(c)} AS {c}" if c in _TEXT_INPUTS else c for c in schemas.CLEAN_ROW_COLUMNS
+) + " FROM property_rows"
+
+CLEAN_PROPERTY_ROWS_SQL = "SELECT " + ", ".join(
+    f"{sql_whole_number(c)} AS {c}"
+    if c in ("id", "subject_id")
+    else f"{sql_day_month_year(c)} AS {c}"
+    if c == "completed_on"
+    else c
+    for c in schemas.CLEAN_ROW_COLUMNS
+) + f" FROM ({CLEAN_TEXT_ROWS_SQL})"
+
+LATEST_IMPORT_ROWS_SQL = f"""
+SELECT {', '.join(schemas.CLEAN_ROW_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, dataset ORDER BY batch_id DESC, line_no DESC, source_file DESC) AS rn
+  FROM ({CLEAN_PROPERTY_ROWS_SQL}) WHERE id IS NOT NULL
+) WHERE rn = 1"""
+
+_LAT_SQL, _LON_SQL = sql_parse_gps("gps_text")
+
+PARSE_GPS_COORDINATES_SQL = f"""
+SELECT batch_id, source_file, line_no, gps_text, {_LAT_SQL} AS lat, {_LON_SQL} AS lon
+FROM ({CLEAN_TEXT_ROWS_SQL})"""
+
+INVALID_IMPORT_ROWS_SQL = f"""
+WITH t AS ({CLEAN_TEXT_ROWS_SQL})
+SELECT DISTINCT batch_id, source_file, line_no, 'id' AS reason, id AS raw_value FROM t WHERE {sql_whole_number('id')} IS NULL
+UNION
+SELECT DISTINCT batch_id, source_file, line_no, 'completed_on', completed_on FROM t
+  WHERE completed_on IS NOT NULL AND {sql_day_month_year('completed_on')} IS NULL
+UNION
+SELECT DISTINCT batch_id, source_file, line_no, 'gps_text', gps_text FROM t
+  WHERE gps_text IS NOT NULL AND {_LAT_SQL} IS NULL"""
+
+REPEATED_IMPORT_LINES_SQL = (
+    "SELECT batch_id, source_file, line_no, copies FROM (SELECT *, count(*) AS copies FROM property_rows "
+    "GROUP BY ALL HAVING count(*) >= 2)"
+)
+
+OUT_OF_ORDER_IMPORTS_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_PROPERTY_ROWS_SQL}) WHERE id IS NOT NULL),
+b AS (SELECT id, dataset, batch_id, max(exported_at) AS mx FROM c GROUP BY ALL),
+n AS (SELECT c.batch_id, c.source_file, c.line_no, c.id, c.dataset, c.exported_at,
+        (SELECT max(mx) FROM b WHERE b.id = c.id AND b.dataset = c.dataset AND b.batch_id < c.batch_id) AS newer_export
+      FROM c)
+SELECT DISTINCT * FROM n WHERE exported_at < newer_export"""
+
+IMPORT_BATCH_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_PROPERTY_ROWS_SQL}),
+f AS (SELECT id, dataset, min(batch_id) AS first_batch FROM c WHERE id IS NOT NULL GROUP BY ALL)
+SELECT batch_id, dataset, count(*) AS lines, count(*) FILTER (WHERE id IS NULL) AS no_id,
+  (SELECT count(DISTINCT k.id) FROM c k WHERE k.batch_id = g.batch_id AND k.dataset = g.dataset AND k.id IS NOT NULL) AS properties,
+  (SELECT count(*) FROM f WHERE f.first_batch = g.batch_id AND f.dataset = g.dataset) AS new_properties
+FROM c g GROUP BY batch_id, dataset"""

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotline.functions.text import czech_key, strip_last_suffix, strip_space
+from plotline.functions.text import (
+    czech_key,
+    sql_czech_key,
+    sql_strip_last_suffix,
+    sql_strip_space,
+    strip_last_suffix,
+    strip_space,
+)
+from plotline.operators.cleaning import CLEAN_TEXT_ROWS_SQL, LATEST_IMPORT_ROWS_SQL
+from plotline.sources.dictionaries import TYPED_OFFICES_SQL, TYPED_TERRITORIES_SQL
 
 
 def dictionary_name_keys(territories: DataFrame) -> DataFrame:
@@ -99,13 +108,13 @@ def distinct_territory_names(territories: DataFrame) -> DataFrame:
     return (
         territories.select(
             strip_space("territory_name").alias("territory_name"),
-            F.col("valid_to"),
+            F.coalesce(strip_space(F.col("valid_to").cast("string")), F.lit("")).alias("valid_to"),
         )
         .filter(F.col("territory_name").isNotNull() & (F.col("territory_name") != ""))
         .groupBy("territory_name")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("valid_to").isNull()).alias("active"),
+            F.count_if(F.col("valid_to") == "").alias("active"),
         )
     )
 
@@ -196,3 +205,59 @@ def join_office(df: DataFrame, offices: DataFrame, code_col: str = "_t_office_co
         .withColumn("office_address", F.coalesce("_o_address", F.lit("")))
         .drop("_o_code", "_o_address", code_col)
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# against an independent engine.
+
+# Folded keys of all dictionary names, historic rows included.
+DICTIONARY_NAME_KEYS_SQL = (
+    f"SELECT DISTINCT {sql_czech_key('territory_name')} AS k FROM ({TYPED_TERRITORIES_SQL}) WHERE territory_name IS NOT NULL"
+)
+
+
+def sql_territory_key(raw: str, names_cte: str = "names") -> str:
+    """SQL for the territory key of `raw`, given a CTE of folded dictionary keys."""
+    first = sql_strip_last_suffix(raw)
+    return (
+        f"(CASE WHEN NOT EXISTS (SELECT 1 FROM {names_cte} WHERE {names_cte}.k = {sql_czech_key(first)}) "
+        f"AND contains({first}, '-') THEN {sql_strip_last_suffix(first)} ELSE {first} END)"
+    )
+
+
+STRIP_TERRITORY_SUFFIX_SQL = (
+    f"SELECT territory_raw, {sql_strip_last_suffix('territory_raw')} AS stripped "
+    f"FROM (SELECT DISTINCT territory_raw FROM ({CLEAN_TEXT_ROWS_SQL}))"
+)
+
+RESOLVE_TERRITORY_KEY_SQL = f"""
+WITH names AS ({DICTIONARY_NAME_KEYS_SQL})
+SELECT territory_raw, {sql_territory_key('territory_raw')} AS territory_key
+FROM (SELECT DISTINCT territory_raw FROM ({CLEAN_TEXT_ROWS_SQL}))"""
+
+UNMATCHED_TERRITORY_KEYS_SQL = f"""
+WITH names AS ({DICTIONARY_NAME_KEYS_SQL}),
+keyed AS (SELECT id, dataset, {sql_territory_key('territory_raw')} AS territory_key FROM ({LATEST_IMPORT_ROWS_SQL}))
+SELECT territory_key, count(DISTINCT (id, dataset)) AS properties FROM keyed
+WHERE territory_key IS NOT NULL AND {sql_czech_key('territory_key')} NOT IN (SELECT k FROM names)
+GROUP BY territory_key"""
+
+DISTINCT_TERRITORY_NAMES_SQL = f"""
+SELECT n AS territory_name, count(*) AS rows, count(*) FILTER (WHERE valid_to IS NULL OR {sql_strip_space('valid_to')} = '') AS active
+FROM (SELECT {sql_strip_space('territory_name')} AS n, valid_to FROM cadastral_territories)
+WHERE n IS NOT NULL AND n <> '' GROUP BY n"""
+
+AMBIGUOUS_TERRITORY_NAMES_SQL = f"""
+SELECT territory_name, district_name, count(*) AS rows, min(territory_code) AS min_code, max(territory_code) AS max_code
+FROM ({TYPED_TERRITORIES_SQL}) WHERE valid_to IS NULL AND district_name IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
+ORPHAN_TERRITORY_OFFICES_SQL = f"""
+SELECT territory_code, {sql_strip_space('territory_name')} AS territory_name, office_code FROM cadastral_territories t
+WHERE NOT EXISTS (SELECT 1 FROM cadastral_offices o WHERE o.office_code = t.office_code)"""
+
+SQL_OFFICE_ADDRESS = (
+    "concat_ws(', ', nullif(concat_ws(' ', street, house_number), ''), nullif(concat_ws(' ', postcode, city), ''))"
+)
+
+OFFICE_ADDRESSES_SQL = f"SELECT office_code, {SQL_OFFICE_ADDRESS} AS office_address FROM ({TYPED_OFFICES_SQL})"

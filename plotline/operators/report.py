@@ -13,7 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotline.operators.linking import join_office, join_territory, with_territory_key
+from plotline.functions.geo import sql_parse_gps
+from plotline.functions.text import sql_czech_key, sql_strip_last_suffix
+from plotline.operators.cleaning import LATEST_IMPORT_ROWS_SQL
+from plotline.operators.linking import (
+    DICTIONARY_NAME_KEYS_SQL,
+    SQL_OFFICE_ADDRESS,
+    join_office,
+    join_territory,
+    sql_territory_key,
+    with_territory_key,
+)
+from plotline.sources.dictionaries import TYPED_OFFICES_SQL, TYPED_TERRITORIES_SQL
 
 REPORT_COLUMNS = [
     "id",
@@ -239,3 +250,101 @@ def quality_summary_notebook_profile(latest: DataFrame) -> DataFrame:
         F.count_if(F.col("street").isNull()).alias("no_street"),
         F.count_if(~F.col("key_known")).alias("no_territory"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# against an independent engine.
+
+
+def _sql_linked(district_rule: str) -> str:
+    district = (
+        f" AND {sql_czech_key('a.district_name')} = {sql_czech_key('k.district')}" if district_rule == "strict" else ""
+    )
+    return f"""
+WITH names AS ({DICTIONARY_NAME_KEYS_SQL}),
+terr AS ({TYPED_TERRITORIES_SQL}),
+offi AS (SELECT *, {SQL_OFFICE_ADDRESS} AS addr FROM ({TYPED_OFFICES_SQL})),
+k AS (SELECT * EXCLUDE (territory_code), {sql_territory_key('territory_raw')} AS territory_key FROM property_store)
+SELECT k.*, a.territory_code, a.territory_name, o.office_code, o.name AS office_name, o.phone AS office_phone,
+  o.email AS office_email, coalesce(o.addr, '') AS office_address,
+  CAST(k.lat IS NULL AS INT) AS no_gps, CAST(k.street IS NULL AS INT) AS no_street,
+  CAST(a.territory_code IS NULL AS INT) AS no_territory
+FROM k LEFT JOIN (SELECT * FROM terr WHERE valid_to IS NULL) a
+  ON {sql_czech_key('a.territory_name')} = {sql_czech_key('k.territory_key')}{district}
+LEFT JOIN offi o ON o.office_code = a.office_code"""
+
+
+PROPERTY_REPORT_SQL = f"SELECT {', '.join(REPORT_COLUMNS)} FROM ({_sql_linked('strict')})"
+
+QUALITY_SUMMARY_SQL = f"""
+SELECT dataset, count(*) AS total_rows, CAST(sum(no_gps) AS BIGINT) AS no_gps,
+  CAST(sum(no_street) AS BIGINT) AS no_street, CAST(sum(no_territory) AS BIGINT) AS no_territory
+FROM ({PROPERTY_REPORT_SQL}) GROUP BY dataset"""
+
+QUALITY_SUMMARY_BY_DISTRICT_SQL = f"""
+SELECT region, district, dataset, count(*) AS total_rows, CAST(sum(no_gps) AS BIGINT) AS no_gps,
+  CAST(sum(no_street) AS BIGINT) AS no_street, CAST(sum(no_territory) AS BIGINT) AS no_territory
+FROM ({PROPERTY_REPORT_SQL}) GROUP BY region, district, dataset"""
+
+AREA_REPORT_SQL = PROPERTY_REPORT_SQL
+
+MAP_POINTS_SQL = f"""
+SELECT s.id, s.dataset, s.lat, s.lon, s.amenity_count, CAST(s.street IS NULL AS INT) AS no_street,
+  (SELECT min(r.no_territory) FROM ({PROPERTY_REPORT_SQL}) r WHERE r.id = s.id AND r.dataset = s.dataset) AS no_territory
+FROM property_store s WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL"""
+
+PROPERTIES_PER_OFFICE_SQL = f"""
+WITH r AS ({PROPERTY_REPORT_SQL})
+SELECT office_code, any_value(office_name) AS office_name, count(DISTINCT (id, dataset)) AS properties,
+  count(DISTINCT id) FILTER (WHERE dataset = 'amenity') AS amenities,
+  count(DISTINCT id) FILTER (WHERE dataset = 'apartment') AS apartments,
+  count(DISTINCT (id, dataset)) FILTER (WHERE lat IS NULL) AS no_gps
+FROM r GROUP BY office_code"""
+
+OFFICE_DIRECTORY_SQL = f"""
+SELECT DISTINCT ON (id, dataset, office_code) id, dataset, street, city, postcode, territory_key,
+  office_code, office_name, office_phone, office_email, office_address
+FROM ({_sql_linked('ignore')})"""
+
+COUNT_BY_DATASET_SQL = "SELECT dataset, count(*) AS rows FROM property_store GROUP BY dataset"
+
+TABLE_COUNTS_SQL = """
+SELECT 'offices' AS table_name, count(*) AS rows FROM cadastral_offices
+UNION ALL SELECT 'territories', count(*) FROM cadastral_territories
+UNION ALL SELECT 'properties', count(*) FROM property_store"""
+
+SERVICE_RATIO_BY_DISTRICT_SQL = """
+SELECT district, amenities, apartments,
+  CASE WHEN amenities > 0 AND apartments > 0 THEN amenities / apartments END AS service_ratio
+FROM (SELECT district, count(*) FILTER (WHERE dataset = 'amenity') AS amenities,
+        count(*) FILTER (WHERE dataset = 'apartment') AS apartments FROM property_store GROUP BY district)"""
+
+AMENITY_DIVERSITY_BY_DISTRICT_SQL = """
+SELECT district,
+  CASE WHEN count(*) FILTER (WHERE dataset = 'amenity') > 0 THEN
+    count(DISTINCT building_use) FILTER (WHERE dataset = 'amenity')
+    + max(CASE WHEN dataset = 'amenity' AND building_use IS NULL THEN 1 ELSE 0 END) END AS uses
+FROM property_store GROUP BY district"""
+
+_LAT_SQL, _ = sql_parse_gps("gps_text")
+
+COVERAGE_STATS_SQL = f"""
+WITH names AS ({DICTIONARY_NAME_KEYS_SQL}),
+l AS (SELECT *, {_LAT_SQL} IS NOT NULL AS located, {sql_territory_key('territory_raw')} AS territory_key
+      FROM ({LATEST_IMPORT_ROWS_SQL}))
+SELECT count(*) AS rows, count(*) FILTER (WHERE located) AS located,
+  count(territory_key) AS with_key,
+  count(*) FILTER (WHERE territory_key IS NOT NULL AND {sql_czech_key('territory_key')} IN (SELECT k FROM names)) AS matched_key,
+  count(*) FILTER (WHERE located AND dataset = 'apartment') AS located_apartments
+FROM l"""
+
+_FIRST_SQL = sql_strip_last_suffix("territory_raw")
+
+QUALITY_SUMMARY_NOTEBOOK_PROFILE_SQL = f"""
+WITH names AS (SELECT DISTINCT territory_name AS k FROM ({TYPED_TERRITORIES_SQL}) WHERE territory_name IS NOT NULL),
+f AS (SELECT *, {_LAT_SQL} IS NOT NULL AS located, {_FIRST_SQL} AS f FROM ({LATEST_IMPORT_ROWS_SQL})),
+l AS (SELECT *, (CASE WHEN NOT EXISTS (SELECT 1 FROM names WHERE names.k = f.f) AND contains(f.f, '-')
+                      THEN {sql_strip_last_suffix("f.f")} ELSE f.f END) AS territory_key FROM f)
+SELECT dataset, count(*) FILTER (WHERE NOT located) AS no_gps, count(*) FILTER (WHERE street IS NULL) AS no_street,
+  count(*) FILTER (WHERE territory_key IS NULL OR territory_key NOT IN (SELECT k FROM names)) AS no_territory
+FROM l GROUP BY dataset"""

@@ -25,7 +25,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotline.functions.geo import BOX_DLAT, BOX_DLON, KM_PER_DEGREE
+from plotline.functions.geo import BOX_DLAT, BOX_DLON, KM_PER_DEGREE, sql_gps_parts, sql_planar_distance
+from plotline.operators.cleaning import LATEST_IMPORT_ROWS_SQL
 
 DEFAULT_KM = 7.0
 DEFAULT_BOX = (Decimal(BOX_DLAT), Decimal(BOX_DLON))
@@ -196,10 +197,15 @@ def radius_pairs(
     pairs = radius_pairs_raw(apartments, amenities, keys, keys, km, box, salt_rows=salt_rows).select(
         F.col("l_id").alias("apartment_id"), F.col("r_id").alias("amenity_id"), "distance_km"
     )
-    lonely = apartments.join(pairs, F.col("id") == F.col("apartment_id"), "left_anti").select(
-        F.col("id").alias("apartment_id"),
-        F.lit(None).cast("bigint").alias("amenity_id"),
-        F.lit(None).cast("double").alias("distance_km"),
+    matched = pairs.select("apartment_id").distinct()
+    lonely = (
+        apartments.select(F.col("id").alias("apartment_id"))
+        .join(matched, ["apartment_id"], "left_anti")
+        .select(
+            "apartment_id",
+            F.lit(None).cast("bigint").alias("amenity_id"),
+            F.lit(None).cast("double").alias("distance_km"),
+        )
     )
     return pairs.unionByName(lonely)
 
@@ -256,3 +262,64 @@ def count_within_radius_points(points: DataFrame, km: float = DEFAULT_KM, salt_r
         .join(counts, (F.col("id") == F.col("l_id")) & (F.col("dataset") == F.col("l_dataset")), "left")
         .select(*keys, F.when(F.col("_located"), F.coalesce("_n", F.lit(0))).cast("bigint").alias("amenity_count"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# against an independent engine: a plain nested-loop formulation.
+
+_SQL_DISTANCE = sql_planar_distance("a.lat", "a.lon", "m.lat", "m.lon")
+
+
+def _sql_counts(points: str, box: bool) -> str:
+    box_sql = (
+        f" AND m.lat > a.lat - {BOX_DLAT} AND m.lat < a.lat + {BOX_DLAT} AND m.lon > a.lon - {BOX_DLON} AND m.lon < a.lon + {BOX_DLON}"
+        if box
+        else ""
+    )
+    return f"""
+WITH pts AS ({points}),
+a AS (SELECT id, dataset, lat, lon FROM pts WHERE dataset = 'apartment' AND lat IS NOT NULL AND lon IS NOT NULL),
+m AS (SELECT id, lat, lon FROM pts WHERE dataset = 'amenity' AND lat IS NOT NULL AND lon IS NOT NULL),
+c AS (SELECT a.id, a.dataset, count(*) AS n FROM a JOIN m ON TRUE{box_sql} WHERE {_SQL_DISTANCE} <= 7.0 GROUP BY ALL)
+SELECT p.id, p.dataset,
+  CASE WHEN p.dataset = 'apartment' AND p.lat IS NOT NULL AND p.lon IS NOT NULL THEN coalesce(c.n, 0) END AS amenity_count
+FROM pts p LEFT JOIN c ON c.id = p.id AND c.dataset = p.dataset"""
+
+
+COUNT_WITHIN_RADIUS_SQL = _sql_counts("SELECT id, dataset, lat, lon FROM property_store", box=True)
+
+COUNT_WITHIN_RADIUS_FILL_MISSING_SQL = f"""
+SELECT s.id, s.dataset, coalesce(s.amenity_count, c.amenity_count) AS amenity_count
+FROM property_store s LEFT JOIN ({COUNT_WITHIN_RADIUS_SQL}) c ON c.id = s.id AND c.dataset = s.dataset"""
+
+LOCATED_POINTS_SQL = "SELECT id, dataset, lat, lon FROM property_store WHERE lat IS NOT NULL AND lon IS NOT NULL"
+
+RADIUS_PAIRS_SQL = f"""
+WITH a AS (SELECT id, lat, lon FROM property_store WHERE dataset = 'apartment' AND lat IS NOT NULL AND lon IS NOT NULL),
+m AS (SELECT id, lat, lon FROM property_store WHERE dataset = 'amenity' AND lat IS NOT NULL AND lon IS NOT NULL),
+p AS (SELECT a.id AS apartment_id, m.id AS amenity_id, {_SQL_DISTANCE} AS distance_km
+      FROM a JOIN m ON m.lat > a.lat - {BOX_DLAT} AND m.lat < a.lat + {BOX_DLAT}
+        AND m.lon > a.lon - {BOX_DLON} AND m.lon < a.lon + {BOX_DLON}
+      WHERE {_SQL_DISTANCE} <= 7.0)
+SELECT * FROM p
+UNION ALL
+SELECT id, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) FROM a WHERE id NOT IN (SELECT apartment_id FROM p)"""
+
+AMENITY_COUNT_HISTOGRAM_SQL = f"""
+SELECT amenity_count, count(*) AS apartments FROM ({COUNT_WITHIN_RADIUS_SQL})
+WHERE dataset = 'apartment' AND amenity_count IS NOT NULL GROUP BY amenity_count"""
+
+SMALLEST_AMENITY_COUNTS_SQL = f"SELECT * FROM ({AMENITY_COUNT_HISTOGRAM_SQL}) ORDER BY amenity_count LIMIT 10"
+
+STALE_AMENITY_COUNTS_SQL = f"""
+SELECT s.id, s.dataset, s.amenity_count AS stored_count, c.amenity_count AS current_count
+FROM property_store s JOIN ({COUNT_WITHIN_RADIUS_SQL}) c ON c.id = s.id AND c.dataset = s.dataset
+WHERE s.amenity_count IS DISTINCT FROM c.amenity_count"""
+
+
+def _sql_import_points() -> str:
+    lat, lon = sql_gps_parts("gps_text")
+    return f"SELECT id, dataset, TRY_CAST({lat} AS DOUBLE) AS lat, TRY_CAST({lon} AS DOUBLE) AS lon FROM ({LATEST_IMPORT_ROWS_SQL})"
+
+
+COUNT_WITHIN_RADIUS_IMPORTS_SQL = _sql_counts(_sql_import_points(), box=False)

@@ -278,3 +278,7 @@ PROPERTY_HEADER_MAP = {
     "Ochrana": "protection",
     "Datum dokončení RUIAN": "completed_on",
 }
+
+# Default run time stamp of merge and enrichment jobs: a fixed value, so that a
+# re-run over the same inputs reproduces the same tables.
+DEFAULT_RUN_TIME = "2025-01-01 00:00:00"

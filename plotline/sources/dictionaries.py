@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plotline import schemas
-from plotline.functions.text import blank_to_null, parse_day_month_year, parse_signed_integer
+from plotline.functions.text import (
+    blank_to_null,
+    parse_day_month_year,
+    parse_signed_integer,
+    sql_blank_to_null,
+    sql_day_month_year,
+)
 
 LEGACY_CHARSETS_CONF = "spark.sql.legacy.javaCharsets"
 
@@ -143,3 +149,25 @@ def replace_table(df: DataFrame, path: str) -> str:
     """Fully replace a dictionary table stored at path."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+# Reference SQL (DuckDB dialect) over the raw dictionary tables, used to check
+# results against an independent engine.
+
+
+def _sql_typed(table: str, columns: list[str], integers: dict[str, str]) -> str:
+    sql_types = {"bigint": "BIGINT", "tinyint": "TINYINT"}
+    out = []
+    for c in columns:
+        if c in integers:
+            out.append(f"CAST({c} AS {sql_types[integers[c]]}) AS {c}")
+        elif c in _DATES:
+            out.append(f"{sql_day_month_year(sql_blank_to_null(c))} AS {c}")
+        else:
+            out.append(f"{sql_blank_to_null(c)} AS {c}")
+    return f"SELECT {', '.join(out)} FROM {table}"
+
+
+TYPED_OFFICES_SQL = _sql_typed("cadastral_offices", schemas.OFFICE_COLUMNS, _OFFICE_INTEGERS)
+TYPED_TERRITORIES_SQL = _sql_typed("cadastral_territories", schemas.TERRITORY_COLUMNS, _TERRITORY_INTEGERS)
+ACTIVE_TERRITORIES_SQL = f"SELECT * FROM ({TYPED_TERRITORIES_SQL}) WHERE valid_to IS NULL"
