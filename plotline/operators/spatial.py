@@ -24,6 +24,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from plotline.functions.geo import BOX_DLAT, BOX_DLON, KM_PER_DEGREE, sql_gps_parts, sql_planar_distance
 from plotline.operators.cleaning import LATEST_IMPORT_ROWS_SQL
@@ -54,6 +55,20 @@ def _cell(value: Column, size: float) -> Column:
     return F.floor(value.cast("double") / F.lit(size)).cast("long")
 
 
+def _is_fixed_point(df: DataFrame) -> bool:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return all(isinstance(types[c], DecimalType) and types[c].scale <= 7 for c in ("lat", "lon"))
+
+
+def _e7(value: Column) -> Column:
+    """A fixed-point coordinate as an exact integer count of 1e-7 degree."""
+    return (value * F.lit(Decimal("10000000"))).cast("long")
+
+
+def _e7_units(degrees: Decimal) -> int:
+    return int(Decimal(degrees) * 10_000_000)
+
+
 def _salt(keys: list[str], buckets: Column) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), buckets.cast("long")).cast("int")
 
@@ -88,6 +103,20 @@ def radius_pairs_raw(
     l_key_names = [f"l_{k}" for k in left_keys]
     r_key_names = [f"r_{k}" for k in right_keys]
 
+    # Coordinates travel as doubles for the distance; when the box applies to
+    # fixed-point input they also travel as exact integers of 1e-7 degree, so
+    # the strict box test is exact without decimal arithmetic per candidate.
+    exact = box is not None and _is_fixed_point(left) and _is_fixed_point(right)
+
+    def coords(prefix: str) -> list[Column]:
+        out = [
+            F.col("lat").cast("double").alias(f"{prefix}_lat"),
+            F.col("lon").cast("double").alias(f"{prefix}_lon"),
+        ]
+        if exact:
+            out += [_e7(F.col("lat")).alias(f"{prefix}_lat7"), _e7(F.col("lon")).alias(f"{prefix}_lon7")]
+        return out
+
     # Left side: the search window of each point, from its own latitude.
     lat_d = F.col("lat").cast("double")
     cos_lat = F.cos(F.radians(lat_d))
@@ -100,8 +129,7 @@ def radius_pairs_raw(
     slack = F.lit(_WINDOW_SLACK)
     left_cells = left.select(
         *l_cols,
-        F.col("lat").alias("l_lat"),
-        F.col("lon").alias("l_lon"),
+        *coords("l"),
         cos_lat.alias("l_cos"),
         F.explode(F.sequence(_cell(lat_d - w_lat - slack, c_lat), _cell(lat_d + w_lat + slack, c_lat))).alias("cell_lat"),
         _cell(lon_d - w_lon - slack, c_lon).alias("_lon_lo"),
@@ -113,8 +141,7 @@ def radius_pairs_raw(
 
     right_cells = right.select(
         *r_cols,
-        F.col("lat").alias("r_lat"),
-        F.col("lon").alias("r_lon"),
+        *coords("r"),
         _cell(F.col("lat"), c_lat).alias("cell_lat"),
         _cell(F.col("lon"), c_lon).alias("cell_lon"),
     )
@@ -144,12 +171,16 @@ def radius_pairs_raw(
     )
 
     cond = F.lit(True)
-    if box is not None:
-        cond = (F.abs(F.col("r_lat") - F.col("l_lat")) < F.lit(box[0])) & (
-            F.abs(F.col("r_lon") - F.col("l_lon")) < F.lit(box[1])
+    if exact:
+        cond = (F.abs(F.col("r_lat7") - F.col("l_lat7")) < F.lit(_e7_units(box[0]))) & (
+            F.abs(F.col("r_lon7") - F.col("l_lon7")) < F.lit(_e7_units(box[1]))
+        )
+    elif box is not None:
+        cond = (F.abs(F.col("r_lat") - F.col("l_lat")) < F.lit(float(box[0]))) & (
+            F.abs(F.col("r_lon") - F.col("l_lon")) < F.lit(float(box[1]))
         )
-    dy = (F.col("r_lat").cast("double") - F.col("l_lat").cast("double")) * F.lit(KM_PER_DEGREE)
-    dx = (F.col("r_lon").cast("double") - F.col("l_lon").cast("double")) * F.lit(KM_PER_DEGREE) * F.col("l_cos")
+    dy = (F.col("r_lat") - F.col("l_lat")) * F.lit(KM_PER_DEGREE)
+    dx = (F.col("r_lon") - F.col("l_lon")) * F.lit(KM_PER_DEGREE) * F.col("l_cos")
     distance = F.sqrt(dy * dy + dx * dx)
     return (
         left_salted.join(right_salted, [*cell, "salt_left", "salt_right"])
