@@ -135,7 +135,7 @@ def dictionary_key_violations(offices: DataFrame, territories: DataFrame) -> Dat
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results
 # against an independent engine.
 
 

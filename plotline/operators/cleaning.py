@@ -167,7 +167,7 @@ def import_batch_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results
 # against an independent engine.
 
 CLEAN_TEXT_ROWS_SQL = "SELECT " + ", ".join(

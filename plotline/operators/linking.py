@@ -207,7 +207,7 @@ def join_office(df: DataFrame, offices: DataFrame, code_col: str = "_t_office_co
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results
 # against an independent engine.
 
 # Folded keys of all dictionary names, historic rows included.

@@ -295,7 +295,7 @@ def count_within_radius_points(points: DataFrame, km: float = DEFAULT_KM, salt_r
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check results
+# The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results
 # against an independent engine: a plain nested-loop formulation.
 
 _SQL_DISTANCE = sql_planar_distance("a.lat", "a.lon", "m.lat", "m.lon")

@@ -151,7 +151,7 @@ def replace_table(df: DataFrame, path: str) -> str:
     return path
 
 
-# Reference SQL (DuckDB dialect) over the raw dictionary tables, used to check
+# The same query as plain SQL (DuckDB dialect) over the raw dictionary tables, used to check
 # results against an independent engine.
 
 

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB query over the same tables."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None) -> No
     rel = con.sql(sql)
     ref_cols = rel.columns
     missing = [c for c in cols if c not in ref_cols]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     want = bag(con.sql(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})").fetchall())
     extra, lost = got - want, want - got
     assert not extra and not lost, f"{sum(extra.values())} extra, {sum(lost.values())} missing; e.g. extra {list(extra)[:2]} missing {list(lost)[:2]}"
