@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from plotline import schemas
-from plotline.functions.text import collapse_space, czech_key, join_present
+from plotline.functions.geo import sql_planar_distance
+from plotline.functions.text import collapse_space, czech_key, join_present, sql_collapse_space, sql_czech_key
 from plotline.operators.spatial import radius_pairs_raw
 
 KEY = schemas.PROPERTY_KEY
@@ -383,3 +384,159 @@ def enrich_from_responses(
     if checkpoint is not None:
         forward = checkpoint(forward)
     return apply_reverse(forward, latest_response_results(responses, "reverse"), now, keep_on_miss)
+
+
+# The same queries as plain SQL (DuckDB dialect), at the default run time, used
+# to check results against an independent engine.
+
+_NOW_SQL = f"TIMESTAMP '{schemas.DEFAULT_RUN_TIME}'"
+_FORWARD_WORK = "lat IS NULL AND (street IS NOT NULL OR city IS NOT NULL)"
+_REVERSE_WORK = "lat IS NOT NULL AND street IS NULL"
+
+
+def sql_forward_worklist(store: str) -> str:
+    return (
+        "SELECT id, dataset, street, city, postcode, concat_ws(', ', street, city, postcode) AS query "
+        f"FROM ({store}) WHERE {_FORWARD_WORK}"
+    )
+
+
+def sql_reverse_worklist(store: str) -> str:
+    return f"SELECT id, dataset, lat, lon FROM ({store}) WHERE {_REVERSE_WORK}"
+
+
+FORWARD_WORKLIST_SQL = sql_forward_worklist("SELECT * FROM property_store")
+REVERSE_WORKLIST_SQL = sql_reverse_worklist("SELECT * FROM property_store")
+
+_SQL_ITEMS = f"""
+SELECT *, CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'
+  THEN json_extract(body, '$.items[*]') END AS items FROM geocode_responses"""
+
+_SQL_CHOSEN = f"""
+SELECT *, CASE WHEN method = 'reverse'
+  THEN coalesce(list_filter(items, lambda x: json_extract_string(x, '$.type') = '{ADDRESS_TYPE}')[1], items[1])
+  ELSE items[1] END AS item,
+  CASE WHEN items IS NULL THEN 'failed' WHEN len(items) = 0 THEN 'empty' ELSE 'hit' END AS outcome
+FROM ({_SQL_ITEMS})"""
+
+_SQL_ITEM_FIELDS = """json_extract_string(item, '$.name') AS street, json_extract_string(item, '$.location') AS city,
+  json_extract_string(item, '$.zip') AS postcode, json_extract_string(item, '$.type') AS match_type,
+  CAST(json_extract(item, '$.position.lat') AS DOUBLE) AS lat, CAST(json_extract(item, '$.position.lon') AS DOUBLE) AS lon"""
+
+PARSE_GEOCODE_RESPONSES_SQL = f"SELECT response_id, property_id, dataset, method, {_SQL_ITEM_FIELDS} FROM ({_SQL_CHOSEN})"
+
+EXPLODE_GEOCODE_CANDIDATES_SQL = f"""
+SELECT response_id, CAST(position AS INT) AS position, json_extract_string(item, '$.name') AS name,
+  json_extract_string(item, '$.location') AS location, json_extract_string(item, '$.zip') AS zip,
+  json_extract_string(item, '$.type') AS type, CAST(json_extract(item, '$.distance') AS DOUBLE) AS distance,
+  CAST(json_extract(item, '$.position.lat') AS DOUBLE) AS lat, CAST(json_extract(item, '$.position.lon') AS DOUBLE) AS lon
+FROM (SELECT response_id, unnest(range(len(items))) AS position, unnest(items) AS item FROM ({_SQL_ITEMS}) WHERE items IS NOT NULL)"""
+
+GEOCODE_ATTEMPT_SUMMARY_SQL = f"""
+SELECT method, count(*) AS responses, count(DISTINCT (property_id, dataset)) AS properties,
+  count(*) FILTER (WHERE outcome = 'hit') AS hits, count(*) FILTER (WHERE outcome = 'empty') AS empty,
+  count(*) FILTER (WHERE outcome = 'failed') AS failed
+FROM ({_SQL_CHOSEN}) GROUP BY method"""
+
+
+def _sql_address_key(x: str) -> str:
+    return sql_czech_key(sql_collapse_space(x))
+
+
+def sql_forward_results(store: str) -> str:
+    """Forward results per forward-worklist row of `store`, from the gazetteer."""
+    return f"""
+WITH w AS ({sql_forward_worklist(store)}),
+p AS (SELECT *, {_sql_address_key("concat_ws(', ', street, city, postcode)")} AS k FROM address_points),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY rank, place_id) AS rn FROM p) WHERE rn = 1)
+SELECT w.id, w.dataset, b.lat, b.lon, b.street, b.city, b.postcode, b.type AS match_type, b.lat IS NOT NULL AS found
+FROM w LEFT JOIN best b ON b.k = {_sql_address_key("w.query")}"""
+
+
+def sql_reverse_results(store: str, max_km: float = 0.2) -> str:
+    """Reverse results per reverse-worklist row of `store`, from the gazetteer."""
+    window = max_km / 111.32 * 1.01
+    distance = sql_planar_distance("w.lat", "w.lon", "p.lat", "p.lon")
+    return f"""
+WITH w AS ({sql_reverse_worklist(store)}),
+c AS (SELECT w.id, w.dataset, p.street, p.city, p.postcode, p.type, p.place_id, {distance} AS d
+      FROM w JOIN address_points p ON p.lat BETWEEN CAST(w.lat AS DOUBLE) - {window} AND CAST(w.lat AS DOUBLE) + {window}
+      WHERE {distance} <= {max_km}),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, dataset
+           ORDER BY (type <> '{ADDRESS_TYPE}'), d, place_id) AS rn FROM c) WHERE rn = 1)
+SELECT w.id, w.dataset, b.street, b.city, b.postcode, b.type AS match_type, b.id IS NOT NULL AS found
+FROM w LEFT JOIN best b ON b.id = w.id AND b.dataset = w.dataset"""
+
+
+FORWARD_GEOCODE_GAZETTEER_SQL = f"""
+SELECT id, dataset, lat, lon, street, city, postcode, match_type FROM ({sql_forward_results("SELECT * FROM property_store")})"""
+
+REVERSE_GEOCODE_GAZETTEER_SQL = f"""
+SELECT id, dataset, street, city, postcode, match_type FROM ({sql_reverse_results("SELECT * FROM property_store")})"""
+
+
+def _sql_changed(pairs: dict[str, str]) -> str:
+    return " OR ".join(f"({new}) IS DISTINCT FROM s.{c}" for c, new in pairs.items())
+
+
+def sql_apply_forward(store: str, results: str) -> str:
+    go = "(s.lat IS NULL AND (s.street IS NOT NULL OR s.city IS NOT NULL) AND r.id IS NOT NULL)"
+    new = {
+        "lat": f"CASE WHEN {go} THEN CASE WHEN r.found THEN CAST(r.lat AS DECIMAL(10,7)) END ELSE s.lat END",
+        "lon": f"CASE WHEN {go} THEN CASE WHEN r.found THEN CAST(r.lon AS DECIMAL(10,7)) END ELSE s.lon END",
+        "street": f"CASE WHEN {go} THEN coalesce(r.street, s.street) ELSE s.street END",
+        "city": f"CASE WHEN {go} THEN coalesce(r.city, s.city) ELSE s.city END",
+        "postcode": f"CASE WHEN {go} THEN coalesce(r.postcode, s.postcode) ELSE s.postcode END",
+        "geocode_match": f"CASE WHEN {go} THEN CASE WHEN r.found THEN r.match_type END ELSE s.geocode_match END",
+        "geocode_method": f"CASE WHEN {go} THEN 'forward' ELSE s.geocode_method END",
+    }
+    return _sql_apply(store, results, go, new)
+
+
+def sql_apply_reverse(store: str, results: str, keep_on_miss: bool = True) -> str:
+    go = "(s.lat IS NOT NULL AND s.street IS NULL AND r.id IS NOT NULL)"
+
+    def addr(c: str) -> str:
+        miss = f"s.{c}" if keep_on_miss else "NULL"
+        return f"CASE WHEN {go} THEN CASE WHEN r.found THEN r.{c} ELSE {miss} END ELSE s.{c} END"
+
+    new = {
+        "street": addr("street"),
+        "city": addr("city"),
+        "postcode": addr("postcode"),
+        "geocode_match": f"CASE WHEN {go} THEN CASE WHEN r.found THEN r.match_type END ELSE s.geocode_match END",
+        "geocode_method": f"CASE WHEN {go} THEN 'reverse' ELSE s.geocode_method END",
+    }
+    return _sql_apply(store, results, go, new)
+
+
+def _sql_apply(store: str, results: str, go: str, new: dict[str, str]) -> str:
+    cols = []
+    for c in schemas.PROPERTY_COLUMNS:
+        if c in new:
+            cols.append(f"{new[c]} AS {c}")
+        elif c == "updated_at":
+            cols.append(f"CASE WHEN {go} AND ({_sql_changed(new)}) THEN {_NOW_SQL} ELSE s.updated_at END AS updated_at")
+        else:
+            cols.append(f"s.{c}")
+    return f"SELECT {', '.join(cols)} FROM ({store}) s LEFT JOIN ({results}) r ON r.id = s.id AND r.dataset = s.dataset"
+
+
+_STORE_SQL = "SELECT * FROM property_store"
+
+APPLY_FORWARD_RESULTS_SQL = sql_apply_forward(_STORE_SQL, sql_forward_results(_STORE_SQL))
+APPLY_REVERSE_RESULTS_SQL = sql_apply_reverse(_STORE_SQL, sql_reverse_results(_STORE_SQL))
+ENRICH_FROM_GAZETTEER_SQL = sql_apply_reverse(
+    APPLY_FORWARD_RESULTS_SQL, sql_reverse_results(APPLY_FORWARD_RESULTS_SQL)
+)
+
+
+def sql_latest_response_results(method: str) -> str:
+    return f"""
+SELECT property_id AS id, dataset, outcome = 'hit' AS found, {_SQL_ITEM_FIELDS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY property_id, dataset ORDER BY requested_at DESC, response_id DESC) AS rn
+  FROM ({_SQL_CHOSEN}) WHERE method = '{method}') WHERE rn = 1"""
+
+
+_FORWARD_FROM_RESPONSES_SQL = sql_apply_forward(_STORE_SQL, sql_latest_response_results("forward"))
+ENRICH_FROM_RESPONSES_SQL = sql_apply_reverse(_FORWARD_FROM_RESPONSES_SQL, sql_latest_response_results("reverse"))

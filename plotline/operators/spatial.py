@@ -301,7 +301,7 @@ def count_within_radius_points(points: DataFrame, km: float = DEFAULT_KM, salt_r
 _SQL_DISTANCE = sql_planar_distance("a.lat", "a.lon", "m.lat", "m.lon")
 
 
-def _sql_counts(points: str, box: bool) -> str:
+def sql_neighbour_counts(points: str, box: bool) -> str:
     box_sql = (
         f" AND m.lat > a.lat - {BOX_DLAT} AND m.lat < a.lat + {BOX_DLAT} AND m.lon > a.lon - {BOX_DLON} AND m.lon < a.lon + {BOX_DLON}"
         if box
@@ -317,7 +317,7 @@ SELECT p.id, p.dataset,
 FROM pts p LEFT JOIN c ON c.id = p.id AND c.dataset = p.dataset"""
 
 
-COUNT_WITHIN_RADIUS_SQL = _sql_counts("SELECT id, dataset, lat, lon FROM property_store", box=True)
+COUNT_WITHIN_RADIUS_SQL = sql_neighbour_counts("SELECT id, dataset, lat, lon FROM property_store", box=True)
 
 COUNT_WITHIN_RADIUS_FILL_MISSING_SQL = f"""
 SELECT s.id, s.dataset, coalesce(s.amenity_count, c.amenity_count) AS amenity_count
@@ -353,4 +353,4 @@ def _sql_import_points() -> str:
     return f"SELECT id, dataset, TRY_CAST({lat} AS DOUBLE) AS lat, TRY_CAST({lon} AS DOUBLE) AS lon FROM ({LATEST_IMPORT_ROWS_SQL})"
 
 
-COUNT_WITHIN_RADIUS_IMPORTS_SQL = _sql_counts(_sql_import_points(), box=False)
+COUNT_WITHIN_RADIUS_IMPORTS_SQL = sql_neighbour_counts(_sql_import_points(), box=False)

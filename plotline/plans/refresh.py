@@ -20,11 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotline import schemas
+from plotline.functions.geo import sql_parse_gps
 from plotline.operators.cleaning import clean_property_rows, clean_text_columns, invalid_import_rows, latest_import_rows
-from plotline.operators.linking import with_territory_key
-from plotline.operators.merge import fill_missing_coordinates, import_source, upsert_preserve, upsert_replace
+from plotline.operators.linking import DICTIONARY_NAME_KEYS_SQL, sql_territory_key, with_territory_key
+from plotline.operators.merge import (
+    UPSERT_PRESERVE_SQL,
+    UPSERT_REPLACE_SQL,
+    fill_missing_coordinates,
+    import_source,
+    upsert_preserve,
+    upsert_replace,
+)
 from plotline.operators.report import property_report, quality_summary, register_report
-from plotline.operators.spatial import count_within_radius
+from plotline.operators.spatial import count_within_radius, sql_neighbour_counts
 from plotline.sources.dictionaries import type_offices, type_territories
 from plotline.sources.store import TableStore
 
@@ -107,3 +115,38 @@ def refresh_properties_sql_profile(
     )
     keyed = with_territory_key(counted, territories)
     return _finish(store, keyed, offices, territories, view_name)
+
+
+# The same refresh as plain SQL (DuckDB dialect), at the default run time, used
+# to check results against an independent engine.
+
+_NOW_SQL = f"TIMESTAMP '{schemas.DEFAULT_RUN_TIME}'"
+
+
+def _sql_refreshed(merged: str, fill_only: bool) -> str:
+    counts = sql_neighbour_counts("SELECT id, dataset, lat, lon FROM merged", box=True)
+    cols = []
+    for c in schemas.REFRESHED_COLUMNS:
+        if c == "territory_key":
+            cols.append(f"{sql_territory_key('m.territory_raw')} AS territory_key")
+        elif c == "amenity_count":
+            cols.append("coalesce(m.amenity_count, c.amenity_count) AS amenity_count" if fill_only else "c.amenity_count")
+        elif c == "updated_at" and not fill_only:
+            cols.append(
+                f"CASE WHEN c.amenity_count IS DISTINCT FROM m.amenity_count THEN {_NOW_SQL} ELSE m.updated_at END AS updated_at"
+            )
+        else:
+            cols.append(f"m.{c}")
+    return f"""
+WITH names AS ({DICTIONARY_NAME_KEYS_SQL}), merged AS ({merged})
+SELECT {', '.join(cols)} FROM merged m LEFT JOIN ({counts}) c ON c.id = m.id AND c.dataset = m.dataset"""
+
+
+REFRESH_PROPERTIES_SQL = _sql_refreshed(UPSERT_PRESERVE_SQL, fill_only=False)
+
+_LAT_ANY_CASE, _LON_ANY_CASE = sql_parse_gps("gps_text", ignore_case=True)
+_REPLACED_FILLED_SQL = (
+    f"SELECT * REPLACE (CASE WHEN lat IS NULL THEN {_LAT_ANY_CASE} ELSE lat END AS lat, "
+    f"CASE WHEN lat IS NULL THEN {_LON_ANY_CASE} ELSE lon END AS lon) FROM ({UPSERT_REPLACE_SQL})"
+)
+REFRESH_PROPERTIES_SQL_PROFILE_SQL = _sql_refreshed(_REPLACED_FILLED_SQL, fill_only=True)
