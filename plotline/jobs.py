@@ -79,7 +79,7 @@ def area_report(spark: SparkSession, tables_dir: str, regions=None, districts=No
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.map_points(_properties(spark, tables_dir), _report(spark, tables_dir))
+    return report.map_points(_properties(spark, tables_dir), _territories(spark, tables_dir))
 
 
 def properties_per_office(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotline.functions.plan import broadcast_if_small
+
 from plotline.sources.dictionaries import TYPED_OFFICES_SQL, TYPED_TERRITORIES_SQL
 
 # Maximum text lengths, in characters, of the stored properties table.
@@ -100,7 +102,7 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     """Child rows whose reference names no parent row."""
-    return child.join(F.broadcast(parent.select(on).distinct()), on, "left_anti")
+    return child.join(broadcast_if_small(parent.select(on).distinct()), on, "left_anti")
 
 
 def property_column_violations(properties: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Linking properties to cadastral territories and offices.
 
 The dictionaries are fixed-size national registers, so every lookup here is a
-broadcast hash join: the property data is never shuffled for linking. Names are
+broadcast hash join and the property data is never shuffled for linking; the
+broadcast is hinted only after Catalyst's size estimate of the dictionary side
+is checked against a limit (see functions.plan), else Spark picks a shuffle join. Names are
 compared under Czech case- and accent-insensitive equality through a folded key
 column (see czech_key), which keeps the joins plain equi-joins.
 """
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotline.functions.plan import broadcast_if_small
+
 from plotline.functions.text import (
     czech_key,
     sql_czech_key,
@@ -59,7 +63,7 @@ def with_territory_key(
     first = "_first_strip"
     staged = df.withColumn(first, strip_last_suffix(F.col(raw_col)))
     joined = staged.join(
-        F.broadcast(names.withColumn("_known", F.lit(True))),
+        broadcast_if_small(names.withColumn("_known", F.lit(True))),
         fold(F.col(first)) == F.col("_name_key"),
         "left",
     )
@@ -85,7 +89,7 @@ def flag_known_key(df: DataFrame, territories: DataFrame, key_col: str = "territ
     fold = (lambda c: c) if exact else czech_key
     names = dictionary_exact_names(territories) if exact else dictionary_name_keys(territories)
     return (
-        df.join(F.broadcast(names.withColumn("key_known", F.lit(True))), fold(F.col(key_col)) == F.col("_name_key"), "left")
+        df.join(broadcast_if_small(names.withColumn("key_known", F.lit(True))), fold(F.col(key_col)) == F.col("_name_key"), "left")
         .withColumn("key_known", F.coalesce("key_known", F.lit(False)))
         .drop("_name_key")
     )
@@ -97,7 +101,7 @@ def unmatched_territory_keys(keyed: DataFrame, territories: DataFrame) -> DataFr
     names = dictionary_name_keys(territories)
     return (
         keyed.filter(F.col("territory_key").isNotNull())
-        .join(F.broadcast(names), czech_key(F.col("territory_key")) == F.col("_name_key"), "left_anti")
+        .join(broadcast_if_small(names), czech_key(F.col("territory_key")) == F.col("_name_key"), "left_anti")
         .groupBy("territory_key")
         .agg(F.count_distinct("id", "dataset").alias("properties"))
     )
@@ -135,7 +139,7 @@ def ambiguous_territory_names(territories: DataFrame) -> DataFrame:
 
 def orphan_territory_offices(territories: DataFrame, offices: DataFrame) -> DataFrame:
     """Territories whose office code names no office (historic rows included)."""
-    return territories.join(F.broadcast(offices.select("office_code")), "office_code", "left_anti").select(
+    return territories.join(broadcast_if_small(offices.select("office_code")), "office_code", "left_anti").select(
         "territory_code", strip_space("territory_name").alias("territory_name"), "office_code"
     )
 
@@ -166,7 +170,7 @@ def join_territory(
     elif district_rule != "ignore":
         raise ValueError(f"unknown district rule {district_rule!r}")
     return (
-        df.join(F.broadcast(active.withColumn("_matched", F.lit(True))), cond, "left")
+        df.join(broadcast_if_small(active.withColumn("_matched", F.lit(True))), cond, "left")
         .withColumn("_matched", F.coalesce("_matched", F.lit(False)))
         .drop("_t_name", "_t_district")
     )
@@ -195,12 +199,31 @@ def office_lookup(offices: DataFrame) -> DataFrame:
     )
 
 
+def territory_match_flag(df: DataFrame, territories: DataFrame) -> DataFrame:
+    """Add `_matched`: whether some active territory has the property's
+    territory key as name and its district, both Czech-equal (nulls never
+    match). Joins a distinct set of keys, so rows are never repeated."""
+    active = (
+        territories.filter(F.col("valid_to").isNull())
+        .select(czech_key("territory_name").alias("_t_name"), czech_key("district_name").alias("_t_district"))
+        .filter(F.col("_t_name").isNotNull() & F.col("_t_district").isNotNull())
+        .distinct()
+        .withColumn("_matched", F.lit(True))
+    )
+    cond = (czech_key(F.col("territory_key")) == F.col("_t_name")) & (czech_key(F.col("district")) == F.col("_t_district"))
+    return (
+        df.join(broadcast_if_small(active), cond, "left")
+        .withColumn("_matched", F.coalesce("_matched", F.lit(False)))
+        .drop("_t_name", "_t_district")
+    )
+
+
 def join_office(df: DataFrame, offices: DataFrame, code_col: str = "_t_office_code") -> DataFrame:
     """Left-join the office named by the territory's office code (validity not
     checked). office_code is the office's own code, so it is null when no
     office matches, and office_address is then ''."""
     return (
-        df.join(F.broadcast(office_lookup(offices)), F.col(code_col) == F.col("_o_code"), "left")
+        df.join(broadcast_if_small(office_lookup(offices)), F.col(code_col) == F.col("_o_code"), "left")
         .withColumn("office_code", F.col("_o_code"))
         .withColumn("office_address", F.coalesce("_o_address", F.lit("")))
         .drop("_o_code", "_o_address", code_col)

@@ -22,6 +22,7 @@ from plotline.operators.linking import (
     join_office,
     join_territory,
     sql_territory_key,
+    territory_match_flag,
     with_territory_key,
 )
 from plotline.sources.dictionaries import TYPED_OFFICES_SQL, TYPED_TERRITORIES_SQL
@@ -137,15 +138,20 @@ def area_report(
     return report.filter(cond)
 
 
-def map_points(properties: DataFrame, report: DataFrame) -> DataFrame:
+def map_points(properties: DataFrame, territories: DataFrame) -> DataFrame:
     """Map layer: each located property with its stored neighbour count as the
-    bubble size, and its street and territory flags."""
-    matched = report.groupBy("id", "dataset").agg(F.min("no_territory").alias("no_territory"))
-    located = properties.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "id", "dataset", "lat", "lon", "amenity_count", F.col("street").isNull().cast("int").alias("no_street")
-    )
-    return located.join(matched, ["id", "dataset"], "left").select(
-        "id", "dataset", "lat", "lon", "amenity_count", "no_street", F.coalesce("no_territory", F.lit(1)).alias("no_territory")
+    bubble size, and its street and territory flags. The territory flag uses a
+    distinct set of active (name, district) keys, so no shuffle is needed."""
+    located = properties.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    keyed = with_territory_key(located.drop("territory_key"), territories)
+    return territory_match_flag(keyed, territories).select(
+        "id",
+        "dataset",
+        "lat",
+        "lon",
+        "amenity_count",
+        F.col("street").isNull().cast("int").alias("no_street"),
+        (~F.col("_matched")).cast("int").alias("no_territory"),
     )
 
 

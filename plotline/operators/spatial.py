@@ -206,12 +206,24 @@ def count_within_radius(
     amenities = located_points(properties, "amenity").select(*keys, "lat", "lon")
     pairs = radius_pairs_raw(apartments, amenities, keys, keys, km, box, salt_rows=salt_rows)
     counts = pairs.groupBy("l_id", "l_dataset").agg(F.count(F.lit(1)).alias("_n"))
+    return _attach_counts(properties, counts)
+
+
+def _attach_counts(points: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every row with its count: only located apartments meet the counts in a
+    join; all other rows get null without being shuffled."""
+    keys = ["id", "dataset"]
     located_apartment = (F.col("dataset") == "apartment") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return (
-        properties.select(*keys, located_apartment.alias("_located"))
+    others = points.filter(~F.coalesce(located_apartment, F.lit(False))).select(
+        *keys, F.lit(None).cast("bigint").alias("amenity_count")
+    )
+    counted = (
+        points.filter(located_apartment)
+        .select(*keys)
         .join(counts, (F.col("id") == F.col("l_id")) & (F.col("dataset") == F.col("l_dataset")), "left")
-        .select(*keys, F.when(F.col("_located"), F.coalesce("_n", F.lit(0))).cast("bigint").alias("amenity_count"))
+        .select(*keys, F.coalesce("_n", F.lit(0)).cast("bigint").alias("amenity_count"))
     )
+    return counted.unionByName(others)
 
 
 def radius_pairs(
@@ -287,12 +299,7 @@ def count_within_radius_points(points: DataFrame, km: float = DEFAULT_KM, salt_r
     amenities = located_points(points, "amenity").select(*keys, "lat", "lon")
     pairs = radius_pairs_raw(apartments, amenities, keys, keys, km, box=None, salt_rows=salt_rows)
     counts = pairs.groupBy("l_id", "l_dataset").agg(F.count(F.lit(1)).alias("_n"))
-    located_apartment = (F.col("dataset") == "apartment") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return (
-        points.select(*keys, located_apartment.alias("_located"))
-        .join(counts, (F.col("id") == F.col("l_id")) & (F.col("dataset") == F.col("l_dataset")), "left")
-        .select(*keys, F.when(F.col("_located"), F.coalesce("_n", F.lit(0))).cast("bigint").alias("amenity_count"))
-    )
+    return _attach_counts(points, counts)
 
 
 # The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results
