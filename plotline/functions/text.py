@@ -11,9 +11,14 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind: ASCII white space plus every
-# Unicode space separator (no-break space, thin space, ...).
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space stripped from both ends of a value: ASCII tab, line feed,
+# vertical tab, form feed and carriage return, plus every Unicode space, line
+# and paragraph separator (space, no-break space, ogham space, the U+2000 to
+# U+200A spaces, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space).
+EDGE_SPACE_CHARS = "\t\n\x0b\x0c\r" + "".join(
+    chr(c) for c in (0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+)
 
 # Text tokens that the source exports write for a missing value.
 MISSING_TOKENS = ("", "NaN", "NaT")
@@ -30,8 +35,10 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    A character-set trim: no regular expression runs per value."""
+    return F.trim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def clean_text(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
