@@ -373,9 +373,11 @@ def enrich_from_gazetteer(
         now,
         keep_on_miss,
         max_km,
-        checkpoint=lambda df: df.checkpoint(),
+        checkpoint=lambda df: store.stage(df, "forward"),
     )
-    return store.publish(enriched, "properties")
+    published = store.publish(enriched, "properties")
+    store.drop_staged()
+    return published
 
 
 def enrich_from_responses(
@@ -388,8 +390,10 @@ def enrich_from_responses(
         table(spark, tables_dir, "geocode_responses"),
         now,
         keep_on_miss,
-        checkpoint=lambda df: df.checkpoint(),
+        checkpoint=lambda df: store.stage(df, "forward"),
     )
-    return store.publish(enriched, "properties")
+    published = store.publish(enriched, "properties")
+    store.drop_staged()
+    return published
 
 

@@ -24,6 +24,26 @@ from plotline.functions.text import (
 _TEXT_INPUTS = ["id", "subject_id", *schemas.PROPERTY_TEXT_COLUMNS, "completed_on"]
 
 
+def tag_dataset(df: DataFrame, dataset: str) -> DataFrame:
+    """Label rows with their dataset."""
+    return df.withColumn("dataset", F.lit(dataset))
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn floating-point NaN into null in every float and double column."""
+    floats = [f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floats})
+
+
+def conform_to_schema(df: DataFrame, schema) -> DataFrame:
+    """Project to the schema's columns in order, casting present columns and
+    adding absent ones as typed nulls."""
+    present = set(df.columns)
+    return df.select(
+        [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 def clean_text_columns(raw: DataFrame) -> DataFrame:
     """Strip every text value and null the missing-value tokens, keeping text.
 

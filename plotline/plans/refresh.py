@@ -8,8 +8,9 @@ Each refresh replaces both dictionary tables, merges the imports into the
 stored properties, derives the territory key, coordinates and neighbour
 counts, writes the properties table to a new version and repoints it,
 publishes the report as a view and writes the quality summary. The merged
-table is checkpointed into the shared folder before the neighbour count reads
-it on both sides of the radius join.
+table is staged as Parquet in the shared folder (cutting the lineage) before
+the neighbour count reads it on both sides of the radius join, and the staging
+folder is removed once the new table is written.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ def _finish(
     view_name: str,
 ) -> DataFrame:
     published = store.publish(properties.select(schemas.REFRESHED_COLUMNS), "properties")
+    store.drop_staged()
     report = register_report(property_report(published, territories, offices), view_name)
     store.publish(quality_summary(report), "quality_summary")
     return published
@@ -71,7 +73,7 @@ def refresh_properties(
     store.publish(invalid_import_rows(texts).filter(F.col("reason") == "id"), "quarantine")
 
     latest = latest_import_rows(clean_property_rows(raw_rows))
-    merged = upsert_preserve(stored.select(schemas.PROPERTY_COLUMNS), import_source(latest), now).checkpoint()
+    merged = store.stage(upsert_preserve(stored.select(schemas.PROPERTY_COLUMNS), import_source(latest), now), "merged")
 
     counts = count_within_radius(merged).select(
         F.col("id").alias("_c_id"), F.col("dataset").alias("_c_ds"), F.col("amenity_count").alias("_fresh")
@@ -103,7 +105,7 @@ def refresh_properties_sql_profile(
     offices, territories = _load_dictionaries(store, raw_offices, raw_territories)
     latest = latest_import_rows(clean_property_rows(raw_rows))
     replaced = upsert_replace(stored.select(schemas.PROPERTY_COLUMNS), latest, now)
-    filled = fill_missing_coordinates(replaced, ignore_case=True).checkpoint()
+    filled = store.stage(fill_missing_coordinates(replaced, ignore_case=True), "merged")
 
     counts = count_within_radius(filled).select(
         F.col("id").alias("_c_id"), F.col("dataset").alias("_c_ds"), F.col("amenity_count").alias("_fresh")

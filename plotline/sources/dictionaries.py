@@ -145,12 +145,6 @@ def read_offices_by_header(spark: SparkSession, path: str, encoding: str = "UTF-
     return type_offices(select_rename(normalize_headers(raw), schemas.OFFICE_HEADER_MAP))
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Fully replace a dictionary table stored at path."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 # The same query as plain SQL (DuckDB dialect) over the raw dictionary tables, used to check
 # results against an independent engine.
 

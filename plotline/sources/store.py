@@ -47,6 +47,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
 
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/_current"
@@ -79,6 +80,23 @@ class TableStore:
         self.repoint(name, path)
         return self.spark.read.parquet(path)
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise an intermediate result as Parquet under the store's
+        staging folder (cutting the plan's lineage) and return it read back.
+        Each call writes a new folder; drop_staged removes it."""
+        path = self.new_version_path(f"_staging/{name}")
+        df.write.mode("errorifexists").parquet(path)
+        self._staged.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_staged(self) -> None:
+        """Delete the staging folders written by this store object."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._staged:
+            path = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
+            path.getFileSystem(conf).delete(path, True)
+
     def repoint(self, name: str, path: str) -> None:
         """Make `path` the current version of `name`, in the pointer and the catalog."""
         (
@@ -91,3 +109,20 @@ class TableStore:
         quoted = path.replace("'", "\\'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         self.spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{quoted}'")
+
+
+def create_tables(spark: SparkSession, database: str, root: str) -> None:
+    """Create the database if absent and (re)create the three typed register
+    tables, empty, as Parquet tables under root."""
+    from plotline import schemas
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, schema in (
+        ("offices", schemas.OFFICES),
+        ("territories", schemas.TERRITORIES),
+        ("properties", schemas.PROPERTIES),
+    ):
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields)
+        location = f"{root.rstrip('/')}/{database}/{name}".replace("'", "\\'")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet LOCATION '{location}'")
