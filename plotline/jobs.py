@@ -86,6 +86,10 @@ def properties_per_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.properties_per_office(_report(spark, tables_dir))
 
 
+def office_workload_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.office_workload_by_region(_report(spark, tables_dir))
+
+
 def office_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.office_addresses(_offices(spark, tables_dir))
 
@@ -334,6 +338,10 @@ def geocode_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocoding.geocode_attempt_summary(table(spark, tables_dir, "geocode_responses"))
 
 
+def geocode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geocoding.geocode_backlog(_properties(spark, tables_dir), table(spark, tables_dir, "geocode_responses"))
+
+
 def forward_geocode_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocoding.forward_geocode_gazetteer(
         geocoding.forward_worklist(_properties(spark, tables_dir)), table(spark, tables_dir, "address_points")

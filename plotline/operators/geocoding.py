@@ -174,6 +174,37 @@ def latest_response_results(responses: DataFrame, method: str) -> DataFrame:
     return latest.select(*KEY, "r.*")
 
 
+def geocode_backlog(properties: DataFrame, responses: DataFrame) -> DataFrame:
+    """Rows still eligible for a lookup, per method, with their history of
+    stored answers: attempts, failures, empty answers, hits, and the outcome
+    and time of the latest one. Failed rows stay eligible, so this shows which
+    rows keep coming back. Answers are aggregated per (property, method) with
+    partial aggregation before they meet the eligible rows."""
+    eligible = (
+        properties.filter(in_forward_worklist())
+        .select(*KEY, F.lit("forward").alias("method"))
+        .unionByName(properties.filter(in_reverse_worklist()).select(*KEY, F.lit("reverse").alias("method")))
+    )
+    history = (
+        read_responses(responses)
+        .groupBy(F.col("property_id").alias("id"), "dataset", "method")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("outcome") == "failed").alias("failures"),
+            F.count_if(F.col("outcome") == "empty").alias("empties"),
+            F.count_if(F.col("outcome") == "hit").alias("hits"),
+            F.max_by(F.struct("outcome", "requested_at"), F.struct("requested_at", "response_id")).alias("last"),
+        )
+    )
+    return eligible.join(history, [*KEY, "method"], "left").select(
+        *KEY,
+        "method",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("attempts", "failures", "empties", "hits")],
+        F.col("last.outcome").alias("last_outcome"),
+        F.col("last.requested_at").alias("last_requested_at"),
+    )
+
+
 # ---------------------------------------------------------------- gazetteer
 
 
@@ -540,3 +571,16 @@ SELECT property_id AS id, dataset, outcome = 'hit' AS found, {_SQL_ITEM_FIELDS}
 
 _FORWARD_FROM_RESPONSES_SQL = sql_apply_forward(_STORE_SQL, sql_latest_response_results("forward"))
 ENRICH_FROM_RESPONSES_SQL = sql_apply_reverse(_FORWARD_FROM_RESPONSES_SQL, sql_latest_response_results("reverse"))
+
+
+GEOCODE_BACKLOG_SQL = f"""
+WITH e AS (SELECT id, dataset, 'forward' AS method FROM property_store WHERE {_FORWARD_WORK}
+           UNION ALL SELECT id, dataset, 'reverse' FROM property_store WHERE {_REVERSE_WORK}),
+h AS (SELECT property_id AS id, dataset, method, count(*) AS attempts,
+        count(*) FILTER (WHERE outcome = 'failed') AS failures, count(*) FILTER (WHERE outcome = 'empty') AS empties,
+        count(*) FILTER (WHERE outcome = 'hit') AS hits,
+        arg_max(outcome, (requested_at, response_id)) AS last_outcome, max(requested_at) AS last_requested_at
+      FROM ({_SQL_CHOSEN}) GROUP BY ALL)
+SELECT e.id, e.dataset, e.method, coalesce(h.attempts, 0) AS attempts, coalesce(h.failures, 0) AS failures,
+  coalesce(h.empties, 0) AS empties, coalesce(h.hits, 0) AS hits, h.last_outcome, h.last_requested_at
+FROM e LEFT JOIN h ON h.id = e.id AND h.dataset = e.dataset AND h.method = e.method"""

@@ -171,6 +171,23 @@ def properties_per_office(report: DataFrame) -> DataFrame:
     )
 
 
+def office_workload_by_region(report: DataFrame) -> DataFrame:
+    """Per responsible office, region and dataset: distinct properties served
+    and those without coordinates or street, to plan office capacity. Null
+    office_code groups properties with no office."""
+    per_key = report.groupBy("office_code", "region", "dataset", "id").agg(
+        F.first("office_name", ignorenulls=True).alias("office_name"),
+        F.max("no_gps").alias("no_gps"),
+        F.max("no_street").alias("no_street"),
+    )
+    return per_key.groupBy("office_code", "region", "dataset").agg(
+        F.first("office_name", ignorenulls=True).alias("office_name"),
+        F.count(F.lit(1)).alias("properties"),
+        F.count_if(F.col("no_gps") == 1).alias("no_gps"),
+        F.count_if(F.col("no_street") == 1).alias("no_street"),
+    )
+
+
 def office_directory(properties: DataFrame, territories: DataFrame, offices: DataFrame) -> DataFrame:
     """Offices responsible for each property by territory name alone (district
     ignored, active rows only), with contact details; one row per distinct
@@ -354,3 +371,8 @@ l AS (SELECT *, (CASE WHEN NOT EXISTS (SELECT 1 FROM names WHERE names.k = f.f)
 SELECT dataset, count(*) FILTER (WHERE NOT located) AS no_gps, count(*) FILTER (WHERE street IS NULL) AS no_street,
   count(*) FILTER (WHERE territory_key IS NULL OR territory_key NOT IN (SELECT k FROM names)) AS no_territory
 FROM l GROUP BY dataset"""
+
+OFFICE_WORKLOAD_BY_REGION_SQL = f"""
+SELECT office_code, region, dataset, any_value(office_name) AS office_name, count(DISTINCT id) AS properties,
+  count(DISTINCT id) FILTER (WHERE lat IS NULL) AS no_gps, count(DISTINCT id) FILTER (WHERE street IS NULL) AS no_street
+FROM ({PROPERTY_REPORT_SQL}) GROUP BY office_code, region, dataset"""
