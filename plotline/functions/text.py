@@ -41,9 +41,15 @@ def strip_space(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
-def clean_text(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """Strip white space, then turn the missing-value tokens into null."""
-    s = strip_space(c)
+def clean_text(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS, whitespace: str = "all") -> Column:
+    """Strip white space, then turn the missing-value tokens into null.
+
+    whitespace 'all' strips every kind of white space; 'spaces' strips only the
+    ASCII space, as a plain SQL TRIM does.
+    """
+    if whitespace not in ("all", "spaces"):
+        raise ValueError(f"unknown whitespace rule {whitespace!r}")
+    s = strip_space(c) if whitespace == "all" else F.trim(_col(c))
     return F.when(~s.isin(*tokens), s)
 
 

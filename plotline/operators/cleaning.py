@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plotline import schemas
 from plotline.functions.geo import parse_gps, sql_parse_gps
 from plotline.functions.text import (
+    MISSING_TOKENS,
     clean_text,
     parse_day_month_year,
     parse_whole_number,
@@ -44,41 +45,58 @@ def conform_to_schema(df: DataFrame, schema) -> DataFrame:
     )
 
 
-def clean_text_columns(raw: DataFrame) -> DataFrame:
+def clean_text_columns(
+    raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS, whitespace: str = "all"
+) -> DataFrame:
     """Strip every text value and null the missing-value tokens, keeping text.
 
-    Columns absent from the input (a layout without them) become null.
+    Columns absent from the input (a layout without them) become null. tokens
+    and whitespace select the cleaning rule (see clean_text).
     """
     present = set(raw.columns)
     cols = []
     for name in schemas.CLEAN_ROW_COLUMNS:
         if name in _TEXT_INPUTS:
-            value = clean_text(F.col(name).cast("string")) if name in present else F.lit(None).cast("string")
+            value = (
+                clean_text(F.col(name).cast("string"), tokens, whitespace)
+                if name in present
+                else F.lit(None).cast("string")
+            )
             cols.append(value.alias(name))
         else:
             cols.append(F.col(name))
     return raw.select(cols)
 
 
-def type_clean_rows(texts: DataFrame) -> DataFrame:
-    """Type cleaned text rows: ids as longs, the completion date as a date."""
-    return texts.select(
-        [
-            parse_whole_number("id").alias("id")
-            if c == "id"
-            else parse_whole_number("subject_id").alias("subject_id")
-            if c == "subject_id"
-            else parse_day_month_year("completed_on").alias("completed_on")
-            if c == "completed_on"
-            else F.col(c)
-            for c in schemas.CLEAN_ROW_COLUMNS
-        ]
+def _strict(parsed: Column, text: Column, what: str) -> Column:
+    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text))
     )
 
 
-def clean_property_rows(raw: DataFrame) -> DataFrame:
+def type_clean_rows(texts: DataFrame, errors: str = "null") -> DataFrame:
+    """Type cleaned text rows: ids as longs, the completion date as a date.
+
+    errors 'null' turns an unreadable value into null; 'raise' fails the job on
+    the first one, as a strict database load would.
+    """
+    if errors not in ("null", "raise"):
+        raise ValueError(f"unknown errors rule {errors!r}")
+    typed = {
+        "id": parse_whole_number("id"),
+        "subject_id": parse_whole_number("subject_id"),
+        "completed_on": parse_day_month_year("completed_on"),
+    }
+    if errors == "raise":
+        typed = {c: _strict(v, F.col(c), c) for c, v in typed.items()}
+    return texts.select([typed[c].alias(c) if c in typed else F.col(c) for c in schemas.CLEAN_ROW_COLUMNS])
+
+
+def clean_property_rows(
+    raw: DataFrame, errors: str = "null", tokens: tuple[str, ...] = MISSING_TOKENS, whitespace: str = "all"
+) -> DataFrame:
     """Clean and type every import row; no row is dropped, repeats are kept."""
-    return type_clean_rows(clean_text_columns(raw))
+    return type_clean_rows(clean_text_columns(raw, tokens, whitespace), errors)
 
 
 def latest_import_rows(clean: DataFrame) -> DataFrame:

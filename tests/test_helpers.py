@@ -1,4 +1,7 @@
-"""Table creation, generic updates, schema conforming and the workbook reader."""
+"""Table creation, generic updates, schema conforming and the workbook reader.
+
+All names, addresses, coordinates and geocoder answers here are made up for the tests.
+"""
 
 import io
 import zipfile

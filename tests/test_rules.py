@@ -1,4 +1,7 @@
-"""Edge cases of the cleaning, parsing, key and write-back rules on made-up rows."""
+"""Edge cases of the cleaning, parsing, key and write-back rules on made-up rows.
+
+All names, addresses, coordinates and geocoder answers here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
@@ -120,3 +123,21 @@ def test_reverse_miss_with_and_without_keep(spark):
     assert (kept.city, kept.postcode, kept.geocode_match, kept.geocode_method) == ("Brodec", "110 00", None, "reverse")
     lost = geocoding.apply_reverse(store, results, now, keep_on_miss=False).collect()[0]
     assert (lost.city, lost.postcode, lost.lat) == (None, None, Decimal("50.1000000"))
+
+
+def test_cleaning_profiles(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from plotline import schemas
+    from plotline.operators.cleaning import clean_property_rows
+
+    row = {c: None for c in schemas.RAW_ROWS.fieldNames()}
+    row.update(batch_id=1, source_file="f.csv", line_no=2, dataset="amenity", id=" 12\t", street="\tNaN ", completed_on="31.02.2020")
+    raw = spark.createDataFrame([tuple(row[c] for c in schemas.RAW_ROWS.fieldNames())], schemas.RAW_ROWS)
+    default = clean_property_rows(raw).first()
+    assert (default.id, default.street, default.completed_on) == (12, None, None)
+    spaces = clean_property_rows(raw, whitespace="spaces", tokens=("",)).first()
+    assert (spaces.id, spaces.street) == (None, "\tNaN")
+    with pytest.raises(PySparkException, match="unreadable completed_on"):
+        clean_property_rows(raw, errors="raise").collect()

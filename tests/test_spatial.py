@@ -1,4 +1,7 @@
-"""The grid radius join against a brute-force nested loop, salted cells included."""
+"""The grid radius join against a brute-force nested loop, salted cells included.
+
+All names, addresses, coordinates and geocoder answers here are made up for the tests.
+"""
 
 import math
 import random
