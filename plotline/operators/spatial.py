@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from plotline.functions.geo import BOX_DLAT, BOX_DLON, KM_PER_DEGREE, sql_gps_parts, sql_planar_distance
+from plotline.functions.geo import (
+    BOX_DLAT,
+    BOX_DLON,
+    KM_PER_DEGREE,
+    planar_distance_km_cos,
+    sql_gps_parts,
+    sql_planar_distance,
+)
 from plotline.operators.cleaning import LATEST_IMPORT_ROWS_SQL
 
 DEFAULT_KM = 7.0
@@ -179,9 +186,7 @@ def radius_pairs_raw(
         cond = (F.abs(F.col("r_lat") - F.col("l_lat")) < F.lit(float(box[0]))) & (
             F.abs(F.col("r_lon") - F.col("l_lon")) < F.lit(float(box[1]))
         )
-    dy = (F.col("r_lat") - F.col("l_lat")) * F.lit(KM_PER_DEGREE)
-    dx = (F.col("r_lon") - F.col("l_lon")) * F.lit(KM_PER_DEGREE) * F.col("l_cos")
-    distance = F.sqrt(dy * dy + dx * dx)
+    distance = planar_distance_km_cos(F.col("l_lat"), F.col("l_lon"), F.col("l_cos"), F.col("r_lat"), F.col("r_lon"))
     return (
         left_salted.join(right_salted, [*cell, "salt_left", "salt_right"])
         .withColumn("distance_km", distance)
