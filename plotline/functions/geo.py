@@ -15,13 +15,18 @@ BOX_DLON = "0.11"
 
 COORD_TYPE = "decimal(10,7)"
 
-_NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The position text as one pattern: 'N ', the latitude numeral between
+# optional spaces, ' E ', the longitude numeral between optional spaces. A
+# numeral holds no space and no 'E', so the ' E ' matched here is always the
+# first one in the text, and each captured numeral is its part stripped of
+# spaces.
+_GPS_PATTERN = r"^N +(-?[0-9]+(?:\.[0-9]+)?) * E +(-?[0-9]+(?:\.[0-9]+)?) *$"
+
+
 def gps_parts(c: Column | str, ignore_case: bool = False) -> tuple[Column, Column]:
     """Split 'N <lat> E <lon>' into two numeral texts, or two nulls.
 
@@ -30,12 +35,10 @@ def gps_parts(c: Column | str, ignore_case: bool = False) -> tuple[Column, Colum
     must be a dot decimal numeral (optional minus). Otherwise both are null.
     With ignore_case the two letters may also be lower case.
     """
-    s = _col(c)
-    flags = "(?is)" if ignore_case else "(?s)"
-    shape = s.rlike(flags + r"^N .*? E ")
-    lat_txt = F.trim(F.regexp_extract(s, flags + r"^N (.*?) E ", 1))
-    lon_txt = F.trim(F.regexp_extract(s, flags + r"^N .*? E (.*)$", 1))
-    ok = shape & lat_txt.rlike(_NUMERAL) & lon_txt.rlike(_NUMERAL)
+    pattern = ("(?i)" if ignore_case else "") + _GPS_PATTERN
+    lat_txt = F.regexp_extract(_col(c), pattern, 1)
+    lon_txt = F.regexp_extract(_col(c), pattern, 2)
+    ok = lat_txt != F.lit("")
     return F.when(ok, lat_txt), F.when(ok, lon_txt)
 
 
