@@ -63,9 +63,8 @@ def parse_whole_number(c: Column | str) -> Column:
 
     Anything else (letters, other decimals, overflow) gives null.
     """
-    s = _col(c)
-    digits = F.regexp_extract(s, r"^([0-9]+)(\.0)?$", 1)
-    return F.when(s.rlike(r"^[0-9]+(\.0)?$"), digits.try_cast("bigint"))
+    digits = F.regexp_extract(_col(c), r"^([0-9]+)(?:\.0)?$", 1)
+    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
 def parse_signed_integer(c: Column | str) -> Column:
