@@ -273,7 +273,11 @@ def reverse_geocode_gazetteer(
                 F.col("r_postcode").alias("postcode"),
                 F.col("r_type").alias("match_type"),
             ),
-            F.struct((F.col("r_type") != F.lit(ADDRESS_TYPE)).alias("_not_address"), "distance_km", "r_place_id"),
+            F.struct(
+                F.coalesce(F.col("r_type") != F.lit(ADDRESS_TYPE), F.lit(True)).alias("_not_address"),
+                "distance_km",
+                "r_place_id",
+            ),
         ).alias("p")
     )
     return worklist.select(*KEY).join(best, KEY, "left").select(
@@ -494,7 +498,7 @@ c AS (SELECT w.id, w.dataset, p.street, p.city, p.postcode, p.type, p.place_id,
       FROM w JOIN address_points p ON p.lat BETWEEN CAST(w.lat AS DOUBLE) - {window} AND CAST(w.lat AS DOUBLE) + {window}
       WHERE {distance} <= {max_km}),
 best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, dataset
-           ORDER BY (type <> '{ADDRESS_TYPE}'), d, place_id) AS rn FROM c) WHERE rn = 1)
+           ORDER BY coalesce(type <> '{ADDRESS_TYPE}', TRUE), d, place_id) AS rn FROM c) WHERE rn = 1)
 SELECT w.id, w.dataset, b.street, b.city, b.postcode, b.type AS match_type, b.id IS NOT NULL AS found
 FROM w LEFT JOIN best b ON b.id = w.id AND b.dataset = w.dataset"""
 
