@@ -101,7 +101,7 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """Child rows whose reference names no parent row."""
+    """Child rows whose key names no parent row."""
     return child.join(broadcast_if_small(parent.select(on).distinct()), on, "left_anti")
 
 
