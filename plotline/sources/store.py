@@ -3,7 +3,8 @@
 Overwriting a Parquet folder while a plan still reads it destroys the data, so a
 table is never rewritten in place. Every write goes to a fresh version folder
 under the table's root; a small pointer dataset then names the current version,
-and the session catalog table of the same name is repointed to it.
+and the catalog table of the same name, in the store's own database, is
+repointed to it.
 """
 
 from __future__ import annotations
@@ -41,12 +42,17 @@ def default_store(spark: SparkSession) -> "TableStore":
     return TableStore(spark, f"{shared_dir(spark)}/plotline-tables")
 
 
+def _without_scheme(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 class TableStore:
     """Named tables kept as immutable Parquet versions under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str = "plotline"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
         self._staged: list[str] = []
 
     def _pointer(self, name: str) -> str:
@@ -72,6 +78,7 @@ class TableStore:
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write df as a new version of table `name`, repoint, and return the
         table as read back from the new version."""
+        self.check_owner(name)
         path = self.new_version_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -97,8 +104,28 @@ class TableStore:
             path = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
             path.getFileSystem(conf).delete(path, True)
 
+    def check_owner(self, name: str) -> bool:
+        """Whether the catalog already holds table `name` in the store's
+        database; raises when that table is not an external table under the
+        store's root, which the store must not replace."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        if not self.spark.catalog.tableExists(name, self.database):
+            return False
+        qualified = f"`{self.database}`.`{name}`"
+        info = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+        location = _without_scheme(info.get("Location") or "")
+        if info.get("Type") != "EXTERNAL" or not location.startswith(_without_scheme(self.root) + "/"):
+            raise RuntimeError(f"table {self.database}.{name} is not owned by the store at {self.root}")
+        return True
+
     def repoint(self, name: str, path: str) -> None:
-        """Make `path` the current version of `name`, in the pointer and the catalog."""
+        """Make `path` the current version of `name`, in the pointer and the catalog.
+
+        The catalog table lives in the store's own database. An existing table
+        is only replaced when it is an external table under the store's root,
+        so dropping its definition never deletes data the store does not own.
+        """
+        self.check_owner(name)
         (
             self.spark.range(1)
             .select(F.lit(path).alias("value"))
@@ -106,10 +133,11 @@ class TableStore:
             .write.mode("overwrite")
             .text(self._pointer(name))
         )
+        qualified = f"`{self.database}`.`{name}`"
+        if self.check_owner(name):
+            self.spark.sql(f"DROP TABLE {qualified}")
         quoted = path.replace("'", "\\'")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        self.spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{quoted}'")
-
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{quoted}'")
 
 def create_tables(spark: SparkSession, database: str, root: str) -> None:
     """Create the database if absent and (re)create the three typed register

@@ -97,3 +97,22 @@ def test_workbook_reader(spark, tmp_path):
         (2, 12, "N 50.1 E 14.2", None, "amenity"),
         (3, 13, None, None, "amenity"),
     ]
+
+
+def test_store_refuses_foreign_table(spark, tmp_path):
+    import pytest
+
+    import uuid
+
+    db = f"foreign_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'warehouse'}'")
+    spark.sql(f"CREATE TABLE {db}.numbers (n bigint) USING parquet")
+    spark.sql(f"INSERT INTO {db}.numbers VALUES (1)")
+    store = TableStore(spark, str(tmp_path / "store"), database=db)
+    with pytest.raises(RuntimeError, match="not owned"):
+        store.publish(spark.range(3), "numbers")
+    assert spark.table(f"{db}.numbers").count() == 1
+    assert not (tmp_path / "store").exists()
+    store.publish(spark.range(3), "mine")
+    store.publish(spark.range(4), "mine")
+    assert spark.table(f"{db}.mine").count() == 4
