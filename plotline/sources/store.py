@@ -109,7 +109,7 @@ class TableStore:
         database; raises when that table is not an external table under the
         store's root, which the store must not replace."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        if not self.spark.catalog.tableExists(name, self.database):
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
             return False
         qualified = f"`{self.database}`.`{name}`"
         info = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
