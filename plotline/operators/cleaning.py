@@ -161,17 +161,31 @@ def repeated_import_lines(raw: DataFrame) -> DataFrame:
 
 def out_of_order_imports(clean: DataFrame) -> DataFrame:
     """Late lines: exported before the newest export of the same property seen
-    in an earlier batch. newer_export is that newest earlier-batch export."""
+    in an earlier batch. newer_export is that newest earlier-batch export.
+
+    The window runs over one row per (property, batch), pre-aggregated before
+    the shuffle, so a property imported very many times never lands whole in
+    one task; the result is joined back to the lines by (property, batch).
+    """
+    rows = clean.filter(F.col("id").isNotNull()).select(
+        "batch_id", "source_file", "line_no", "id", "dataset", "exported_at"
+    )
     earlier = (
         Window.partitionBy("id", "dataset")
         .orderBy("batch_id")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    per_batch = (
+        rows.groupBy("id", "dataset", "batch_id")
+        .agg(F.max("exported_at").alias("_batch_newest"))
+        .withColumn("newer_export", F.max("_batch_newest").over(earlier))
+        .filter(F.col("newer_export").isNotNull())
+        .drop("_batch_newest")
+    )
     return (
-        clean.filter(F.col("id").isNotNull())
-        .select("batch_id", "source_file", "line_no", "id", "dataset", "exported_at")
-        .withColumn("newer_export", F.max("exported_at").over(earlier))
+        rows.join(per_batch, ["id", "dataset", "batch_id"])
         .filter(F.col("exported_at") < F.col("newer_export"))
+        .select("batch_id", "source_file", "line_no", "id", "dataset", "exported_at", "newer_export")
         .dropDuplicates(["batch_id", "source_file", "line_no", "id", "dataset", "exported_at", "newer_export"])
     )
 
