@@ -116,3 +116,23 @@ def test_store_refuses_foreign_table(spark, tmp_path):
     store.publish(spark.range(3), "mine")
     store.publish(spark.range(4), "mine")
     assert spark.table(f"{db}.mine").count() == 4
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    from plotline.sources.property_files import numbered_lines
+
+    # Made-up files: one large enough to be read in many splits, one small.
+    for name, n in (("big.csv", 60_000), ("small.csv", 7)):
+        lines = ["ID;X"] + [f"{i};v{i}" for i in range(n)]
+        (tmp_path / name).write_bytes(("\r\n".join(lines) + "\r\n").encode())
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = numbered_lines(spark, [str(tmp_path / "big.csv"), str(tmp_path / "small.csv")])
+        assert spark.read.text(str(tmp_path / "big.csv")).rdd.getNumPartitions() > 5
+        data = df.filter(F.col("line_no") > 1).withColumn("i", F.split("value", ";")[0].cast("long"))
+        assert data.filter(F.col("line_no") != F.col("i") + 2).count() == 0
+        counts = {r.source_file: (r.n, r.top) for r in df.groupBy("source_file").agg(F.count("*").alias("n"), F.max("line_no").alias("top")).collect()}
+        assert counts == {"big.csv": (60_001, 60_001), "small.csv": (8, 8)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
