@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder while a plan still reads it destroys the data, so a
 table is never rewritten in place. Every write goes to a fresh version folder
-under the table's root; a small pointer dataset then names the current version,
+under the table's root; a small pointer file then names the current version,
 and the catalog table of the same name, in the store's own database, is
 repointed to it.
 """
@@ -58,16 +58,39 @@ class TableStore:
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/_current"
 
+    def _fs_path(self, path: str):
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+
     def new_version_path(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
     def current_path(self, name: str) -> str | None:
-        try:
-            row = self.spark.read.text(self._pointer(name)).first()
-        except Exception:
+        fs, pointer = self._fs_path(self._pointer(name))
+        if not fs.exists(pointer):
             return None
-        return row[0] if row else None
+        stream = fs.open(pointer)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return text.strip() or None
+
+    def _write_pointer(self, name: str, path: str) -> None:
+        """Replace the pointer file: write a temporary file, then rename it."""
+        fs, pointer = self._fs_path(self._pointer(name))
+        _, temporary = self._fs_path(f"{self.root}/{name}/.pointer-{uuid.uuid4().hex}")
+        out = fs.create(temporary, False)
+        try:
+            out.write(bytearray(path.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(pointer):
+            fs.delete(pointer, False)
+        if not fs.rename(temporary, pointer):
+            raise RuntimeError(f"could not repoint {name} to {path}")
 
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
@@ -78,13 +101,13 @@ class TableStore:
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write df as a new version of table `name`, repoint, and return the
         table as read back from the new version."""
-        self.check_owner(name)
+        registered = self.check_owner(name)
         path = self.new_version_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.repoint(name, path)
+        self.repoint(name, path, registered)
         return self.spark.read.parquet(path)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
@@ -118,23 +141,18 @@ class TableStore:
             raise RuntimeError(f"table {self.database}.{name} is not owned by the store at {self.root}")
         return True
 
-    def repoint(self, name: str, path: str) -> None:
+    def repoint(self, name: str, path: str, registered: bool | None = None) -> None:
         """Make `path` the current version of `name`, in the pointer and the catalog.
 
         The catalog table lives in the store's own database. An existing table
         is only replaced when it is an external table under the store's root,
         so dropping its definition never deletes data the store does not own.
         """
-        self.check_owner(name)
-        (
-            self.spark.range(1)
-            .select(F.lit(path).alias("value"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .text(self._pointer(name))
-        )
+        if registered is None:
+            registered = self.check_owner(name)
+        self._write_pointer(name, path)
         qualified = f"`{self.database}`.`{name}`"
-        if self.check_owner(name):
+        if registered:
             self.spark.sql(f"DROP TABLE {qualified}")
         quoted = path.replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{quoted}'")
