@@ -73,9 +73,6 @@ REFRESHED_COLUMNS = PROPERTY_COLUMNS[:8] + ["territory_key"] + PROPERTY_COLUMNS[
 # Columns an import row supplies; on a preserving merge they overwrite the stored row.
 MERGE_TAKEN_COLUMNS = ["subject_id", *PROPERTY_TEXT_COLUMNS, "lat", "lon", "completed_on", "amenity_count"]
 
-# Columns a preserving merge keeps from the stored row.
-MERGE_KEPT_COLUMNS = ["geocode_match", "geocode_address", "geocode_method", "territory_code", "created_at"]
-
 # Cleaned import rows.
 CLEAN_ROW_COLUMNS = [
     "batch_id",
