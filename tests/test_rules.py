@@ -141,3 +141,70 @@ def test_cleaning_profiles(spark):
     assert (spaces.id, spaces.street) == (None, "\tNaN")
     with pytest.raises(PySparkException, match="unreadable completed_on"):
         clean_property_rows(raw, errors="raise").collect()
+
+
+def test_territory_match_edges(spark):
+    from plotline.operators.report import property_report
+    from plotline.sources.dictionaries import type_offices, type_territories
+
+    territories = type_territories(
+        spark.createDataFrame(
+            [
+                (1, "Lhota", None, None, 10, "Okres A", None, None, "1.1.2000", "1.1.2010", 100, None),
+                (2, "Ves", None, None, 11, "Okres B", None, None, "1.1.2000", "", 100, None),
+                (3, "Praha", None, None, None, "", None, None, "1.1.2000", "", 100, None),
+                (4, "Hora", None, None, 12, "Okres C", None, None, "1.1.2000", "", 101, None),
+                (5, "Hora", None, None, 12, "Okres C", None, None, "1.1.2000", "", 125, None),
+            ],
+            "territory_code long, territory_name string, region_code long, region_name string, district_code long, "
+            "district_name string, municipality_code long, municipality_name string, valid_from string, valid_to string, "
+            "office_code long, office_name string",
+        )
+    )
+    offices = type_offices(
+        spark.createDataFrame(
+            [(100, "A", 1, "Úřad A", "A", None, "1.1.2000", "", "", "1", "", "a@x", "Brodec", "", "", "12", "Lipová", "", "110 00"),
+             (101, "B", 1, "Úřad B", "B", None, "1.1.2000", "", "", "2", "", "b@x", "", "", "", "", "", "", "")],
+            "office_code long, abbreviation string, office_type byte, name string, short_name string, parent_code long, "
+            "valid_from string, valid_to string, company_id string, phone string, fax string, email string, city string, "
+            "borough string, city_part string, house_number string, street string, street_number string, postcode string",
+        )
+    )
+    props = spark.createDataFrame(
+        [(1, "amenity", "Lhota", "Okres A"), (2, "amenity", "Ves", "Okres X"), (3, "amenity", "Praha", "Praha 6"),
+         (4, "amenity", "Hora - Dvůr", "okres c"), (5, "amenity", None, "Okres A")],
+        "id long, dataset string, territory_raw string, district string",
+    )
+    for c in ("subject_id", "amenity_count"):
+        props = props.withColumn(c, F.lit(None).cast("long"))
+    for c in ("building_use", "region", "borough", "street", "city", "postcode", "gps_text", "has_units", "ownership",
+              "building_type", "protection", "geocode_match", "geocode_address"):
+        props = props.withColumn(c, F.lit(None).cast("string"))
+    props = props.withColumns({"lat": F.lit(None).cast("decimal(10,7)"), "lon": F.lit(None).cast("decimal(10,7)"),
+                               "completed_on": F.lit(None).cast("date"), "territory_code": F.lit(None).cast("int"),
+                               "created_at": F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz"),
+                               "updated_at": F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz")})
+    rows = property_report(props, territories, offices).collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.id, []).append(r)
+    # Historic only, another district, a blank dictionary district, a null name: unmatched.
+    for i in (1, 2, 3, 5):
+        assert [(r.no_territory, r.office_address) for r in by_id[i]] == [(1, "")]
+    # Two active rows with the same name and district: two report rows, one with an office that is missing.
+    four = sorted((r.territory_code, r.office_code, r.office_address, r.no_territory) for r in by_id[4])
+    assert four == [(4, 101, "", 0), (5, None, "", 0)]
+
+
+def test_ratio_and_diversity_edges(spark):
+    from plotline.operators.report import amenity_diversity_by_district, service_ratio_by_district
+
+    df = spark.createDataFrame(
+        [("D1", "amenity", None), ("D1", "amenity", None), ("D2", "apartment", "x"), ("D3", "amenity", "a"),
+         ("D3", "amenity", None), ("D3", "apartment", None), (None, "amenity", "b")],
+        "district string, dataset string, building_use string",
+    )
+    ratio = {r.district: (r.amenities, r.apartments, r.service_ratio) for r in service_ratio_by_district(df).collect()}
+    assert ratio == {"D1": (2, 0, None), "D2": (0, 1, None), "D3": (2, 1, 2.0), None: (1, 0, None)}
+    uses = {r.district: r.uses for r in amenity_diversity_by_district(df).collect()}
+    assert uses == {"D1": 1, "D2": None, "D3": 2, None: 1}
