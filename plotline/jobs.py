@@ -292,7 +292,9 @@ def count_within_radius_fill_missing(spark: SparkSession, tables_dir: str) -> Da
 
 
 def radius_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spatial.radius_pairs(_properties(spark, tables_dir))
+    """Pairs within 7 km; the pairs are staged once in the shared folder."""
+    store = default_store(spark)
+    return spatial.radius_pairs(_properties(spark, tables_dir), stage=lambda df: store.stage(df, "radius_pairs"))
 
 
 def amenity_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

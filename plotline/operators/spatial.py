@@ -236,15 +236,23 @@ def radius_pairs(
     km: float = DEFAULT_KM,
     box: tuple[Decimal, Decimal] | None = DEFAULT_BOX,
     salt_rows: int = DEFAULT_SALT_ROWS,
+    stage=None,
 ) -> DataFrame:
     """Every located apartment with each amenity in range and the distance;
-    an apartment with none appears once with nulls."""
+    an apartment with none appears once with nulls.
+
+    The pairs feed both the result and the search for apartments without a
+    pair; `stage`, when given (a function taking and returning a DataFrame,
+    such as TableStore.stage), materialises them once so that the radius join
+    is not computed twice."""
     keys = ["id", "dataset"]
     apartments = located_points(properties, "apartment").select(*keys, "lat", "lon")
     amenities = located_points(properties, "amenity").select(*keys, "lat", "lon")
     pairs = radius_pairs_raw(apartments, amenities, keys, keys, km, box, salt_rows=salt_rows).select(
         F.col("l_id").alias("apartment_id"), F.col("r_id").alias("amenity_id"), "distance_km"
     )
+    if stage is not None:
+        pairs = stage(pairs)
     matched = pairs.select("apartment_id").distinct()
     lonely = (
         apartments.select(F.col("id").alias("apartment_id"))
