@@ -26,8 +26,14 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m plotline", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
+    listing = "\n".join(f"  {n:34s} {(inspect.getdoc(getattr(jobs, n)) or '').splitlines()[0]}" for n in job_names())
+    parser = argparse.ArgumentParser(
+        prog="python -m plotline",
+        description=__doc__.splitlines()[0],
+        epilog="jobs:\n" + listing,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("job", choices=job_names(), metavar="JOB")
     parser.add_argument("tables_dir")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows of the result")

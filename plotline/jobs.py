@@ -66,42 +66,52 @@ def property_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: report rows and how many lack coordinates, a street or a territory match."""
     return report.quality_summary(_report(spark, tables_dir))
 
 
 def quality_summary_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality flags per region, district and dataset, to show where data needs fixing."""
     return report.quality_summary_by_district(_report(spark, tables_dir))
 
 
 def area_report(spark: SparkSession, tables_dir: str, regions=None, districts=None, boroughs=None) -> DataFrame:
+    """The property report sliced to the given regions, districts and boroughs (all when none given)."""
     return report.area_report(_report(spark, tables_dir), regions, districts, boroughs)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map layer: located properties with their neighbour count and street and territory flags."""
     return report.map_points(_properties(spark, tables_dir), _territories(spark, tables_dir))
 
 
 def properties_per_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per responsible office: properties served, per dataset, and those without coordinates."""
     return report.properties_per_office(_report(spark, tables_dir))
 
 
 def office_workload_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per office, region and dataset: properties served and those lacking coordinates or a street."""
     return report.office_workload_by_region(_report(spark, tables_dir))
 
 
 def office_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each office's postal address, 'street number, postcode city'."""
     return linking.office_addresses(_offices(spark, tables_dir))
 
 
 def office_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offices responsible for each property by territory name alone, with contact details."""
     return report.office_directory(_properties(spark, tables_dir), _territories(spark, tables_dir), _offices(spark, tables_dir))
 
 
 def count_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored properties per dataset."""
     return report.count_by_dataset(_properties(spark, tables_dir))
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the office, territory and properties tables."""
     return report.table_counts(
         spark,
         {
@@ -113,10 +123,12 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_ratio_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district: amenity and apartment buildings and their ratio."""
     return report.service_ratio_by_district(_properties(spark, tables_dir))
 
 
 def amenity_diversity_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district: distinct building uses among amenity buildings."""
     return report.amenity_diversity_by_district(_properties(spark, tables_dir))
 
 
@@ -128,10 +140,12 @@ def _latest_with_flags(spark, d, exact: bool = False):
 
 
 def coverage_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the current imports could be located and linked to a territory."""
     return report.coverage_stats(_latest_with_flags(spark, tables_dir))
 
 
 def quality_summary_notebook_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The in-memory quality check over the current imports, with exact name matching."""
     return report.quality_summary_notebook_profile(_latest_with_flags(spark, tables_dir, exact=True))
 
 
@@ -139,34 +153,41 @@ def quality_summary_notebook_profile(spark: SparkSession, tables_dir: str) -> Da
 
 
 def active_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territory dictionary rows that are still valid."""
     return _active(_territories(spark, tables_dir))
 
 
 def distinct_territory_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct territory names with their row and active-row counts."""
     return linking.distinct_territory_names(table(spark, tables_dir, "cadastral_territories"))
 
 
 def ambiguous_territory_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active (name, district) pairs held by several active rows; they repeat report rows."""
     return linking.ambiguous_territory_names(_territories(spark, tables_dir))
 
 
 def orphan_territory_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories whose office code names no office."""
     return linking.orphan_territory_offices(
         table(spark, tables_dir, "cadastral_territories"), table(spark, tables_dir, "cadastral_offices")
     )
 
 
 def unmatched_territory_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territory keys of current imports that no dictionary name matches, with property counts."""
     territories = _territories(spark, tables_dir)
     keyed = linking.with_territory_key(_latest(spark, tables_dir), territories)
     return linking.unmatched_territory_keys(keyed, territories)
 
 
 def strip_territory_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw territory name with its last hyphen suffix cut off."""
     return linking.strip_territory_suffix(cleaning.clean_text_columns(_raw_rows(spark, tables_dir)))
 
 
 def resolve_territory_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw territory name with its territory join key."""
     return linking.resolve_territory_key(
         cleaning.clean_text_columns(_raw_rows(spark, tables_dir)), _territories(spark, tables_dir)
     )
@@ -176,20 +197,24 @@ def resolve_territory_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def property_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored property keys that are null or held by several rows."""
     return checks.check_primary_key(_properties(spark, tables_dir), ["id", "dataset"])
 
 
 def dictionary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null or repeated codes in the two dictionaries."""
     return checks.dictionary_key_violations(
         table(spark, tables_dir, "cadastral_offices"), table(spark, tables_dir, "cadastral_territories")
     )
 
 
 def property_column_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored properties breaking a required, label, length or range rule."""
     return checks.property_column_violations(_properties(spark, tables_dir))
 
 
 def dictionary_column_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary rows breaking a required or length rule."""
     return checks.dictionary_column_violations(_offices(spark, tables_dir), _territories(spark, tables_dir))
 
 
@@ -197,30 +222,37 @@ def dictionary_column_violations(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def clean_property_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every import row cleaned and typed; nothing dropped."""
     return _clean(spark, tables_dir)
 
 
 def latest_import_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last import row in source order per property key."""
     return _latest(spark, tables_dir)
 
 
 def parse_gps_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each import row's position text parsed into two fixed-point coordinates."""
     return cleaning.parse_gps_coordinates(cleaning.clean_text_columns(_raw_rows(spark, tables_dir)))
 
 
 def invalid_import_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine list: import lines with an unusable id, date or position text."""
     return cleaning.invalid_import_rows(cleaning.clean_text_columns(_raw_rows(spark, tables_dir)))
 
 
 def repeated_import_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import lines loaded more than once, with their number of copies."""
     return cleaning.repeated_import_lines(_raw_rows(spark, tables_dir))
 
 
 def out_of_order_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import lines exported before a version of the property imported in an earlier batch."""
     return cleaning.out_of_order_imports(_clean(spark, tables_dir))
 
 
 def import_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per import batch and dataset: lines, lines without id, properties and new properties."""
     return cleaning.import_batch_counts(_clean(spark, tables_dir))
 
 
@@ -244,14 +276,17 @@ def upsert_replace(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_
 
 
 def merge_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: keys the preserving merge inserts, updates, leaves unchanged and does not touch."""
     return merge.merge_change_counts(_properties(spark, tables_dir), _source(spark, tables_dir))
 
 
 def fill_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored properties with missing coordinates filled from their position text."""
     return merge.fill_missing_coordinates(_properties(spark, tables_dir))
 
 
 def refresh_properties(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The whole refresh in the default profile; returns the new properties table."""
     return refresh.refresh_properties(
         default_store(spark),
         _raw_rows(spark, tables_dir),
@@ -263,6 +298,7 @@ def refresh_properties(spark: SparkSession, tables_dir: str, now: dt.datetime =
 
 
 def refresh_properties_sql_profile(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The whole refresh in the script profile; returns the new properties table."""
     return refresh.refresh_properties_sql_profile(
         default_store(spark),
         _raw_rows(spark, tables_dir),
@@ -277,14 +313,17 @@ def refresh_properties_sql_profile(spark: SparkSession, tables_dir: str, now: dt
 
 
 def located_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored properties with both coordinates."""
     return spatial.located_points(_properties(spark, tables_dir)).select("id", "dataset", "lat", "lon")
 
 
 def count_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amenities within 7 km of each located apartment, for every stored property."""
     return spatial.count_within_radius(_properties(spark, tables_dir))
 
 
 def count_within_radius_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbour counts filled only where the stored count is missing."""
     props = _properties(spark, tables_dir)
     return spatial.fill_count_where_missing(props, spatial.count_within_radius(props)).select(
         "id", "dataset", "amenity_count"
@@ -298,19 +337,23 @@ def radius_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amenity_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many located apartments have each neighbour count."""
     return spatial.amenity_count_histogram(spatial.count_within_radius(_properties(spark, tables_dir)))
 
 
 def smallest_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten smallest neighbour counts with their frequencies."""
     return spatial.smallest_n(amenity_count_histogram(spark, tables_dir), "amenity_count", 10)
 
 
 def stale_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored neighbour counts that differ from a fresh computation."""
     props = _properties(spark, tables_dir)
     return spatial.stale_amenity_counts(props, spatial.count_within_radius(props))
 
 
 def count_within_radius_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbour counts over the current imports at full coordinate precision."""
     latest = _latest(spark, tables_dir)
     lat, lon = parse_gps_double("gps_text")
     return spatial.count_within_radius_points(latest.select("id", "dataset", lat.alias("lat"), lon.alias("lon")))
@@ -320,42 +363,51 @@ def count_within_radius_imports(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def forward_worklist(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Stored properties to locate by address, with the lookup text."""
     return geocoding.forward_worklist(_properties(spark, tables_dir), limit)
 
 
 def reverse_worklist(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Stored properties to address by position."""
     return geocoding.reverse_worklist(_properties(spark, tables_dir), limit)
 
 
 def parse_geocode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen candidate of each stored geocoder answer."""
     return geocoding.parse_geocode_responses(table(spark, tables_dir, "geocode_responses"))
 
 
 def explode_geocode_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate of every readable geocoder answer, in the service's order."""
     return geocoding.explode_geocode_candidates(table(spark, tables_dir, "geocode_responses"))
 
 
 def geocode_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lookup method: answers, properties, hits, empty answers and failures."""
     return geocoding.geocode_attempt_summary(table(spark, tables_dir, "geocode_responses"))
 
 
 def geocode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows still waiting for a lookup, with the history of their stored answers."""
     return geocoding.geocode_backlog(_properties(spark, tables_dir), table(spark, tables_dir, "geocode_responses"))
 
 
 def forward_geocode_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best gazetteer point for each forward-worklist address."""
     return geocoding.forward_geocode_gazetteer(
         geocoding.forward_worklist(_properties(spark, tables_dir)), table(spark, tables_dir, "address_points")
     )
 
 
 def reverse_geocode_gazetteer(spark: SparkSession, tables_dir: str, max_km: float = 0.2) -> DataFrame:
+    """The best gazetteer point near each reverse-worklist position."""
     return geocoding.reverse_geocode_gazetteer(
         geocoding.reverse_worklist(_properties(spark, tables_dir)), table(spark, tables_dir, "address_points"), max_km
     ).drop("found")
 
 
 def apply_forward_results(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Stored properties with forward gazetteer results written in."""
     props = _properties(spark, tables_dir)
     results = geocoding.forward_results_from_gazetteer(props, table(spark, tables_dir, "address_points"))
     return geocoding.apply_forward(props, results, now)
@@ -364,6 +416,7 @@ def apply_forward_results(spark: SparkSession, tables_dir: str, now: dt.datetime
 def apply_reverse_results(
     spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME, keep_on_miss: bool = True, max_km: float = 0.2
 ) -> DataFrame:
+    """Stored properties with reverse gazetteer results written in."""
     props = _properties(spark, tables_dir)
     results = geocoding.reverse_geocode_gazetteer(
         geocoding.reverse_worklist(props), table(spark, tables_dir, "address_points"), max_km
