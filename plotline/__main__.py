@@ -18,6 +18,7 @@ from plotline.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(
         name
         for name, fn in vars(jobs).items()
@@ -26,6 +27,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or print its result."""
     listing = "\n".join(f"  {n:34s} {(inspect.getdoc(getattr(jobs, n)) or '').splitlines()[0]}" for n in job_names())
     parser = argparse.ArgumentParser(
         prog="python -m plotline",

@@ -106,6 +106,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: str) -> DataFrame
 
 
 def property_column_violations(properties: DataFrame) -> DataFrame:
+    """Stored properties breaking a required, label, length or range rule."""
     checks = rule_checks(
         PROPERTY_REQUIRED,
         PROPERTY_MAX_LENGTHS,
@@ -116,6 +117,7 @@ def property_column_violations(properties: DataFrame) -> DataFrame:
 
 
 def dictionary_column_violations(offices: DataFrame, territories: DataFrame) -> DataFrame:
+    """Typed dictionary rows breaking a required-column or length rule."""
     o = check_columns(
         offices.withColumnRenamed("office_code", "code").withColumn("office_code", F.col("code")),
         ["code"],
@@ -130,6 +132,7 @@ def dictionary_column_violations(offices: DataFrame, territories: DataFrame) ->
 
 
 def dictionary_key_violations(offices: DataFrame, territories: DataFrame) -> DataFrame:
+    """Null or repeated codes in the office and territory dictionaries."""
     o = check_primary_key(offices.select(F.col("office_code").alias("code")), ["code"])
     t = check_primary_key(territories.select(F.col("territory_code").alias("code")), ["code"])
     return o.select(F.lit("offices").alias("dictionary"), "code", "rows").unionByName(

@@ -63,10 +63,12 @@ class TableStore:
         return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
 
     def new_version_path(self, name: str) -> str:
+        """A fresh, unused version folder for table `name`."""
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
     def current_path(self, name: str) -> str | None:
+        """The folder of the current version of `name`, or None."""
         fs, pointer = self._fs_path(self._pointer(name))
         if not fs.exists(pointer):
             return None
@@ -92,6 +94,7 @@ class TableStore:
             raise RuntimeError(f"could not repoint {name} to {path}")
 
     def read(self, name: str) -> DataFrame:
+        """The current version of table `name`."""
         path = self.current_path(name)
         if path is None:
             raise KeyError(f"table {name} has no version under {self.root}")
