@@ -9,10 +9,11 @@ coordinate with the probability of their weighted Jaccard similarity.
 Bands of coordinates are joined to find candidates. In each bucket the text that
 shares most buckets is the leader: for a family of edited copies that is the text
 they derive from. Every other text of the bucket is compared with the leader on
-its whole shingle set. Texts that are not similar to it go on to a next round: a few are
-compared with each other, more than that get a new leader, until none is left. So a
-bucket of n texts costs about n comparisons, not n squared, and equal texts are
-compared once.
+its whole shingle set. Texts that are not similar to it go on: a few are compared with
+each other. More than that share a common passage rather than a text, so they are
+dealt to new buckets by two bands at once, which similar texts share as well but
+others hardly ever do. So a bucket of n texts costs about n comparisons, not n
+squared, and equal texts are compared once. The search ends after `ROUNDS` rounds.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ BANDS, ROWS = 20, 5
 CHUNK = 1_000_000
 #: After the first round, buckets of at most so many texts are compared pair by pair.
 SMALL_BUCKET = 16
+#: In families of texts that are all just below the threshold every round settles few texts, so the
+#: search ends here. By then each text was compared with the leaders of all its buckets.
+ROUNDS = 2
+#: Shingle sets up to this size are sent to all workers; larger ones are joined by a shuffle.
+SETS_BYTES = 16 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _words = Memo(lambda word: xxhash.xxh64_intdigest(word))
@@ -166,9 +172,10 @@ def compare(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -
         F.first("shingles").alias("shingles")
     )
     held = stage(held, "shingles")
-    both = pairs.join(held.withColumnRenamed("shingles", "a"), "node").join(
-        held.select(F.col("node").alias("leader"), F.col("shingles").alias("b")), "leader"
-    )
+    first = held.withColumnRenamed("shingles", "a")
+    second = held.select(F.col("node").alias("leader"), F.col("shingles").alias("b"))
+    both = pairs.join(broadcast_if_small(first, SETS_BYTES), "node")
+    both = both.join(broadcast_if_small(second, SETS_BYTES), "leader")
     return both.select("node", "leader", "a", "b").mapInArrow(judge, "node bigint, leader bigint, linked boolean")
 
 
@@ -177,7 +184,7 @@ def links(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY)
     nodes = sketches.groupBy("node").agg(F.first("keys").alias("keys"))
     rows = stage(nodes.select("node", F.explode("keys").alias("key")), "bands")
     found, small = None, 0
-    while True:
+    for turn in range(ROUNDS):
         sizes = stage(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
         if sizes.isEmpty():
             break
@@ -197,11 +204,23 @@ def links(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY)
         linked = judged.where("linked").select("node", "leader")
         found = linked if found is None else found.unionByName(linked)
         apart = judged.where("not linked").select("node", "leader")
-        rows = stage(followers.join(broadcast_if_small(apart), ["node", "leader"]).select("node", "key"), "bands")
-        small = SMALL_BUCKET
+        if turn + 1 < ROUNDS:
+            rest = stage(followers.join(broadcast_if_small(apart), ["node", "leader"]).select("node", "key"), "apart")
+            rows = rest if small else _split_large(rest, SMALL_BUCKET)
+            small = SMALL_BUCKET
     return rows.selectExpr("node", "node AS leader").limit(0) if found is None else stage(found.distinct(), "links")
 
 
+def _split_large(rows: DataFrame, small: int) -> DataFrame:
+    """The rows (node, key) of small buckets, and for each two large buckets of a node one row for both."""
+    sizes = stage(rows.groupBy("key").agg((F.count("*") > small).alias("large")), "sizes")
+    marked = stage(rows.join(broadcast_if_small(sizes), "key"), "marked")
+    keys = marked.where("large").groupBy("node").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    both = "flatten(transform(keys, (a, i) -> transform(slice(keys, i + 2, size(keys)), b -> xxhash64(a, b))))"
+    split = keys.select("node", F.explode(F.expr(both)).alias("key"))
+    return stage(marked.where("not large").select("node", "key").unionByName(split), "bands")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and label: the lowest node that it is connected with, over edges (node, leader).
 
