@@ -99,7 +99,8 @@ class LabelModel:
             posterior = self.posterior(votes)
         # Voters that agree more than a text's toxicity explains share one vote between them.
         residual = votes - np.outer(posterior, self.on_toxic) - np.outer(1 - posterior, self.on_clean)
-        scale = np.sqrt((residual**2).mean(0)) + 1e-3
+        residual -= residual.mean(0)
+        scale = np.sqrt((residual**2).mean(0)) + 1e-2  # hardly any residual is no sign of agreement
         correlation = np.abs(residual.T @ residual / len(votes) / np.outer(scale, scale))
         np.fill_diagonal(correlation, 0)
         self.independence = 1 / (1 + np.where(correlation > 0.2, correlation, 0).sum(1))
