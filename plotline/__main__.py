@@ -10,6 +10,7 @@ write them under the session's spark.checkpoint.dir.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -39,11 +40,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows of the result")
+    parser.add_argument("--now", type=dt.datetime.fromisoformat, help="time stamp of the run (default: the current time)")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    job = getattr(jobs, args.job)
+    stamped = {"now": args.now or dt.datetime.now()} if "now" in inspect.signature(job).parameters else {}
+    result = job(spark, args.tables_dir, **stamped)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

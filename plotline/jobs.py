@@ -266,13 +266,13 @@ def _source(spark, d):
 def upsert_preserve(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
     """Preserving merge of the latest imports, published as table `properties`."""
     merged = merge.upsert_preserve(_properties(spark, tables_dir), _source(spark, tables_dir), now)
-    return default_store(spark).publish(merged, "properties")
+    return default_store(spark).publish(merged, "properties_merged")
 
 
 def upsert_replace(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
     """Replacing merge of the latest imports, published as table `properties`."""
     merged = merge.upsert_replace(_properties(spark, tables_dir), _latest(spark, tables_dir), now)
-    return default_store(spark).publish(merged, "properties")
+    return default_store(spark).publish(merged, "properties_replaced")
 
 
 def merge_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,6 +309,23 @@ def refresh_properties_sql_profile(spark: SparkSession, tables_dir: str, now: dt
     )
 
 
+def full_update(
+    spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME, keep_on_miss: bool = True, max_km: float = 0.2
+) -> DataFrame:
+    """The whole periodic run: refresh, look up what is missing, recount and publish."""
+    return refresh.full_update(
+        default_store(spark),
+        _raw_rows(spark, tables_dir),
+        _properties(spark, tables_dir),
+        table(spark, tables_dir, "cadastral_offices"),
+        table(spark, tables_dir, "cadastral_territories"),
+        table(spark, tables_dir, "address_points"),
+        now,
+        keep_on_miss,
+        max_km,
+    )
+
+
 # ------------------------------------------------------------------ spatial
 
 
@@ -427,7 +444,7 @@ def apply_reverse_results(
 def enrich_from_gazetteer(
     spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME, keep_on_miss: bool = True, max_km: float = 0.2
 ) -> DataFrame:
-    """Forward then reverse pass from the gazetteer, published as `properties`."""
+    """Forward then reverse pass from the gazetteer, published as `properties_enriched`."""
     store = default_store(spark)
     enriched = geocoding.enrich_from_gazetteer(
         _properties(spark, tables_dir),
@@ -437,7 +454,7 @@ def enrich_from_gazetteer(
         max_km,
         checkpoint=lambda df: store.stage(df, "forward"),
     )
-    published = store.publish(enriched, "properties")
+    published = store.publish(enriched, "properties_enriched")
     store.drop_staged()
     return published
 
@@ -445,7 +462,7 @@ def enrich_from_gazetteer(
 def enrich_from_responses(
     spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME, keep_on_miss: bool = True
 ) -> DataFrame:
-    """Forward then reverse pass from stored answers, published as `properties`."""
+    """Forward then reverse pass from stored answers, published as `properties_enriched`."""
     store = default_store(spark)
     enriched = geocoding.enrich_from_responses(
         _properties(spark, tables_dir),
@@ -454,7 +471,7 @@ def enrich_from_responses(
         keep_on_miss,
         checkpoint=lambda df: store.stage(df, "forward"),
     )
-    published = store.publish(enriched, "properties")
+    published = store.publish(enriched, "properties_enriched")
     store.drop_staged()
     return published
 

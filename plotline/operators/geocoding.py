@@ -310,12 +310,15 @@ def apply_forward(properties: DataFrame, results: DataFrame, now: dt.datetime |
     street, city, postcode, match_type.
     """
     now_c = _now(now)
+    # A position that no coordinate can hold counts as a miss.
+    lat, lon = (F.col(c).try_cast("decimal(10,7)") for c in ("lat", "lon"))
+    fits = (lat.isNotNull() | F.col("lat").isNull()) & (lon.isNotNull() | F.col("lon").isNull())
     r = results.select(
         *KEY,
         F.lit(True).alias("_attempted"),
-        F.col("found").alias("_found"),
-        F.col("lat").cast("decimal(10,7)").alias("_lat"),
-        F.col("lon").cast("decimal(10,7)").alias("_lon"),
+        (F.col("found") & fits).alias("_found"),
+        lat.alias("_lat"),
+        lon.alias("_lon"),
         F.col("street").alias("_street"),
         F.col("city").alias("_city"),
         F.col("postcode").alias("_postcode"),
@@ -326,9 +329,9 @@ def apply_forward(properties: DataFrame, results: DataFrame, now: dt.datetime |
     new = {
         "lat": F.when(go, F.when(F.col("_found"), F.col("_lat"))).otherwise(F.col("lat")),
         "lon": F.when(go, F.when(F.col("_found"), F.col("_lon"))).otherwise(F.col("lon")),
-        "street": F.when(go, F.coalesce("_street", "street")).otherwise(F.col("street")),
-        "city": F.when(go, F.coalesce("_city", "city")).otherwise(F.col("city")),
-        "postcode": F.when(go, F.coalesce("_postcode", "postcode")).otherwise(F.col("postcode")),
+        "street": F.when(go, F.coalesce(F.when(F.col("_found"), F.col("_street")), "street")).otherwise(F.col("street")),
+        "city": F.when(go, F.coalesce(F.when(F.col("_found"), F.col("_city")), "city")).otherwise(F.col("city")),
+        "postcode": F.when(go, F.coalesce(F.when(F.col("_found"), F.col("_postcode")), "postcode")).otherwise(F.col("postcode")),
         "geocode_match": F.when(go, F.when(F.col("_found"), F.col("_match"))).otherwise(F.col("geocode_match")),
         "geocode_method": F.when(go, F.lit("forward")).otherwise(F.col("geocode_method")),
     }

@@ -134,7 +134,7 @@ def area_report(
     cond = F.lit(True)
     for column, values in (("region", regions), ("district", districts), ("borough", boroughs)):
         if values is not None:
-            cond = cond & F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+            cond = cond & F.col(column).isin(list(values))
     return report.filter(cond)
 
 

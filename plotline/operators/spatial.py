@@ -46,8 +46,9 @@ DEFAULT_SALT_ROWS = 50_000
 # can never drop a candidate; the exact rule decides afterwards.
 _WINDOW_SLACK = 1e-7
 
-# Latitude at which the longitude window is capped, to keep it finite near a pole.
-_MAX_ABS_LAT = 89.0
+# Windows over more cells than this in longitude, as near a pole, look up the
+# occupied cells instead of listing all of them.
+_WIDE_CELLS = 64
 
 
 def located_points(properties: DataFrame, dataset: str | None = None) -> DataFrame:
@@ -128,30 +129,33 @@ def radius_pairs_raw(
     lat_d = F.col("lat").cast("double")
     cos_lat = F.cos(F.radians(lat_d))
     w_lat = F.lit(deg_lat)
-    w_lon = F.lit(km) / (F.lit(KM_PER_DEGREE) * F.cos(F.radians(F.least(F.abs(lat_d), F.lit(_MAX_ABS_LAT)))))
+    w_lon = F.lit(km) / (F.lit(KM_PER_DEGREE) * F.greatest(F.abs(cos_lat), F.lit(1e-12)))
     if box is not None:
         w_lat = F.least(w_lat, F.lit(float(box[0])))
         w_lon = F.least(w_lon, F.lit(float(box[1])))
     lon_d = F.col("lon").cast("double")
     slack = F.lit(_WINDOW_SLACK)
-    left_cells = left.select(
+    left_bands = left.select(
         *l_cols,
         *coords("l"),
         cos_lat.alias("l_cos"),
         F.explode(F.sequence(_cell(lat_d - w_lat - slack, c_lat), _cell(lat_d + w_lat + slack, c_lat))).alias("cell_lat"),
         _cell(lon_d - w_lon - slack, c_lon).alias("_lon_lo"),
         _cell(lon_d + w_lon + slack, c_lon).alias("_lon_hi"),
-    ).select(
-        "*",
-        F.explode(F.sequence("_lon_lo", "_lon_hi")).alias("cell_lon"),
-    ).drop("_lon_lo", "_lon_hi")
-
+    )
     right_cells = right.select(
         *r_cols,
         *coords("r"),
         _cell(F.col("lat"), c_lat).alias("cell_lat"),
         _cell(F.col("lon"), c_lon).alias("cell_lon"),
     )
+    wide = F.col("_lon_hi") - F.col("_lon_lo") > _WIDE_CELLS
+    left_cells = left_bands.filter(~wide).select("*", F.explode(F.sequence("_lon_lo", "_lon_hi")).alias("cell_lon"))
+    if box is None:
+        occupied = right_cells.select("cell_lat", "cell_lon").distinct()
+        reached = left_bands.filter(wide).join(occupied, "cell_lat").filter(F.col("cell_lon").between(F.col("_lon_lo"), F.col("_lon_hi")))
+        left_cells = left_cells.unionByName(reached)
+    left_cells = left_cells.drop("_lon_lo", "_lon_hi")
 
     # Per-cell load of both sides: one small row per occupied cell.
     cell = ["cell_lat", "cell_lon"]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from plotline import schemas
 from plotline.functions.geo import sql_parse_gps
 from plotline.operators.cleaning import clean_property_rows, clean_text_columns, invalid_import_rows, latest_import_rows
+from plotline.operators.geocoding import enrich_from_gazetteer
 from plotline.operators.linking import DICTIONARY_NAME_KEYS_SQL, sql_territory_key, with_territory_key
 from plotline.operators.merge import (
     UPSERT_PRESERVE_SQL,
@@ -69,27 +70,53 @@ def refresh_properties(
 ) -> DataFrame:
     """The refresh in the default profile; returns the new properties table."""
     offices, territories = _load_dictionaries(store, raw_offices, raw_territories)
-    texts = clean_text_columns(raw_rows)
-    store.publish(invalid_import_rows(texts).filter(F.col("reason") == "id"), "quarantine")
+    merged = _merge_imports(store, raw_rows, stored, now)
+    return _finish(store, with_territory_key(_recount(merged, now), territories), offices, territories, view_name)
 
+
+def _merge_imports(store: TableStore, raw_rows: DataFrame, stored: DataFrame, now: dt.datetime) -> DataFrame:
+    """Quarantine rows without a valid id and merge the others into the stored table."""
+    quarantine = invalid_import_rows(clean_text_columns(raw_rows)).filter(F.col("reason") == "id")
+    store.publish(quarantine, "quarantine")
     latest = latest_import_rows(clean_property_rows(raw_rows))
-    merged = store.stage(upsert_preserve(stored.select(schemas.PROPERTY_COLUMNS), import_source(latest), now), "merged")
+    return store.stage(upsert_preserve(stored.select(schemas.PROPERTY_COLUMNS), import_source(latest), now), "merged")
+
 
-    counts = count_within_radius(merged).select(
+def _recount(properties: DataFrame, now: dt.datetime) -> DataFrame:
+    """Fresh neighbour counts; rows whose count changes are stamped."""
+    counts = count_within_radius(properties).select(
         F.col("id").alias("_c_id"), F.col("dataset").alias("_c_ds"), F.col("amenity_count").alias("_fresh")
     )
-    now_c = F.lit(now).cast("timestamp_ntz")
-    counted = (
-        merged.join(counts, (F.col("id") == F.col("_c_id")) & (F.col("dataset") == F.col("_c_ds")), "left")
-        .withColumn(
-            "updated_at",
-            F.when(~F.col("_fresh").eqNullSafe(F.col("amenity_count")), now_c).otherwise(F.col("updated_at")),
-        )
+    changed = ~F.col("_fresh").eqNullSafe(F.col("amenity_count"))
+    return (
+        properties.join(counts, (F.col("id") == F.col("_c_id")) & (F.col("dataset") == F.col("_c_ds")), "left")
+        .withColumn("updated_at", F.when(changed, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at")))
         .withColumn("amenity_count", F.col("_fresh"))
         .drop("_c_id", "_c_ds", "_fresh")
     )
-    keyed = with_territory_key(counted, territories)
-    return _finish(store, keyed, offices, territories, view_name)
+
+
+def full_update(
+    store: TableStore,
+    raw_rows: DataFrame,
+    stored: DataFrame,
+    raw_offices: DataFrame,
+    raw_territories: DataFrame,
+    address_points: DataFrame,
+    now: dt.datetime,
+    keep_on_miss: bool = True,
+    max_km: float = 0.2,
+    view_name: str = "property_report",
+) -> DataFrame:
+    """Refresh, then look up missing coordinates and addresses, and only then count
+    neighbours, so that newly located buildings count; returns the new properties table."""
+    offices, territories = _load_dictionaries(store, raw_offices, raw_territories)
+    merged = _merge_imports(store, raw_rows, stored, now)
+    enriched = enrich_from_gazetteer(
+        merged, address_points, now, keep_on_miss, max_km, checkpoint=lambda df: store.stage(df, "forward")
+    )
+    counted = _recount(store.stage(enriched, "enriched"), now)
+    return _finish(store, with_territory_key(counted, territories), offices, territories, view_name)
 
 
 def refresh_properties_sql_profile(

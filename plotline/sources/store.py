@@ -9,7 +9,6 @@ repointed to it.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -22,15 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints.
 
     Taken from the session (`spark.checkpoint.dir`, or the context's checkpoint
-    folder). Only a local-mode session without the setting gets a fresh
-    temporary folder of its own; on a cluster the setting is required.
+    folder). A local-mode session without the setting gets a fresh folder under
+    its warehouse; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} is not set for this session")
-        path = tempfile.mkdtemp(prefix="plotline-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shared-{uuid.uuid4().hex[:12]}"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -80,7 +79,7 @@ class TableStore:
         return text.strip() or None
 
     def _write_pointer(self, name: str, path: str) -> None:
-        """Replace the pointer file: write a temporary file, then rename it."""
+        """Replace the pointer file in one step, so that a stop leaves the old or the new one."""
         fs, pointer = self._fs_path(self._pointer(name))
         _, temporary = self._fs_path(f"{self.root}/{name}/.pointer-{uuid.uuid4().hex}")
         out = fs.create(temporary, False)
@@ -88,10 +87,12 @@ class TableStore:
             out.write(bytearray(path.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(pointer):
-            fs.delete(pointer, False)
-        if not fs.rename(temporary, pointer):
-            raise RuntimeError(f"could not repoint {name} to {path}")
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+        context.rename(temporary, pointer, options)
 
     def read(self, name: str) -> DataFrame:
         """The current version of table `name`."""
@@ -161,7 +162,8 @@ class TableStore:
 
 def create_tables(spark: SparkSession, database: str, root: str) -> None:
     """Create the database if absent and (re)create the three typed register
-    tables, empty, as Parquet tables under root."""
+    tables, empty, as Parquet tables under root. Each call uses new folders, since
+    dropping a table keeps its files."""
     from plotline import schemas
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -172,5 +174,5 @@ def create_tables(spark: SparkSession, database: str, root: str) -> None:
     ):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields)
-        location = f"{root.rstrip('/')}/{database}/{name}".replace("'", "\\'")
+        location = f"{root.rstrip('/')}/{database}/{name}-{uuid.uuid4().hex[:12]}".replace("'", "\\'")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet LOCATION '{location}'")

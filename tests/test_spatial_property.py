@@ -15,7 +15,7 @@ from plotline.operators.spatial import radius_pairs_raw
 SCHEMA = StructType([StructField("id", LongType()), StructField("lat", DecimalType(10, 7)), StructField("lon", DecimalType(10, 7))])
 
 coordinate = st.tuples(
-    st.integers(min_value=-600_000_000, max_value=600_000_000), st.integers(min_value=-1_700_000_000, max_value=1_700_000_000)
+    st.integers(min_value=-900_000_000, max_value=900_000_000), st.integers(min_value=-1_700_000_000, max_value=1_700_000_000)
 )
 
 
@@ -48,7 +48,7 @@ def nested_loop(left, right, km, box):
     return out, borderline
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=16, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     center=coordinate,
     spread=st.sampled_from([1_000, 100_000, 1_000_000]),
