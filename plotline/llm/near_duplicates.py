@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 #: A pair at the similarity threshold shares a band with a probability of 0.9996.
 BANDS, ROWS = 20, 5
 #: Shingles whose darts are thrown together.
-CHUNK = 1_000_000
+CHUNK = 400_000
 #: After the first round, buckets of at most so many texts are compared pair by pair.
 SMALL_BUCKET = 16
 #: In families of texts that are all just below the threshold every round settles few texts, so the
