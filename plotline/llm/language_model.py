@@ -197,11 +197,22 @@ class LanguageModel:
     shares: np.ndarray
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words above a count that at most `most` words reach.
+
+    The limit is read off a short histogram, so no task sends words that are not in the result.
+    """
+    step = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step")
+    held = steps["step"][steps["words"][::-1].cumsum() <= most]
+    return counts.where(step >= (int(held.min()) if len(held) else 1 << 20))
+
+
 def fit_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> LanguageModel:
     """Learn from every given document. The driver holds `head_words` words and the class tables."""
     counts = stage(count_words(docs), "words")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(head_words).toPandas()
+    top = frequent_words(counts, head_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, seen = [bytes(word) for word in top["word"]], top["n"].to_numpy(np.int64)
     if END not in words:
         words, seen = [*words, END], np.append(seen, 0)
