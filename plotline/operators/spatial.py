@@ -16,10 +16,16 @@ into salt buckets on that side, and the other side is replicated across them.
 Each (left, right) pair then meets in exactly one (cell, left salt, right salt)
 task, and no task holds more than about salt_rows x salt_rows candidate pairs.
 Adaptive execution can split any remaining skewed partitions further.
+
+Neighbour counts do not need the pairs. Points are gathered in small cells, each
+with the bounds of its points, and the radius join runs over cells. A cell that
+lies in range as a whole adds its number of points; only cells that the edge of
+the range crosses are compared point by point.
 """
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +52,9 @@ DEFAULT_SALT_ROWS = 50_000
 # can never drop a candidate; the exact rule decides afterwards.
 _WINDOW_SLACK = 1e-7
 
+# Small cells along the radius, for counting. More cells leave fewer single points to compare.
+COUNT_CELLS = 16
+
 # Windows over more cells than this in longitude, as near a pole, look up the
 # occupied cells instead of listing all of them.
 _WIDE_CELLS = 64
@@ -81,6 +90,21 @@ def _salt(keys: list[str], buckets: Column) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), buckets.cast("long")).cast("int")
 
 
+def _coords(prefix: str, exact: bool) -> list[Column]:
+    """lat and lon as doubles and, for an exact box test, as integers."""
+    out = [F.col(c).cast("double").alias(f"{prefix}_{c}") for c in ("lat", "lon")]
+    return out + [_e7(F.col(c)).alias(f"{prefix}_{c}7") for c in ("lat", "lon")] * exact
+
+
+def _inside_box(box: tuple[Decimal, Decimal] | None, exact: bool) -> Column:
+    """Whether the right point lies strictly inside the left point's box."""
+    if box is None:
+        return F.lit(True)
+    suffix, sides = ("7", [_e7_units(b) for b in box]) if exact else ("", [float(b) for b in box])
+    near = [F.abs(F.col(f"r_{c}{suffix}") - F.col(f"l_{c}{suffix}")) < F.lit(b) for c, b in zip(("lat", "lon"), sides)]
+    return near[0] & near[1]
+
+
 def radius_pairs_raw(
     left: DataFrame,
     right: DataFrame,
@@ -116,15 +140,6 @@ def radius_pairs_raw(
     # the strict box test is exact without decimal arithmetic per candidate.
     exact = box is not None and _is_fixed_point(left) and _is_fixed_point(right)
 
-    def coords(prefix: str) -> list[Column]:
-        out = [
-            F.col("lat").cast("double").alias(f"{prefix}_lat"),
-            F.col("lon").cast("double").alias(f"{prefix}_lon"),
-        ]
-        if exact:
-            out += [_e7(F.col("lat")).alias(f"{prefix}_lat7"), _e7(F.col("lon")).alias(f"{prefix}_lon7")]
-        return out
-
     # Left side: the search window of each point, from its own latitude.
     lat_d = F.col("lat").cast("double")
     cos_lat = F.cos(F.radians(lat_d))
@@ -137,7 +152,7 @@ def radius_pairs_raw(
     slack = F.lit(_WINDOW_SLACK)
     left_bands = left.select(
         *l_cols,
-        *coords("l"),
+        *_coords("l", exact),
         cos_lat.alias("l_cos"),
         F.explode(F.sequence(_cell(lat_d - w_lat - slack, c_lat), _cell(lat_d + w_lat + slack, c_lat))).alias("cell_lat"),
         _cell(lon_d - w_lon - slack, c_lon).alias("_lon_lo"),
@@ -145,7 +160,7 @@ def radius_pairs_raw(
     )
     right_cells = right.select(
         *r_cols,
-        *coords("r"),
+        *_coords("r", exact),
         _cell(F.col("lat"), c_lat).alias("cell_lat"),
         _cell(F.col("lon"), c_lon).alias("cell_lon"),
     )
@@ -181,15 +196,7 @@ def radius_pairs_raw(
         .drop("s_left", "s_right")
     )
 
-    cond = F.lit(True)
-    if exact:
-        cond = (F.abs(F.col("r_lat7") - F.col("l_lat7")) < F.lit(_e7_units(box[0]))) & (
-            F.abs(F.col("r_lon7") - F.col("l_lon7")) < F.lit(_e7_units(box[1]))
-        )
-    elif box is not None:
-        cond = (F.abs(F.col("r_lat") - F.col("l_lat")) < F.lit(float(box[0]))) & (
-            F.abs(F.col("r_lon") - F.col("l_lon")) < F.lit(float(box[1]))
-        )
+    cond = _inside_box(box, exact)
     distance = planar_distance_km_cos(F.col("l_lat"), F.col("l_lon"), F.col("l_cos"), F.col("r_lat"), F.col("r_lon"))
     return (
         left_salted.join(right_salted, [*cell, "salt_left", "salt_right"])
@@ -210,12 +217,89 @@ def count_within_radius(
     0 for a located apartment with none in range; null for amenity rows and
     apartments missing a coordinate. Stored counts are ignored.
     """
-    keys = ["id", "dataset"]
-    apartments = located_points(properties, "apartment").select(*keys, "lat", "lon")
-    amenities = located_points(properties, "amenity").select(*keys, "lat", "lon")
-    pairs = radius_pairs_raw(apartments, amenities, keys, keys, km, box, salt_rows=salt_rows)
-    counts = pairs.groupBy("l_id", "l_dataset").agg(F.count(F.lit(1)).alias("_n"))
-    return _attach_counts(properties, counts)
+    return _attach_counts(properties, _neighbour_counts(properties, km, box, salt_rows))
+
+
+def _cell_bounds(points: DataFrame, count: Column) -> DataFrame:
+    """One row per small cell: its points' bounds and number, and the corner that stands for it."""
+    bounds = points.groupBy("cell").agg(
+        F.min("lat").cast("double").alias("south"),
+        F.max("lat").cast("double").alias("north"),
+        F.min("lon").cast("double").alias("west"),
+        F.max("lon").cast("double").alias("east"),
+        count.cast("bigint").alias("n"),
+    )
+    # Of its latitudes, the one nearest a pole gives the shortest distances, so no cell in range is missed.
+    nearest_pole = F.when(F.abs("south") > F.abs("north"), F.col("south")).otherwise(F.col("north"))
+    return bounds.withColumns({"lat": nearest_pole, "lon": F.col("west")})
+
+
+def _cell_ranges(km: float, box: tuple[Decimal, Decimal] | None) -> tuple[Column, Column]:
+    """Whether all, and whether any, points of cell r can be in range of all points of cell l."""
+    slack = 1e-9
+
+    def gap(low: str, high: str) -> tuple[Column, Column]:
+        """Smallest and largest difference of a coordinate between the two cells."""
+        least, most = F.col(f"r_{low}") - F.col(f"l_{high}"), F.col(f"r_{high}") - F.col(f"l_{low}")
+        return F.greatest(least, -most, F.lit(0.0)), F.greatest(F.abs(least), F.abs(most))
+
+    def distance(lat: Column, lon: Column, cosine: Column) -> Column:
+        return F.hypot(lat * F.lit(KM_PER_DEGREE), lon * F.lit(KM_PER_DEGREE) * cosine)
+
+    (near_lat, far_lat), (near_lon, far_lon) = gap("south", "north"), gap("west", "east")
+    south, north = (F.abs(F.cos(F.radians(f"l_{side}"))) for side in ("south", "north"))
+    across = (F.col("l_south") <= 0) & (F.col("l_north") >= 0)
+    widest = F.when(across, F.lit(1.0)).otherwise(F.greatest(south, north))
+    every = distance(far_lat, far_lon, widest) <= F.lit(km - slack)
+    some = distance(near_lat, near_lon, F.least(south, north)) <= F.lit(km + slack)
+    if box is not None:
+        lat, lon = map(float, box)
+        every = every & (far_lat < lat - slack) & (far_lon < lon - slack)
+        some = some & (near_lat < lat + slack) & (near_lon < lon + slack)
+    return every, some
+
+
+def _neighbour_counts(
+    points: DataFrame, km: float, box: tuple[Decimal, Decimal] | None, salt_rows: int
+) -> DataFrame:
+    """l_id, l_dataset and _n, the amenities in range, for located apartments that may have any."""
+    size = (km / KM_PER_DEGREE / COUNT_CELLS, 1.5 * km / KM_PER_DEGREE / COUNT_CELLS)
+    cell = F.struct(_cell(F.col("lat"), size[0]).alias("y"), _cell(F.col("lon"), size[1]).alias("x")).alias("cell")
+    apartments = located_points(points, "apartment").select("id", "dataset", "lat", "lon", cell)
+    amenities = located_points(points, "amenity").groupBy("lat", "lon").agg(F.count("*").alias("n")).select("*", cell)
+    exact = box is not None and _is_fixed_point(points)
+
+    # Two points differ from their cells' corners by up to a cell's size.
+    reach = km + 1.01 * KM_PER_DEGREE * math.hypot(*size)
+    wide_box = None if box is None else tuple(Decimal(float(b) + 1.01 * s) for b, s in zip(box, size))
+    carry = ("south", "north", "west", "east")
+    left = _cell_bounds(apartments, F.count("*"))
+    right = _cell_bounds(amenities, F.sum("n"))
+    near = radius_pairs_raw(
+        left, right, ["cell", *carry], ["cell", *carry], reach, wide_box, salt_rows=salt_rows, right_carry=("n",)
+    )
+    every, some = _cell_ranges(km, box)
+    # A cell's range has a bounded number of small cells on its edge.
+    ranges = near.filter(some).groupBy(F.col("l_cell").alias("cell")).agg(
+        F.coalesce(F.sum(F.when(every, F.col("r_n"))), F.lit(0)).alias("whole"),
+        F.collect_list(F.when(~every, F.col("r_cell"))).alias("edge"),
+    )
+    compared = apartments.join(ranges, "cell").select(
+        F.col("id").alias("l_id"),
+        F.col("dataset").alias("l_dataset"),
+        *_coords("l", exact),
+        F.cos(F.radians(F.col("lat").cast("double"))).alias("l_cos"),
+        "whole",
+        F.explode_outer("edge").alias("r_cell"),
+    )
+    others = amenities.select(F.col("cell").alias("r_cell"), *_coords("r", exact), "n")
+    distance = planar_distance_km_cos(F.col("l_lat"), F.col("l_lon"), F.col("l_cos"), F.col("r_lat"), F.col("r_lon"))
+    hit = _inside_box(box, exact) & (distance <= F.lit(km))
+    return (
+        compared.join(others, "r_cell", "left")
+        .groupBy("l_id", "l_dataset")
+        .agg((F.max("whole") + F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0))).alias("_n"))
+    )
 
 
 def _attach_counts(points: DataFrame, counts: DataFrame) -> DataFrame:
@@ -305,18 +389,38 @@ def stale_amenity_counts(properties: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def stale_count_impact(before: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Per district, how a refresh changes the neighbour counts of apartments.
+
+    before holds id, dataset and amenity_count; refreshed also the district. A
+    count that only one side has is listed apart, as first or lost.
+    """
+    old = before.select("id", "dataset", F.col("amenity_count").alias("_before"))
+    change = F.abs(F.col("amenity_count") - F.col("_before"))
+    return (
+        refreshed.filter(F.col("dataset") == "apartment")
+        .select("id", "dataset", "district", "amenity_count")
+        .join(old, ["id", "dataset"], "left")
+        .groupBy("district")
+        .agg(
+            F.count("*").alias("apartments"),
+            F.count(change).alias("compared"),
+            F.count_if(change > 0).alias("changed"),
+            F.coalesce(F.sum(change), F.lit(0)).alias("total_change"),
+            F.max(change).alias("max_change"),
+            F.count_if(F.col("_before").isNull() & F.col("amenity_count").isNotNull()).alias("first_counts"),
+            F.count_if(F.col("_before").isNotNull() & F.col("amenity_count").isNull()).alias("lost_counts"),
+        )
+    )
+
+
 def count_within_radius_points(points: DataFrame, km: float = DEFAULT_KM, salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
     """Neighbour counts over points given as doubles at full precision, with
     no bounding box: the in-memory variant over the current imports.
 
     points carry id, dataset, lat, lon (null when not located).
     """
-    keys = ["id", "dataset"]
-    apartments = located_points(points, "apartment").select(*keys, "lat", "lon")
-    amenities = located_points(points, "amenity").select(*keys, "lat", "lon")
-    pairs = radius_pairs_raw(apartments, amenities, keys, keys, km, box=None, salt_rows=salt_rows)
-    counts = pairs.groupBy("l_id", "l_dataset").agg(F.count(F.lit(1)).alias("_n"))
-    return _attach_counts(points, counts)
+    return _attach_counts(points, _neighbour_counts(points, km, None, salt_rows))
 
 
 # The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results
