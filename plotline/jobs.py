@@ -65,6 +65,18 @@ def property_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.register_report(_report(spark, tables_dir), "property_report")
 
 
+def published_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report, with the capital's territories, as a lasting view `plotline.published_report`;
+    returns what another session reads from it."""
+    store = default_store(spark)
+    store.publish(_offices(spark, tables_dir), "offices")
+    store.publish(_territories(spark, tables_dir), "territories")
+    view = f"{store.database}.published_report"
+    properties = f"parquet.`{tables_dir.rstrip('/')}/property_store.parquet`"
+    report.publish_report(spark, view, properties, f"{store.database}.territories", f"{store.database}.offices")
+    return spark.newSession().table(view)
+
+
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: report rows and how many lack coordinates, a street or a territory match."""
     return report.quality_summary(_report(spark, tables_dir))
@@ -231,6 +243,11 @@ def latest_import_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest(spark, tables_dir)
 
 
+def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each property over all import batches, with what changed."""
+    return cleaning.property_history(_clean(spark, tables_dir))
+
+
 def parse_gps_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each import row's position text parsed into two fixed-point coordinates."""
     return cleaning.parse_gps_coordinates(cleaning.clean_text_columns(_raw_rows(spark, tables_dir)))
@@ -369,6 +386,16 @@ def stale_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.stale_amenity_counts(props, spatial.count_within_radius(props))
 
 
+def stale_count_impact(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Per district, how many neighbour counts a refresh changes and by how much; publishes nothing."""
+    props = _properties(spark, tables_dir)
+    merged = merge.upsert_preserve(props.select(schemas.PROPERTY_COLUMNS), _source(spark, tables_dir), now)
+    merged = default_store(spark).stage(merged, "merged")
+    counts = spatial.count_within_radius(merged)
+    refreshed = merged.drop("amenity_count").join(counts, ["id", "dataset"])
+    return spatial.stale_count_impact(spatial.count_within_radius(props), refreshed)
+
+
 def count_within_radius_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbour counts over the current imports at full coordinate precision."""
     latest = _latest(spark, tables_dir)
@@ -404,6 +431,11 @@ def geocode_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocoding.geocode_attempt_summary(table(spark, tables_dir, "geocode_responses"))
 
 
+def geocode_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far stored forward answers lie from positions the source itself gives."""
+    return geocoding.geocode_accuracy(_properties(spark, tables_dir), table(spark, tables_dir, "geocode_responses"))
+
+
 def geocode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows still waiting for a lookup, with the history of their stored answers."""
     return geocoding.geocode_backlog(_properties(spark, tables_dir), table(spark, tables_dir, "geocode_responses"))

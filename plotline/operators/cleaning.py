@@ -116,6 +116,44 @@ def latest_import_rows(clean: DataFrame) -> DataFrame:
     return latest.select([F.col(c) if c in ("id", "dataset") else F.col(f"row.{c}").alias(c) for c in schemas.CLEAN_ROW_COLUMNS])
 
 
+def property_history(clean: DataFrame) -> DataFrame:
+    """One row per version of each property over all import batches.
+
+    A property's state in a batch is its last row there. A version starts with
+    the first state and with each one that differs from the state before;
+    `changed` names the columns that do. Batches without the property end no version.
+    """
+    key, values = ["id", "dataset"], schemas.CLEAN_ROW_COLUMNS
+    values = values[values.index("subject_id") : values.index("completed_on") + 1]
+    # One array to compare: with a condition for each column, Spark takes minutes to plan the query.
+    texts = F.array(*[F.col(c).cast("string") for c in values])
+    # Reduced to a row per property and batch before the shuffle.
+    states = (
+        clean.filter(F.col("id").isNotNull())
+        .groupBy(*key, "batch_id")
+        .agg(F.max_by(F.struct(*values, texts.alias("texts")), F.struct("line_no", "source_file")).alias("state"))
+    )
+    by_batch = Window.partitionBy(*key).orderBy("batch_id")
+    names = F.array(*map(F.lit, values))
+    differs = F.filter(names, lambda _, i: ~F.get("state.texts", i).eqNullSafe(F.get("before", i)))
+    versions = (
+        states.withColumns(
+            {"before": F.lag("state.texts").over(by_batch), "place": F.row_number().over(by_batch), "states": F.count("*").over(Window.partitionBy(*key))}
+        )
+        .withColumn("changed", F.when(F.col("place") > 1, differs).otherwise(F.array().cast("array<string>")))
+        .filter((F.col("place") == 1) | (F.size("changed") > 0))
+    )
+    following = F.coalesce(F.lead("place").over(by_batch), F.col("states") + 1)
+    return versions.select(
+        *key,
+        F.col("batch_id").alias("from_batch"),
+        F.lead("batch_id").over(by_batch).alias("until_batch"),
+        (following - F.col("place")).cast("bigint").alias("imports"),
+        "changed",
+        *[f"state.{c}" for c in values],
+    )
+
+
 def parse_gps_coordinates(clean: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Each row's position text parsed into two decimal(10,7) values, or nulls."""
     lat, lon = parse_gps("gps_text", ignore_case)

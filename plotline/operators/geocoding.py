@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from plotline import schemas
-from plotline.functions.geo import sql_planar_distance
+from plotline.functions.geo import parse_gps, planar_distance_km, sql_planar_distance
 from plotline.functions.text import collapse_space, czech_key, join_present, sql_collapse_space, sql_czech_key
 from plotline.operators.spatial import radius_pairs_raw
 
@@ -122,6 +122,53 @@ def parse_geocode_responses(responses: DataFrame) -> DataFrame:
     return _chosen_candidates(responses).drop("requested_at", "outcome")
 
 
+def geocode_accuracy(properties: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per district and match type, how far forward answers lie from positions the source gives.
+
+    Each property counts once, with its latest answer that has coordinates.
+    The median and the 90th percentile are errors that occur, not interpolated.
+    """
+    lat, lon = parse_gps("gps_text")
+    known = properties.select("id", "dataset", "district", lat.alias("lat"), lon.alias("lon")).filter(F.col("lat").isNotNull())
+    answers = (
+        _chosen_candidates(responses)
+        .filter((F.col("method") == "forward") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy(F.col("property_id").alias("id"), "dataset")
+        .agg(F.max_by(F.struct("lat", "lon", "match_type"), F.struct("requested_at", "response_id")).alias("answer"))
+    )
+    error = planar_distance_km(F.col("lat"), F.col("lon"), F.col("answer.lat"), F.col("answer.lon"))
+    group = ["district", "match_type"]
+    # Errors are ranked within narrow ranges, so no task sorts a whole group. Equal errors are one row.
+    errors = (
+        known.join(answers, ["id", "dataset"])
+        .select("district", "answer.match_type", error.alias("km"))
+        .groupBy(*group, F.floor(F.log(F.col("km") + 1e-6) * 200).alias("range"), "km")
+        .agg(F.count("*").alias("n"))
+    )
+    ranges = errors.groupBy(*group, "range").agg(F.sum("n").alias("n"), F.max("km").alias("most"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        *[F.col(c).alias(f"_{c}") for c in (*group, "range")],
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(whole).alias("properties"),
+        F.max("most").over(whole).alias("max_km"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*group, "range")]
+    up_to = Window.partitionBy(*group, "range").orderBy("km").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = errors.join(ranges, same[0] & same[1] & same[2]).withColumn("rank", F.col("before") + F.sum("n").over(up_to))
+
+    def smallest(percent: int) -> Column:
+        return F.min(F.when(F.col("rank") * 100 >= F.col("properties") * percent, F.col("km")))
+
+    return ranked.groupBy(*group).agg(
+        F.max("properties").alias("properties"),
+        smallest(50).alias("median_km"),
+        smallest(90).alias("p90_km"),
+        F.max("max_km").alias("max_km"),
+    )
+
+
 def explode_geocode_candidates(responses: DataFrame) -> DataFrame:
     """One row per candidate of every readable answer, in the service's order."""
     read = read_responses(responses).filter(F.col("items").isNotNull())

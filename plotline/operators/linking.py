@@ -152,7 +152,8 @@ def join_territory(
     """Left-join each property to every active territory of the same name.
 
     district_rule 'strict' also requires Czech-equal districts, where a null on
-    either side never matches; 'ignore' matches on the name alone. A property
+    either side never matches; 'if_present' does so only where the territory has a
+    district, which those of the capital lack; 'ignore' matches on the name alone. A property
     matched to several rows appears once per match; an unmatched one once,
     with null territory columns and `_matched` false. The territory's office
     code comes along as `_t_office_code`, for join_office.
@@ -165,8 +166,11 @@ def join_territory(
         F.col("office_code").alias("_t_office_code"),
     )
     cond = czech_key(F.col("territory_key")) == F.col("_t_name")
+    same_district = czech_key(F.col("district")) == F.col("_t_district")
     if district_rule == "strict":
-        cond = cond & (czech_key(F.col("district")) == F.col("_t_district"))
+        cond = cond & same_district
+    elif district_rule == "if_present":
+        cond = cond & (F.col("_t_district").isNull() | same_district)
     elif district_rule != "ignore":
         raise ValueError(f"unknown district rule {district_rule!r}")
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.functions.geo import sql_parse_gps
-from plotline.functions.text import sql_czech_key, sql_strip_last_suffix
+from plotline.functions.text import EDGE_SPACE_CHARS, sql_czech_key, sql_strip_last_suffix
 from plotline.operators.cleaning import LATEST_IMPORT_ROWS_SQL
 from plotline.operators.linking import (
     DICTIONARY_NAME_KEYS_SQL,
@@ -101,6 +101,55 @@ def register_report(report: DataFrame, name: str = "property_report") -> DataFra
     return report
 
 
+def _sql_text(value: str) -> str:
+    return "'" + "".join(f"\\u{ord(c):04X}" for c in value) + "'"
+
+
+def publish_report(
+    spark: SparkSession, view: str, properties: str, territories: str, offices: str, district_rule: str = "if_present"
+) -> None:
+    """Store property_report as a view in the catalog, replacing one of that name.
+
+    The view outlives the session and shows the tables as they are when it is
+    read. properties, territories and offices name typed tables, or files as
+    parquet.`path`. Of the rules in join_territory, 'strict' and 'if_present' apply.
+    """
+
+    def strip(name: str) -> str:
+        head = f"trim(BOTH {_sql_text(EDGE_SPACE_CHARS)} FROM regexp_extract({name}, '(?s)^(.*)-', 1))"
+        return f"CASE WHEN contains({name}, '-') THEN {head} ELSE {name} END"
+
+    rules = {"strict": "", "if_present": "t.district_name IS NULL OR "}
+    stored = [c for c in REPORT_COLUMNS[: REPORT_COLUMNS.index("territory_code")] if c != "territory_key"]
+    known_name = sql_czech_key(f"trim(BOTH {_sql_text(EDGE_SPACE_CHARS)} FROM territory_name)")
+    columns = {c: f"k.{c}" for c in (*stored, "territory_key")} | {
+        "territory_code": "t.territory_code",
+        "territory_name": "t.territory_name",
+        "office_code": "o.office_code",
+        "office_name": "o.name",
+        "office_phone": "o.phone",
+        "office_email": "o.email",
+        "office_address": """concat_ws(', ', nullif(concat_ws(' ', o.street, o.house_number), ''),
+            nullif(concat_ws(' ', o.postcode, o.city), ''))""",
+        "no_gps": "int(k.lat IS NULL)",
+        "no_street": "int(k.street IS NULL)",
+        "no_territory": "int(t.territory_code IS NULL)",
+    }
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {view} AS
+        WITH known AS (SELECT DISTINCT {known_name} AS name FROM {territories}),
+        stripped AS (SELECT {", ".join(stored)}, {strip("territory_raw")} AS once FROM {properties}),
+        keyed AS (
+            SELECT s.*, CASE WHEN known.name IS NULL AND contains(once, '-') THEN {strip("once")} ELSE once END AS territory_key
+            FROM stripped s LEFT JOIN known ON {sql_czech_key("once")} = known.name)
+        SELECT {", ".join(f"{columns[c]} AS {c}" for c in REPORT_COLUMNS)}
+        FROM keyed k
+        LEFT JOIN (SELECT * FROM {territories} WHERE valid_to IS NULL) t
+            ON {sql_czech_key("k.territory_key")} = {sql_czech_key("t.territory_name")}
+            AND ({rules[district_rule]}{sql_czech_key("k.district")} = {sql_czech_key("t.district_name")})
+        LEFT JOIN {offices} o ON o.office_code = t.office_code""")
+
+
 def _flag_sums() -> list:
     return [
         F.count(F.lit(1)).alias("total_rows"),

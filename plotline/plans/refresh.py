@@ -33,7 +33,7 @@ from plotline.operators.merge import (
     upsert_preserve,
     upsert_replace,
 )
-from plotline.operators.report import property_report, quality_summary, register_report
+from plotline.operators.report import property_report, publish_report, quality_summary, register_report
 from plotline.operators.spatial import count_within_radius, sql_neighbour_counts
 from plotline.sources.dictionaries import type_offices, type_territories
 from plotline.sources.store import TableStore
@@ -49,6 +49,8 @@ def _finish(
     published = store.publish(properties.select(schemas.REFRESHED_COLUMNS), "properties")
     store.drop_staged()
     report = register_report(property_report(published, territories, offices), view_name)
+    tables = [f"`{store.database}`.`{name}`" for name in (view_name, "properties", "territories", "offices")]
+    publish_report(store.spark, *tables, district_rule="strict")
     store.publish(quality_summary(report), "quality_summary")
     return published
 

@@ -176,6 +176,22 @@ OFFICE_FILE_FIELDS = [
     "_register_code",
 ]
 
+# Header names of the territory file, and the columns they become.
+TERRITORY_HEADER_MAP = {
+    "KU_KOD": "territory_code",
+    "KU_NAZEV": "territory_name",
+    "KRAJ_KOD": "region_code",
+    "KRAJ_NAZEV": "region_name",
+    "OKRES_KOD": "district_code",
+    "OKRES_NAZEV": "district_name",
+    "OBEC_KOD": "municipality_code",
+    "OBEC_NAZEV": "municipality_name",
+    "PLATNOST_OD": "valid_from",
+    "PLATNOST_DO": "valid_to",
+    "PRARES_KOD": "office_code",
+    "PRARES_NAZEV": "office_name",
+}
+
 # Source header names of the office file, mapped to table columns.
 OFFICE_HEADER_MAP = {
     "KOD": "office_code",

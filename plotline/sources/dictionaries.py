@@ -133,6 +133,16 @@ def read_offices_by_header(spark: SparkSession, path: str, encoding: str = "UTF-
     Header names are matched after stripping padding; unmapped columns are
     dropped and a missing mapped column fails the load. Values are read as text.
     """
+    return type_offices(_read_by_header(spark, path, schemas.OFFICE_HEADER_MAP, encoding))
+
+
+def read_territories_by_header(spark: SparkSession, path: str, encoding: str = "windows-1250") -> DataFrame:
+    """Load the territory file by its header names, under the rules of read_offices_by_header."""
+    return type_territories(_read_by_header(spark, path, schemas.TERRITORY_HEADER_MAP, encoding))
+
+
+def _read_by_header(spark: SparkSession, path: str, mapping: dict[str, str], encoding: str) -> DataFrame:
+    enable_legacy_charsets(spark)
     raw = (
         spark.read.option("sep", ";")
         .option("header", True)
@@ -140,9 +150,11 @@ def read_offices_by_header(spark: SparkSession, path: str, encoding: str = "UTF-
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return type_offices(select_rename(normalize_headers(raw), schemas.OFFICE_HEADER_MAP))
+    return select_rename(normalize_headers(raw), mapping)
 
 
 # The same query as plain SQL (DuckDB dialect) over the raw dictionary tables, used to check
