@@ -53,7 +53,7 @@ DEFAULT_SALT_ROWS = 50_000
 _WINDOW_SLACK = 1e-7
 
 # Small cells along the radius, for counting. More cells leave fewer single points to compare.
-COUNT_CELLS = 16
+COUNT_CELLS = 8
 
 # Windows over more cells than this in longitude, as near a pole, look up the
 # occupied cells instead of listing all of them.
@@ -211,13 +211,16 @@ def count_within_radius(
     km: float = DEFAULT_KM,
     box: tuple[Decimal, Decimal] | None = DEFAULT_BOX,
     salt_rows: int = DEFAULT_SALT_ROWS,
+    cells: int = COUNT_CELLS,
 ) -> DataFrame:
     """Amenities within km of each located apartment, for every property row.
 
+    `cells` small cells lie along the radius; dense registers gain from more.
+
     0 for a located apartment with none in range; null for amenity rows and
     apartments missing a coordinate. Stored counts are ignored.
     """
-    return _attach_counts(properties, _neighbour_counts(properties, km, box, salt_rows))
+    return _attach_counts(properties, _neighbour_counts(properties, km, box, salt_rows, cells))
 
 
 def _cell_bounds(points: DataFrame, count: Column) -> DataFrame:
@@ -260,10 +263,10 @@ def _cell_ranges(km: float, box: tuple[Decimal, Decimal] | None) -> tuple[Column
 
 
 def _neighbour_counts(
-    points: DataFrame, km: float, box: tuple[Decimal, Decimal] | None, salt_rows: int
+    points: DataFrame, km: float, box: tuple[Decimal, Decimal] | None, salt_rows: int, cells: int = COUNT_CELLS
 ) -> DataFrame:
     """l_id, l_dataset and _n, the amenities in range, for located apartments that may have any."""
-    size = (km / KM_PER_DEGREE / COUNT_CELLS, 1.5 * km / KM_PER_DEGREE / COUNT_CELLS)
+    size = (km / KM_PER_DEGREE / cells, 1.5 * km / KM_PER_DEGREE / cells)
     cell = F.struct(_cell(F.col("lat"), size[0]).alias("y"), _cell(F.col("lon"), size[1]).alias("x")).alias("cell")
     apartments = located_points(points, "apartment").select("id", "dataset", "lat", "lon", cell)
     amenities = located_points(points, "amenity").groupBy("lat", "lon").agg(F.count("*").alias("n")).select("*", cell)
