@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotline import schemas
 from plotline.functions.geo import parse_gps, parse_gps_double
-from plotline.operators import checks, cleaning, geocoding, linking, merge, report, spatial
+from plotline.operators import checks, cleaning, geocoding, linking, merge, nearest, report, spatial
 from plotline.plans import refresh
 from plotline.sources.dictionaries import active_territories as _active, type_offices, type_territories
 from plotline.sources.store import default_store
@@ -370,6 +370,11 @@ def radius_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.radius_pairs(_properties(spark, tables_dir), stage=lambda df: store.stage(df, "radius_pairs"))
 
 
+def nearest_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each located apartment, the nearest amenity of every kind and its distance."""
+    return nearest.nearest_amenities(_properties(spark, tables_dir))
+
+
 def amenity_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many located apartments have each neighbour count."""
     return spatial.amenity_count_histogram(spatial.count_within_radius(_properties(spark, tables_dir)))

@@ -237,26 +237,33 @@ def _cell_bounds(points: DataFrame, count: Column) -> DataFrame:
     return bounds.withColumns({"lat": nearest_pole, "lon": F.col("west")})
 
 
-def _cell_ranges(km: float, box: tuple[Decimal, Decimal] | None) -> tuple[Column, Column]:
-    """Whether all, and whether any, points of cell r can be in range of all points of cell l."""
-    slack = 1e-9
+def _gap(low: str, high: str) -> tuple[Column, Column]:
+    """Smallest and largest difference of a coordinate between cells l and r."""
+    least, most = F.col(f"r_{low}") - F.col(f"l_{high}"), F.col(f"r_{high}") - F.col(f"l_{low}")
+    return F.greatest(least, -most, F.lit(0.0)), F.greatest(F.abs(least), F.abs(most))
 
-    def gap(low: str, high: str) -> tuple[Column, Column]:
-        """Smallest and largest difference of a coordinate between the two cells."""
-        least, most = F.col(f"r_{low}") - F.col(f"l_{high}"), F.col(f"r_{high}") - F.col(f"l_{low}")
-        return F.greatest(least, -most, F.lit(0.0)), F.greatest(F.abs(least), F.abs(most))
+
+def cell_distances() -> tuple[Column, Column]:
+    """Bounds in km of the distance from any point of cell l to any point of cell r."""
 
     def distance(lat: Column, lon: Column, cosine: Column) -> Column:
         return F.hypot(lat * F.lit(KM_PER_DEGREE), lon * F.lit(KM_PER_DEGREE) * cosine)
 
-    (near_lat, far_lat), (near_lon, far_lon) = gap("south", "north"), gap("west", "east")
+    (near_lat, far_lat), (near_lon, far_lon) = _gap("south", "north"), _gap("west", "east")
     south, north = (F.abs(F.cos(F.radians(f"l_{side}"))) for side in ("south", "north"))
     across = (F.col("l_south") <= 0) & (F.col("l_north") >= 0)
     widest = F.when(across, F.lit(1.0)).otherwise(F.greatest(south, north))
-    every = distance(far_lat, far_lon, widest) <= F.lit(km - slack)
-    some = distance(near_lat, near_lon, F.least(south, north)) <= F.lit(km + slack)
+    return distance(near_lat, near_lon, F.least(south, north)), distance(far_lat, far_lon, widest)
+
+
+def _cell_ranges(km: float, box: tuple[Decimal, Decimal] | None) -> tuple[Column, Column]:
+    """Whether all, and whether any, points of cell r can be in range of all points of cell l."""
+    slack = 1e-9
+    least, most = cell_distances()
+    every, some = most <= F.lit(km - slack), least <= F.lit(km + slack)
     if box is not None:
         lat, lon = map(float, box)
+        (near_lat, far_lat), (near_lon, far_lon) = _gap("south", "north"), _gap("west", "east")
         every = every & (far_lat < lat - slack) & (far_lon < lon - slack)
         some = some & (near_lat < lat + slack) & (near_lon < lon + slack)
     return every, some
