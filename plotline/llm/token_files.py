@@ -44,7 +44,7 @@ def encode_page(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
         return b"", b"", b""
     blocks = -(-len(ids) // BLOCK)
     escaped = ids >= ESCAPE
-    table = np.zeros((blocks, BLOCK + COUNTS[0]), np.uint64)
+    table = np.zeros((blocks, BLOCK + COUNTS[0]), np.uint32)
     table[:, :BLOCK] = np.pad(np.where(escaped, ESCAPE, ids), (0, blocks * BLOCK - len(ids))).reshape(blocks, BLOCK)
     # The most ids that fit in one word from each position on: a running maximum over each count.
     flat = table.ravel()
@@ -53,9 +53,9 @@ def encode_page(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     for selector in range(len(COUNTS) - 1, -1, -1):
         while width < COUNTS[selector]:
             step = min(width, COUNTS[selector] - width)
-            highest = np.maximum(highest, np.append(highest[step:], np.zeros(step, np.uint64)))
+            highest = np.maximum(highest, np.append(highest[step:], np.zeros(step, np.uint32)))
             width += step
-        best[highest < np.uint64(1 << (60 // COUNTS[selector]))] = selector
+        np.putmask(best, highest < 1 << (60 // COUNTS[selector]), selector)
     best = best.reshape(table.shape)
     # Walk all blocks side by side, one word at a time.
     lengths = np.full(blocks, BLOCK)
@@ -72,7 +72,7 @@ def encode_page(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     for selector, count in enumerate(COUNTS):
         chosen = np.flatnonzero(selectors == selector)
         for slot in range(count):
-            words[chosen] |= flat[start[chosen] + slot] << np.uint64(slot * (60 // count))
+            words[chosen] |= flat[start[chosen] + slot].astype(np.uint64) << np.uint64(slot * (60 // count))
     offsets = np.searchsorted(start, np.arange(blocks) * table.shape[1])
     return words.astype("<u8").tobytes(), offsets.astype("<u4").tobytes(), ids[escaped].astype("<u4").tobytes()
 

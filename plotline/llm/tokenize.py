@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
+from plotline.llm.bpe import byte_symbols
 from plotline.llm.shared import Memo
 
-SPACE_RUN = re.compile(r"\s\s")
-#: White space of other kinds, whose runs the patterns of tokenizers may read differently.
-OTHER_SPACE = re.compile(r"[^\S \t-\r]|[\x1c-\x1f]")
-SPACED_WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+#: Letters and digits assigned so long ago that their classes do not depend on a library's Unicode version.
+LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥"
+DIGITS = "0-9²³¹¼½¾"
+#: Texts of these and of ASCII, Latin-1 and dash or quotation characters. Python's patterns
+#: count four control characters as white space, which tokenizers do not.
+SETTLED = re.compile(rf"[\x00-\x1b\x20-\xff\u2010-\u2027{LETTERS}]*")
+#: How byte-level tokenizer files that state no pattern of their own cut such a text into pieces.
+BYTE_LEVEL_PIECES = re.compile(
+    rf" ?[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{DIGITS}]+| ?[^\s{LETTERS}{DIGITS}]+|\s+(?!\S)|\s+"
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,33 +34,49 @@ def tokenizer_file(name: str) -> str:
 class TextTokenizer:
     """Encodes texts as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
-    Both kinds of tokenizer file supported here cut a text into words before they
-    merge, so each word's ids are asked for once and then remembered:
-    files whose words end in a suffix drop white space, so words stand alone; for
-    byte-level files a word takes the one space before it along.
+    Both kinds of tokenizer file supported here cut a text into pieces (letters,
+    digits or punctuation) before they merge, so each piece is encoded once and then
+    remembered. Files whose words end in a suffix drop white space, so the words
+    around it can be remembered as well. Text with special tokens or with characters
+    that are not `SETTLED` goes to the library as it is.
     """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.drops_space = bool(getattr(self.library.model, "end_of_word_suffix", None))
-        self.words = Memo(lambda word: self._ids(word.decode()) if self.drops_space else self._ids(" " + word))
-        self.spaced = Memo(self._ids)
+        self.model = self.library.model
+        self.drops_space = bool(getattr(self.model, "end_of_word_suffix", None))
+        spec = json.loads(self.library.to_str())
+        if self.drops_space:
+            self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        else:
+            self.cut = BYTE_LEVEL_PIECES.findall
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)").search
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.pieces = Memo(self._piece)
+        self.words = Memo(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        return np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isascii() and not self.special(text):
+            return b"".join(map(self.pieces.__getitem__, self.cut(text.lower())))
+        return self._whole(text)
 
-    def _ids(self, text: str) -> bytes:
+    def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         self.words.trim()
-        self.spaced.trim()
+        self.pieces.trim()
         if self.drops_space:
             return b"".join(map(self.words.__getitem__, text.encode().split()))
-        if not SPACE_RUN.search(text):
-            first, *rest = text.split(" ")
-            return self.spaced[first] + b"".join(map(self.words.__getitem__, rest))
-        if OTHER_SPACE.search(text):
-            return self._ids(text)
-        return b"".join(map(self.spaced.__getitem__, SPACED_WORD.findall(text)))
+        if self.special(text) or not SETTLED.fullmatch(text):
+            return self._whole(text)
+        return b"".join(map(self.pieces.__getitem__, self.cut(text)))
 
 
 @functools.cache

@@ -18,6 +18,7 @@ from plotline.llm import exact_duplicates, host_rules, language_model, near_dupl
 from plotline.llm import token_files, toxicity
 from plotline.llm.bpe import encode_and_decode
 from plotline.llm.shared import staging_path
+from plotline.llm.tokenize import TextTokenizer
 
 WORDS = ["river", "Stone", "café", "green.", "walks", "don't", "über", "42", "mill", "the", "a", "of", "garden,", "light"]
 SCHEMA = "doc_id bigint, text string, source string, words int, n bigint, score string"
@@ -82,6 +83,16 @@ def test_encoding_equals_the_library(docs):
         assert row["ids_sha256"] == hashlib.sha256(row["ids"]).hexdigest()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_pieces_equal_whole_texts(name):
+    encoder, draw = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(3)
+    parts = ["'s", "'S", "'re", "!'", "a", "Bc", "the", "12", "²", "_", ".", "-", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0",
+             "é", "e\u0301", "ſ", "Ж", "語", "٣", "😀", "\x00", "<|endoftext|>"]
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randrange(12)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+
+
 def test_pages_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 1023, 1024, 1025, 70_000):
