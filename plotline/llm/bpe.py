@@ -68,6 +68,7 @@ class PrefixEncoder:
         self.automaton.make_automaton()
         self._spines: dict[str, tuple | None] = {}
         self._compatible: dict[tuple[str, str], bool] = {}
+        self.known = Memo(self.encode_word, 400_000)
 
     def _inner(self, token: str) -> str:
         """A token with its end mark folded into the last symbol, so each symbol is one character."""
@@ -133,16 +134,18 @@ class PrefixEncoder:
             at -= len(last[at])
         return ids[::-1]
 
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of one word as the tokenizer's pattern cuts it."""
+        symbols = [self.symbols[b] for b in word.encode()]
+        symbols[-1] = chr(ord(symbols[-1]) + END_SHIFT)
+        return self.encode_symbols("".join(symbols))
+
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of a text without special tokens."""
         piece = unicodedata.normalize("NFC", piece)
         piece = piece.lower() if piece.isascii() else "".join(c.lower() for c in piece)
-        ids = []
-        for word in self.words.findall(piece):
-            symbols = [self.symbols[b] for b in word.encode()]
-            symbols[-1] = chr(ord(symbols[-1]) + END_SHIFT)
-            ids += self.encode_symbols("".join(symbols))
-        return ids
+        self.known.trim()
+        return [i for word in self.words.findall(piece) for i in self.known[word]]
 
     def encode(self, text: str) -> list[int]:
         ids, at = [], 0
