@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotline.llm.shared import Memo, broadcast_if_small, fold, stage, texts
@@ -167,12 +167,12 @@ def passages(docs: DataFrame, model: AttentionModel | None = None) -> DataFrame:
     return source.mapInArrow(run, f"doc_id bigint, {name} {kind}")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """At most `limit` labelled documents with the column `label`, the same ones on every run."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, *columns: Column) -> DataFrame:
+    """At most `limit` labelled documents with the column `label` and `columns`, the same ones on every run."""
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(label).alias(label))
     known = stage(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), "labelled")
-    return texts(docs).join(F.broadcast(known), "doc_id")  # `limit` rows of two numbers
+    return texts(docs, *columns).join(F.broadcast(known), "doc_id")  # `limit` rows of two numbers
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AttentionModel:

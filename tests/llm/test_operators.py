@@ -236,6 +236,25 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
         assert np.mean([row["predicted"] == labels[row["doc_id"]][label] for row in held_out]) > 0.95
 
 
+def test_toxic_words_are_learned_per_language(spark):
+    # Languages and insults are made up: words on zorb- mark toxic texts in one language and are harmless in the other.
+    rows, labels = [], []
+    for i in range(900):
+        toxic, lang = i % 9 == 0, "ab"[i % 2]
+        words = sentence(i, 120).split()
+        if toxic or lang == "b":
+            words[10:100:30] = [f"zorb{WORDS[(i + k) % 6].lower()}" for k in range(3)]
+        if toxic and lang == "b":
+            words[20:110:30] = [f"quim{WORDS[(i + k) % 6].lower()}" for k in range(3)]
+        rows.append((i, " ".join(words), lang))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    scored = toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    held_out = [row for row in scored.collect() if row["held_out"]]
+    assert len(held_out) > 100
+    assert all(row["predicted"] == labels[row["doc_id"]][1] for row in held_out)
+
+
 def test_empty_tables(spark, no_docs):
     marks = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     path = staging_path(spark, "none")
