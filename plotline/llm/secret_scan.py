@@ -4,6 +4,8 @@ Three patterns find assigned credentials, cloud access keys and long hex
 strings. Longer encoded strings are reported only if what they encode has the
 form of a secret: private keys whose nested DER lengths add up, OpenSSH keys
 whose length-prefixed fields do, and signed tokens whose header names an algorithm.
+Private keys are also found in PEM text with escaped line ends, as in JSON, and in
+PEM files that are encoded as a whole, as in cluster settings.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[^-]|-(?!----))*)-----END \1-----")
+#: Line ends written as an escape, and slashes escaped as in JSON; base64 has no backslash.
+ESCAPES = re.compile(r"\\+[nr]?")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{64,}={0,2}")
 HEX_DIGITS = re.compile(r"(?:[0-9a-fA-F]{2})+")
@@ -85,6 +89,17 @@ def is_private_key(data: bytes) -> bool:
     )
 
 
+def private_pem_spans(text: str) -> list[tuple[int, int]]:
+    """Where the text holds private keys in PEM form."""
+    spans = []
+    if "-----BEGIN " in text:
+        for m in PEM.finditer(text):
+            body = "".join(line for line in ESCAPES.sub("\n", m[2]).split() if ":" not in line)
+            if "ENCRYPTED" in m[1] + m[2] or is_private_key(decode_base64(body) or b""):
+                spans.append(m.span())
+    return spans
+
+
 def is_signed_token(header: str) -> bool:
     """Whether the first part of a token is a JSON object that names its algorithm."""
     try:
@@ -103,18 +118,14 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if "-----BEGIN " in text:
-        for m in PEM.finditer(text):
-            body = "".join(line for line in m[2].split() if ":" not in line)
-            if "ENCRYPTED" in m[1] + m[2] or is_private_key(decode_base64(body) or b""):
-                spans.append(("pem", *m.span()))
+    spans += [("pem", *span) for span in private_pem_spans(text)]
     if "eyJ" in text:
         spans += [("token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[1])]
     for m in ENCODED.finditer(text):
         decoded = [decode_base64(m[0])]
         if HEX_DIGITS.fullmatch(m[0]):
             decoded.append(bytes.fromhex(m[0]))
-        if any(data and is_private_key(data) for data in decoded):
+        if any(data and (is_private_key(data) or private_pem_spans(data.decode("latin-1"))) for data in decoded):
             spans.append(("key", *m.span()))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -196,6 +196,13 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds(base64.b64encode(key[:-1] + b"xx").decode()) == []
     assert kinds(key.hex()) == ["hex", "key"]
     assert kinds(f"-----BEGIN PRIVATE KEY-----\n{base64.b64encode(key).decode()}\n-----END PRIVATE KEY-----")[0] == "pem"
+    lines = "\n".join(re.findall(".{1,64}", base64.b64encode(key).decode()))
+    file = f"-----BEGIN RSA PRIVATE KEY-----\n{lines}\n-----END RSA PRIVATE KEY-----\n"
+    for escaped in (json.dumps({"private_key": file}), json.dumps(json.dumps([file])), f'KEY="{file.encode("unicode_escape").decode()}"'):
+        assert "pem" in kinds(escaped)
+        assert lines[-20:] not in secret_scan.redact_text(escaped)
+    assert secret_scan.redact_text(f"client-key-data: {base64.b64encode(file.encode()).decode()}\n") == "client-key-data: [secret]\n"
+    assert kinds(base64.b64encode(file.replace("PRIVATE", "PUBLIC").encode()).decode()) == []
     assert kinds(f"é {token}.c2ln") == ["token"] and kinds("eyJhbGciOiJ4.e30.x") == []
     assert secret_scan.find_spans('é API_KEY = "abcdefghijkl"') == [("assign", 2, 25)]
     assert kinds("token: short password=123456789012 AKIA" + "A1" * 7) == ["assign", "access"]
