@@ -1,10 +1,10 @@
 """Quality rules on documents and on the hosts they come from, in SQL expressions only.
 
 Each document is measured on its whole text. Hard rules decide by themselves.
-Softer rules only say that a document looks odd; whether odd documents stay is
-decided per host, by how often documents of that host break any rule. A host's
-rate is shrunk towards the overall rate by a beta prior fitted to all hosts, so
-a host with few documents is not judged by chance.
+Softer rules have limits that are set per host, by how often documents of that host
+break any rule: stricter at hosts that fail more often than all do, and up to twice as
+high at hosts that hardly fail. A host's rate is shrunk towards the overall rate by a
+beta prior fitted to all hosts, so a host with few documents is not judged by chance.
 """
 
 from __future__ import annotations
@@ -19,11 +19,9 @@ SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Softer limits, which count against a host and apply to documents of rejected hosts.
+#: Softer limits as they hold at a host with the overall failure rate.
 MAX_SYMBOL_PERCENT = 30
 MAX_DUP_LINE_PERCENT = 30
-#: Hosts whose shrunk failure rate is above this are rejected.
-MAX_HOST_RATE = 0.5
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def _covered(starts: str) -> Column:
 
 
 def host_rates(documents: DataFrame) -> DataFrame:
-    """Per source: documents, failures and the shrunk failure rate.
+    """Per source: documents, failures, the shrunk failure rate and what the softer limits are multiplied by.
 
     `documents` has source and failed. The beta prior has the overall rate as its
     mean; its weight, in documents, follows from how far the hosts' rates spread.
@@ -103,23 +101,29 @@ def host_rates(documents: DataFrame) -> DataFrame:
     spread = hosts.agg(squares.alias("v")).first()["v"] or 0.0
     # Hosts that hardly differ say little by themselves, so their prior weighs much.
     weight = min(max(mean * (1 - mean) / max(spread, 1e-9) - 1, 1.0), 1e6)
-    return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n") + weight))
+    hosts = hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n") + weight))
+    return hosts.withColumn("leniency", 2 * mean / (F.col("rate") + mean) if mean else F.lit(1.0))
+
+
+def over_soft_limits(leniency: Column) -> Column:
+    """Whether a measured document has too many symbols or repeated lines, with both limits times `leniency`."""
+    return (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * leniency * F.greatest("n_words", F.lit(1))) | (
+        100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * leniency * F.greatest("n_lines", F.lit(1))
+    )
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Measure every document, judge its host, and say whether it stays.
 
     Returns per input row doc_id, source, the counts of `measure`, base_failed
-    (too short, or mostly repeated), odd (over a softer limit), host_rate and
-    kept. Documents without a source count as one host; repeated rows count each.
+    (too short, or mostly repeated), odd (over a softer limit as it holds at an
+    average host), host_rate and kept (neither base_failed nor over the softer
+    limits of its own host). Documents without a source count as one host; repeated rows count each.
     """
-    n = F.greatest("n_words", F.lit(1))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    odd = (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * n) | (
-        100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.greatest("n_lines", F.lit(1))
-    )
+    odd = over_soft_limits(F.lit(1.0))
     measured = stage(measure(docs).withColumns({"base_failed": base_failed, "odd": odd}), "measured")
     rates = stage(host_rates(measured.select("source", (F.col("base_failed") | F.col("odd")).alias("failed"))), "rates")
-    rates = rates.select(F.col("source").alias("host"), F.col("rate").alias("host_rate"))
+    rates = rates.select(F.col("source").alias("host"), F.col("rate").alias("host_rate"), "leniency")
     judged = measured.join(broadcast_if_small(rates), F.col("source").eqNullSafe(F.col("host")), "left").drop("host")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~(F.col("odd") & (F.col("host_rate") > MAX_HOST_RATE)))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~over_soft_limits(F.col("leniency"))).drop("leniency")

@@ -179,6 +179,20 @@ def test_rules_equal_counting(docs):
         assert row["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def test_hosts_set_the_softer_limits(spark):
+    def text(i, symbols):
+        return " ".join([*(f"w{i}x{k}" for k in range(100 - symbols)), *(f"#{k}" for k in range(symbols))])
+
+    # Symbols per 100 words: most documents of one host are far over the limit of 30, hardly any of the other.
+    rows = [(i, text(i, 80 if i % 10 < 7 else 5), "bad") for i in range(200)]
+    rows += [(i, text(i, 80 if i % 50 == 0 else 5), "good") for i in range(200, 1000)]
+    rows += [(1000, text(1000, 25), "bad"), (1001, text(1001, 25), "good"), (1002, text(1002, 35), "bad"), (1003, text(1003, 35), "good")]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = {row["doc_id"]: row for row in host_rules.apply_rules(made).collect()}
+    assert [found[i]["kept"] for i in (1000, 1001, 1002, 1003)] == [False, True, False, True]
+    assert not found[200]["kept"] and found[201]["kept"] and not found[0]["kept"] and found[8]["kept"]
+
+
 def der(tag: int, content: bytes) -> bytes:
     size = len(content)
     return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")) + content
