@@ -18,9 +18,11 @@ from plotline.llm import (
     near_duplicates,
     packing,
     quality,
+    repetitions,
     secret_scan,
     token_files,
     toxicity,
+    whitening,
 )
 from plotline.llm.shared import read_documents, staging_path
 
@@ -93,3 +95,41 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of every document's text stays."""
     return exact_duplicates.deduplicate(read_documents(spark, folder))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the longest one, and digests of all runs and of what is left without them."""
+    found = repetitions.find_repetitions(docs)
+    # Of equally long runs the one that starts first counts, then the one with the smaller period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    columns = [F.col("doc_id"), F.size("runs").cast("long").alias("n_runs"), longest.alias("longest")]
+    columns += [F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")]
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    exponent = F.floor(1000 * length / period)
+    return found.select(*columns).select(
+        "doc_id",
+        "n_runs",
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        exponent.alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding, one row each."""
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), 4)
+    return found.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
