@@ -17,6 +17,7 @@ from plotline.llm import (
     language_model,
     near_duplicates,
     packing,
+    page_text,
     quality,
     repetitions,
     secret_scan,
@@ -133,3 +134,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "part.explained",
         "identity_error",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
