@@ -11,7 +11,7 @@ from __future__ import annotations
 import random
 
 MARK = "data-main-text"
-PAGES = 500
+PAGES = 700
 
 SYLLABLES = "an ba co de el fi ga hu in jo ka lu mo ne or pe qui ra si ta um vo we xi ya zo".split()
 #: Names of wrappers around the main text. An empty name is one that tells nothing.
@@ -107,7 +107,7 @@ class Composer:
 
     def main(self) -> str:
         """The main text in its wrappers, at times with other parts among its blocks."""
-        blocks = [self.block() for _ in range(self.random.choice((1, 2, 3, 5, 8, 13, 30)))]
+        blocks = [self.block() for _ in range(self.random.choice((1, 1, 2, 3, 5, 8, 13, 30)))]
         if self.chance(0.8):
             blocks.insert(0, f"<h1>{self.words(2, 12)}</h1>")
         for which in (4, 6, 7, 8):
@@ -125,12 +125,13 @@ class Composer:
 
     def page(self) -> str:
         kind = self.random.random()
-        if kind < 0.03:  # text without any markup
+        if kind < 0.05:  # text without any markup
             return f"<html {MARK}='1'>{self.words(1, 300)}"
-        if kind < 0.08:  # only the main text, right in the body
+        if kind < 0.1:  # only the main text, right in the body
             return f"<html><body {MARK}='1'>{''.join(self.block() for _ in range(self.random.randint(1, 9)))}</body></html>"
-        before = [self.part(which) for which in (0, 1, 4, 5, 6) if self.chance(0.45)]
-        behind = [self.part(which) for which in (2, 2, 3, 4, 5, 7, 8) if self.chance(0.4)]
+        share = self.random.choice((0, 0.2, 0.5, 0.7))
+        before = [self.part(which) for which in (0, 1, 4, 5, 6) if self.chance(share)]
+        behind = [self.part(which) for which in (2, 2, 3, 4, 5, 7, 8) if self.chance(share)]
         self.random.shuffle(before)
         head = f"<head><title>{self.words(2, 9)}</title><script>f()</script></head>"
         return f"<html>{head}<body>{''.join(before)}{self.main()}{''.join(behind)}</body></html>"

@@ -85,7 +85,8 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes, self.blocks = [[-1, 0, len(KINDS), 0, 0, 0, 0, 0, 0]], []
+        # The body is there even if its tag is not; the html element is one with it.
+        self.nodes, self.blocks = [[-1, 0, _KIND["body"], 0, 0, 0, 0, 0, 0]], []
         self.stack, self.open = [("", 0)], {"": 1}
         self.silent, self.links, self.text, self.linked = 0, 0, [], 0
         self.feed(html)
@@ -137,18 +138,23 @@ class Page(HTMLParser):
             self._close("p", HOLDERS)
         self._flush()
         self.links = 0
-        names, label = 0, self.nodes[self.stack[-1][1]][4]
+        parent = self.stack[-1][1]
+        names, label = 0, self.nodes[parent][4]
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 names |= _named(value)
             elif name == MARK:
                 label = int(value == "1")
-        parent = self.stack[-1][1]
-        depth = self.nodes[parent][1] + 1
-        if depth > DEPTH:
-            parent, depth = self.nodes[parent][0], DEPTH
-        self.nodes.append([parent, depth, _KIND.get(tag, len(KINDS)), names, label, 0, 0, 0, 0])
-        self.stack.append((tag, len(self.nodes) - 1))
+        if tag in ("html", "body"):
+            self.nodes[0][3:5] = self.nodes[0][3] | names, label
+            return
+        if tag not in SILENT:
+            depth = self.nodes[parent][1] + 1
+            if depth > DEPTH:
+                parent, depth = self.nodes[parent][0], DEPTH
+            self.nodes.append([parent, depth, _KIND.get(tag, len(KINDS)), names, label, 0, 0, 0, 0])
+            parent = len(self.nodes) - 1
+        self.stack.append((tag, parent))
         self.open[tag] = self.open.get(tag, 0) + 1
         self.silent += tag in SILENT
 
@@ -190,7 +196,7 @@ def build_tree(pages: list[Page]) -> Tree:
     named = names[:, None] >> np.arange(len(NAMES)) & 1
     traits = [np.ones(len(nodes)), *(kind == k for k in range(len(KINDS) + 1)), *named.T]
     traits += [np.log1p(whole) / 5, np.log1p(own) / 5, own > 0, whole == 0, linked / np.maximum(whole, 1)]
-    traits += [links / np.maximum(own, 1), np.minimum(10 * stopped / np.maximum(whole, 1), 1), whole / page_text]
+    traits += [links / np.maximum(own, 1), np.minimum(10 * stopped / np.maximum(whole, 1), 1), whole / page_text, own / page_text]
     traits += [(own_sums[0][place] - own_sums[0][first]) / page_text]
     elsewhere = named[:, 1:].any(1) | np.isin(kind, [_KIND[tag] for tag in ("nav", "header", "footer", "aside", "form")])
     inside = (named[:, 0] > 0) | (kind == _KIND["article"])
