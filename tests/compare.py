@@ -16,6 +16,8 @@ TABLES = (
     "property_store",
     "address_points",
     "geocode_responses",
+    "workbooks",
+    "workbook_lines",
 )
 
 
