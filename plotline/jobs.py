@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plotline import schemas
 from plotline.functions.geo import parse_gps, parse_gps_double
 from plotline.operators import checks, cleaning, geocoding, linking, merge, nearest, report, spatial
-from plotline.plans import refresh
+from plotline.plans import increment, refresh
 from plotline.sources.dictionaries import active_territories as _active, type_offices, type_territories
 from plotline.sources.store import default_store
 
@@ -343,6 +344,15 @@ def full_update(
     )
 
 
+def incremental_update(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Apply the newest import batch to the refreshed properties; returns every property that it changes."""
+    store, rows, territories = default_store(spark), _raw_rows(spark, tables_dir), _territories(spark, tables_dir)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    earlier = refresh.refreshed(store, rows.where(F.col("batch_id") < newest), _properties(spark, tables_dir), territories, now)
+    store.publish_parts(earlier, "properties_by_key", schemas.PROPERTY_KEY)
+    return increment.apply_batch(store, "properties_by_key", rows.where(F.col("batch_id") == newest), territories, now)
+
+
 # ------------------------------------------------------------------ spatial
 
 

@@ -72,8 +72,13 @@ def refresh_properties(
 ) -> DataFrame:
     """The refresh in the default profile; returns the new properties table."""
     offices, territories = _load_dictionaries(store, raw_offices, raw_territories)
+    return _finish(store, refreshed(store, raw_rows, stored, territories, now), offices, territories, view_name)
+
+
+def refreshed(store: TableStore, raw_rows: DataFrame, stored: DataFrame, territories: DataFrame, now: dt.datetime) -> DataFrame:
+    """The stored properties with the imports merged, their territory keys and fresh neighbour counts."""
     merged = _merge_imports(store, raw_rows, stored, now)
-    return _finish(store, with_territory_key(_recount(merged, now), territories), offices, territories, view_name)
+    return with_territory_key(_recount(merged, now), territories).select(schemas.REFRESHED_COLUMNS)
 
 
 def _merge_imports(store: TableStore, raw_rows: DataFrame, stored: DataFrame, now: dt.datetime) -> DataFrame:

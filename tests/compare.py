@@ -39,6 +39,8 @@ def norm(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, bool):
         return int(v)
     return v
