@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plotline import schemas
 from plotline.functions.geo import parse_gps, parse_gps_double
-from plotline.operators import checks, cleaning, geocoding, linking, merge, nearest, report, spatial
+from plotline.operators import addresses, checks, cleaning, geocoding, linking, merge, nearest, report, spatial, star, trend
 from plotline.plans import increment, refresh
 from plotline.sources.dictionaries import active_territories as _active, type_offices, type_territories
 from plotline.sources.store import default_store
@@ -78,6 +78,12 @@ def published_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.newSession().table(view)
 
 
+def report_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact and dimension tables of the interactive report, published for other programs; returns the facts."""
+    inputs = _properties(spark, tables_dir), _territories(spark, tables_dir), _offices(spark, tables_dir)
+    return star.publish_star_schema(default_store(spark), *inputs)
+
+
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: report rows and how many lack coordinates, a street or a territory match."""
     return report.quality_summary(_report(spark, tables_dir))
@@ -274,6 +280,11 @@ def import_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.import_batch_counts(_clean(spark, tables_dir))
 
 
+def quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each import run: properties with problems, and those that the run repaired or broke."""
+    return trend.quality_trend(_clean(spark, tables_dir), _territories(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ merges
 
 
@@ -523,3 +534,21 @@ def enrich_from_responses(
     return published
 
 
+
+
+# ------------------------------------------------------------------ addresses
+
+
+def validate_addresses(spark: SparkSession, tables_dir: str, max_km: float = 0.1) -> DataFrame:
+    """Each located property's stated address against its position; the address found there is stored with the property."""
+    store, properties = default_store(spark), _properties(spark, tables_dir)
+    found = store.stage(addresses.validate_addresses(properties, table(spark, tables_dir, "address_points"), max_km), "addresses")
+    stored = merge.update_from(properties, found, schemas.PROPERTY_KEY, ["geocode_address"])
+    store.publish(stored, "properties_validated")
+    return found
+
+
+def duplicate_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The building that each stored property belongs to, and how many rows it has."""
+    store = default_store(spark)
+    return addresses.duplicate_buildings(_properties(spark, tables_dir), lambda df: store.stage(df, "buildings"))
