@@ -36,6 +36,8 @@ from plotline.llm.shared import Memo, texts
 
 #: A word's last symbol carries its end; here it is the symbol shifted by this much.
 END_SHIFT = 0x1000
+#: Pairs of tokens that are remembered as compatible or not; a worker starts anew beyond that.
+PAIRS_HELD = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -145,6 +147,8 @@ class PrefixEncoder:
         piece = unicodedata.normalize("NFC", piece)
         piece = piece.lower() if piece.isascii() else "".join(c.lower() for c in piece)
         self.known.trim()
+        if len(self._compatible) > PAIRS_HELD:
+            self._compatible.clear()
         return [i for word in self.words.findall(piece) for i in self.known[word]]
 
     def encode(self, text: str) -> list[int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+import weakref
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -83,18 +84,29 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 class Memo(dict):
     """What a function returned for each word, forgotten once `limit` words are held.
 
-    Text repeats few words very often, so most look-ups end here. Call `trim`
-    between documents, never while ids handed out by the memo are still in use.
+    Text repeats few words very often, so most look-ups end here. Call `trim` between documents. Workers are
+    used again for later steps, so it also empties the memos of other modules: only one step's words are held at a time.
     """
 
+    _every: list[weakref.ref] = []
+    _module = ""
+
     def __init__(self, function: Callable, limit: int = 1_000_000):
         super().__init__()
         self.function, self.limit = function, limit
+        Memo._every.append(weakref.ref(self))
 
     def __missing__(self, word):
         value = self[word] = self.function(word)
         return value
 
     def trim(self) -> None:
+        module = self.function.__module__
+        if Memo._module != module:
+            Memo._every = [memo for memo in Memo._every if memo() is not None]
+            for other in (memo() for memo in Memo._every):
+                if other is not None and other.function.__module__ != module:
+                    other.clear()
+            Memo._module = module
         if len(self) > self.limit:
             self.clear()

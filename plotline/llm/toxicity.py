@@ -1,16 +1,15 @@
 """Toxicity by weak supervision: many weak voters, a label model, a linear classifier.
 
 Each lexicon word, each learned word start and each pattern votes on a text or
-abstains. Word starts are learned per language, since no lexicon covers them all:
-they are those that make up far more of the words in texts labelled toxic. A generative
+abstains. Word starts are learned, since no lexicon covers all languages:
+they are those that make up far more of the words in texts labelled toxic than in other texts that
+have them at all, which are texts of the same language. A generative
 label model learns from the votes alone how often each voter is right, and
 counts voters that err together as less than one each. A linear classifier on
 what the voters saw is trained on the label model's posteriors and scores all texts.
 
 Human labels choose the sample and the word starts, and bound the share of toxic
-texts. They are not learned text by text, and only texts of one language are compared
-for word starts, since labels may follow traits such as the language that have
-nothing to do with toxicity.
+texts. They are not learned text by text. Nothing but the text itself is read for a score.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotline.llm.quality import labelled_sample
@@ -49,25 +48,23 @@ MARKS = ".,;:!?\"'()[]*#%&$-_…«»“”"
 SAMPLE = 10_000
 #: Lengths of the word starts that may become voters, in characters.
 START_LENGTHS = range(3, 13)
-#: Toxic texts that a word start must vote on, and how much more often than on clean ones. Among
+#: Toxic texts that a word start must vote on, and the share of its votes that must be right. Among
 #: so many word starts, some are in a few toxic texts only by chance.
-MIN_TEXTS, MIN_LIFT = 8, 10
-#: Word starts per language that are tried as voters, those that tell most about toxic texts first.
-TRIED = 20
+MIN_TEXTS, MIN_RIGHT = 8, 0.8
+
 
 
 class Start(NamedTuple):
-    """A word start that votes on texts in `lang` if more than `share` of their words begin with it."""
+    """A word start that votes on a text if more than `share` of its words begin with it."""
 
-    lang: str | None
     start: str
     share: float
 
 
-def _codes(lexicon: tuple[str, ...], starts: tuple[Start, ...], lang: str | None) -> Memo:
+def _codes(lexicon: tuple[str, ...], starts: tuple[Start, ...]) -> Memo:
     """For each word: 0, or 1 + its voter's place, plus flags for disguised (1 << 16) and shouted (1 << 17)."""
     places = {word: i + 1 for i, word in enumerate(lexicon)}
-    own = {voter.start: i + 1 for i, voter in enumerate(starts, len(lexicon)) if voter.lang == lang}
+    own = {voter.start: i + 1 for i, voter in enumerate(starts, len(lexicon))}
     lengths = sorted({len(start) for start in own})
 
     def code(word: bytes) -> int:
@@ -86,12 +83,12 @@ def _codes(lexicon: tuple[str, ...], starts: tuple[Start, ...], lang: str | None
 _memos: dict[tuple, Memo] = {}
 
 
-def voter_counts(text: bytes, lexicon: tuple[str, ...], starts: tuple[Start, ...] = (), lang: str | None = None) -> np.ndarray:
+def voter_counts(text: bytes, lexicon: tuple[str, ...], starts: tuple[Start, ...] = ()) -> np.ndarray:
     """How often each voter found something in the text: words, word starts, patterns; the last number is the text's words."""
-    key = lexicon, starts, lang if any(voter.lang == lang for voter in starts) else None
-    memo = _memos.get(key)
+    memo = _memos.get((lexicon, starts))
     if memo is None:
-        memo = _memos[key] = _codes(lexicon, starts, lang)
+        _memos.clear()
+        memo = _memos[lexicon, starts] = _codes(lexicon, starts)
     words = text.split()
     codes = np.fromiter(map(memo.__getitem__, words), np.int64, len(words))
     memo.trim()
@@ -116,10 +113,9 @@ def voter_counts(text: bytes, lexicon: tuple[str, ...], starts: tuple[Start, ...
 
 class LabelModel:
     """The share of toxic texts and each voter's rate of firing on toxic and on other texts, by
-    expectation maximisation; `independence` is what a voter's vote counts beside those it errs with.
-    `rates` has both rates of voters for which they are known, and NaN for the others."""
+    expectation maximisation; `independence` is what a voter's vote counts beside those it errs with."""
 
-    def __init__(self, votes: np.ndarray, most_toxic: float, rates: np.ndarray, rounds: int = 30):
+    def __init__(self, votes: np.ndarray, most_toxic: float, rounds: int = 30):
         votes = votes.astype(np.float64)
         # At first every vote is believed; a text without any is taken as clean.
         silent = ~votes.any(axis=1)
@@ -132,7 +128,6 @@ class LabelModel:
             self.on_toxic = (posterior @ votes + 0.5) / (toxic + 2)
             self.on_clean = ((1 - posterior) @ votes + 0.002) / (clean + 2)
             self.on_clean = np.minimum(self.on_clean, self.on_toxic)
-            self.on_toxic, self.on_clean = np.where(np.isnan(rates), [self.on_toxic, self.on_clean], rates)
             # That all voters are silent is a vote as well, for a clean text.
             self.silence = np.log((posterior @ silent + 0.1) / (toxic + 1)) - np.log(((1 - posterior) @ silent + 1) / (clean + 1))
             posterior = self.posterior(votes)
@@ -172,88 +167,80 @@ def fit_linear(x: np.ndarray, target: np.ndarray, rounds: int = 25) -> np.ndarra
     return weights
 
 
-def _language(docs: DataFrame) -> Column:
-    return (F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")).alias("lang")
-
-
 def _count(source: DataFrame, lexicon: tuple[str, ...], starts: tuple[Start, ...], weights: np.ndarray | None) -> DataFrame:
-    """Per row of `source` (doc_id, text, lang) the voters' counts, or with weights its score."""
+    """Per row of `source` (doc_id, text) the voters' counts, or with weights its score."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column("text"), batch.column("lang"))
-            counts = [voter_counts(text.as_py(), lexicon, starts, lang.as_py()) for text, lang in rows]
+            counts = [voter_counts(text.as_py(), lexicon, starts) for text in batch.column("text")]
             if weights is None:
                 values = pa.array([c.tobytes() for c in counts], pa.binary())
             else:
                 x = traits(np.stack(counts)) if counts else np.zeros((0, len(weights)))
                 values = pa.array(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values, batch.column("lang")], ["doc_id", name, "lang"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", name])
 
     name, kind = ("counts", "binary") if weights is None else ("score", "double")
-    source = source.select("doc_id", F.col("text").cast("binary").alias("text"), "lang")
-    return source.mapInArrow(run, f"doc_id bigint, {name} {kind}, lang string")
+    source = source.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return source.mapInArrow(run, f"doc_id bigint, {name} {kind}")
 
 
 def tried_starts(known: DataFrame, lexicon: tuple[str, ...]) -> tuple[Start, ...]:
-    """Per language the word starts that most set the toxic texts of `known` (text, lang, toxic) apart.
+    """The word starts that most set the toxic texts of `known` (text, toxic) apart from others that have them.
 
-    None begins with another one or with a word of the lexicon, or the other way round.
+    None begins with another one or with a word of the lexicon, or the other way round. The more
+    toxic texts there are, the more starts are tried.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Per language and start: clean and toxic texts that have it, words in clean and in toxic texts.
-            sums = defaultdict(lambda: [0, 0, 0, 0])
-            for text, lang, toxic in zip(*(batch.column(name).to_pylist() for name in ("text", "lang", "toxic"))):
+            # Per start, for clean and for toxic texts: texts that have it, words that begin with it, all their words.
+            sums = defaultdict(lambda: [0] * 6)
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = Counter(word.strip(MARKS) for word in text.lower().split())
                 starts = Counter({"": words.total()})
                 for word, n in words.items():
                     for length in range(START_LENGTHS.start, min(len(word) + 1, START_LENGTHS.stop)):
                         starts[word[:length]] += n
                 for start, n in starts.items():
-                    own = sums[lang, start]
+                    own = sums[start]
                     own[toxic] += 1
                     own[2 + toxic] += n
-            columns = [list(column) for column in zip(*((*key, *own) for key, own in sums.items()))] or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
-
-    names = ["lang", "start", "clean", "toxic", "clean_words", "toxic_words"]
-    kinds = [pa.string(), pa.string(), *[pa.int64()] * 4]
-    marked = known.select("text", "lang", (F.col("toxic") > 0).cast("int").alias("toxic"))
-    found = marked.mapInArrow(run, "lang string, start string, clean long, toxic long, clean_words long, toxic_words long")
-    found = stage(found.groupBy("lang", "start").agg(*(F.sum(name).alias(name) for name in names[2:])), "starts")
-    total = found.where("start = ''").select(F.col("lang").alias("of"), *(F.col(n).alias(f"all_{n}") for n in names[2:]))
-    found = found.where((F.col("start") != "") & (F.col("toxic") >= MIN_TEXTS))
-    found = found.join(broadcast_if_small(total), F.col("lang").eqNullSafe(F.col("of"))).where("all_clean > 0")
+                    own[4 + toxic] += starts[""]
+            columns = [list(column) for column in zip(*((key, *own) for key, own in sums.items()))] or [[]] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["start", *names])
+
+    names = ["clean", "toxic", "clean_hits", "toxic_hits", "clean_words", "toxic_words"]
+    kinds = [pa.string(), *[pa.int64()] * 6]
+    marked = known.select("text", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    found = marked.mapInArrow(run, "start string, " + ", ".join(f"{name} long" for name in names))
+    found = stage(found.groupBy("start").agg(*(F.sum(name).alias(name) for name in names)), "starts")
+    total = found.where("start = ''").select("clean", "toxic").first()
+    if total is None or not total["clean"] or total["toxic"] < MIN_TEXTS:
+        return ()
+    tried = total["toxic"] // MIN_TEXTS
     # Half a text or word more, so that what no clean text has can be compared as well.
-    lift = F.col("toxic") / F.col("all_toxic") / ((F.col("clean") + 0.5) / F.col("all_clean"))
-    on_toxic = F.col("toxic_words") / F.col("all_toxic_words")
-    on_clean = (F.col("clean_words") + 0.5) / F.greatest("all_clean_words", F.lit(1))
-    gain = F.col("toxic_words") * F.log(on_toxic / on_clean) - F.col("all_toxic_words") * (on_toxic - on_clean)
-    found = found.select("lang", "start", gain.alias("gain"), lift.alias("lift"), on_toxic.alias("a"), on_clean.alias("b"))
-    best = Window.partitionBy("lang").orderBy(F.desc("gain"), F.desc(F.length("start")), "start")
+    lift = F.col("toxic") / total["toxic"] / ((F.col("clean") + 0.5) / total["clean"])
+    on_toxic = F.col("toxic_hits") / F.col("toxic_words")
+    on_clean = (F.col("clean_hits") + 0.5) / F.greatest("clean_words", F.lit(200))
+    gain = F.col("toxic_hits") * F.log(on_toxic / on_clean) - F.col("toxic_words") * (on_toxic - on_clean)
+    found = found.where((F.col("start") != "") & (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic_words") > 0))
+    found = found.select("start", gain.alias("gain"), lift.alias("lift"), on_toxic.alias("a"), on_clean.alias("b"))
     # Starts of one word have similar gains, so many more are looked at than are tried.
-    rows = found.where("lift > 2 AND a > 2 * b").withColumn("place", F.row_number().over(best)).where(F.col("place") <= 50 * TRIED)
-    chosen: dict[str | None, list[Start]] = defaultdict(list)
-    for row in sorted(rows.collect(), key=lambda row: (row["lang"] or "", row["place"])):
-        own = chosen[row["lang"]]
-        others = (*lexicon, *(voter.start for voter in own))
-        if len(own) < TRIED and not any(o.startswith(row["start"]) or row["start"].startswith(o) for o in others):
+    best = found.where("lift > 2 AND a > 2 * b").orderBy(F.desc("gain"), F.desc(F.length("start")), "start").limit(50 * tried)
+    chosen: list[Start] = []
+    for row in best.collect():
+        others = (*lexicon, *(voter.start for voter in chosen))
+        if len(chosen) < tried and not any(o.startswith(row["start"]) or row["start"].startswith(o) for o in others):
             # From this share on, a text is more likely to have a toxic text's rate than a clean one's.
-            own.append(Start(row["lang"], row["start"], (row["a"] - row["b"]) / math.log(row["a"] / row["b"])))
-    return tuple(voter for own in chosen.values() for voter in own)
+            chosen.append(Start(row["start"], (row["a"] - row["b"]) / math.log(row["a"] / row["b"])))
+    return tuple(chosen)
 
 
-def _reliable(votes: np.ndarray, toxic: np.ndarray, langs: np.ndarray, starts: tuple[Start, ...]) -> np.ndarray:
-    """Which starts vote on enough toxic texts of their language, and far more often than on clean ones."""
-    kept = []
-    for vote, voter in zip(votes.T, starts):
-        own = np.array([lang == voter.lang for lang in langs])
-        right, wrong = (vote & own & toxic).sum(), (vote & own & ~toxic).sum()
-        lift = right / (own & toxic).sum() / ((wrong + 0.5) / (own & ~toxic).sum())
-        kept.append(right >= MIN_TEXTS and lift >= MIN_LIFT)
-    return np.array(kept, bool)
+def _reliable(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which starts vote on enough toxic texts, and seldom on clean ones."""
+    right = votes[toxic].sum(0)
+    return (right >= MIN_TEXTS) & (right >= MIN_RIGHT * votes.sum(0))
 
 
 def fit_toxicity(
@@ -261,7 +248,7 @@ def fit_toxicity(
 ) -> tuple[tuple[Start, ...], np.ndarray]:
     """The learned word starts and the weights of the linear classifier, from at most `sample`
     documents that `labels` (doc_id, toxic) names."""
-    known = stage(labelled_sample(docs, labels, "toxic", sample, _language(docs)), "known")
+    known = stage(labelled_sample(docs, labels, "toxic", sample), "known")
     share = known.agg(F.avg("toxic")).first()[0]
     if share is None:
         # Without a sample the voters are taken at their word.
@@ -274,27 +261,22 @@ def fit_toxicity(
     own = slice(len(lexicon), len(lexicon) + len(tried))
     kept = np.ones(counts.shape[1], bool)
     toxic = rows["toxic"].to_numpy() > 0
-    kept[own] = _reliable(counts[:, own] > 0, toxic, rows["lang"].to_numpy(), tried)
+    kept[own] = _reliable(counts[:, own] > 0, toxic)
     starts = tuple(voter for voter, good in zip(tried, kept[own]) if good)
     counts = counts[:, kept]
     votes = counts[:, :-1] > 0
-    # How often a learned start is right was measured when it was chosen.
-    rates = np.full((2, votes.shape[1]), np.nan)
-    own = slice(len(lexicon), len(lexicon) + len(starts))
-    rates[:, own] = [(votes[at, own].sum(0) + 0.5) / (at.sum() + 2) for at in (toxic, ~toxic)]
-    model = LabelModel(votes, min(max(share, 0.01), 0.5), rates)
+    model = LabelModel(votes, min(max(share, 0.01), 0.5))
     return starts, fit_linear(traits(counts), model.posterior(votes))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
     """Score every whole text, using only labels outside the held-out fold.
 
-    `docs` may name each text's language in `lang`; without it all texts count as one language.
     Returns per input row doc_id, held_out, score (0 to 1, higher is more toxic)
     and predicted (1 from 0.5 on). Null and empty texts score as texts without insults.
     """
     starts, weights = fit_toxicity(docs, labels.where(fold("doc_id", folds) != held_out))
     out = F.coalesce(fold("doc_id", folds) == held_out, F.lit(False))
-    return _count(texts(docs, _language(docs)), LEXICON, starts, weights).select(
+    return _count(texts(docs), LEXICON, starts, weights).select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
