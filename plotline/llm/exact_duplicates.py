@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotline.llm.shared import broadcast_if_small, stage, texts
+from plotline.llm.shared import broadcast_if_small, stage, texts, without_copies
 
 #: Digests a bucket's filter is made for, on average.
 BUCKET_KEYS = 1024
@@ -212,6 +212,6 @@ def _compare_bytes(source: DataFrame, digest: Column, shared: DataFrame) -> Data
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = stage(deduplicate(docs).where("not kept").select("doc_id"), "dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each text, with all its columns: that with the lowest doc_id. Rows that share an id are told apart."""
+    verdicts = deduplicate(docs).where("group_size > 1").select("doc_id", F.col("text_sha256").alias("key"), "kept")
+    return without_copies(docs, F.sha2(normalised(F.coalesce("text", F.lit(""))), 256), verdicts)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotline.llm.shared import Memo, broadcast_if_small, stage, texts
+from plotline.llm.shared import Memo, broadcast_if_small, stage, texts, without_copies
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -247,7 +247,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """For every document, the group of near duplicates that it belongs to.
 
     Returns one row per input row: doc_id, class_id (the lowest doc_id of the
-    group), class_size (rows) and kept (whether doc_id is class_id). Words are
+    group), class_size (rows), kept (one text of each group) and text_hash. Words are
     what ASCII white space separates. Texts under five words are similar only if
     their words are equal; null and empty texts form one group. Rows that repeat
     a doc_id and text stay or go together.
@@ -260,11 +260,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "labelled",
     )
     groups = stage(
-        labelled.groupBy("label").agg(F.min("low").alias("class_id"), F.sum("n").alias("class_size")).where("class_size > 1"),
+        labelled.groupBy("label")
+        .agg(F.min(F.struct(F.isnull("low"), "low", "node")).alias("first"), F.sum("n").alias("class_size"))
+        .where("class_size > 1")
+        .select("label", F.col("first.low").alias("class_id"), F.col("first.node").alias("class_node"), "class_size"),
         "groups",
     )
     classes = stage(
-        labelled.join(broadcast_if_small(groups), "label").select("node", "class_id", "class_size"), "classes"
+        labelled.join(broadcast_if_small(groups), "label").select("node", "class_id", "class_node", "class_size"), "classes"
     )
     result = sketches.select("doc_id", "node").join(broadcast_if_small(classes), "node", "left")
     class_id = F.coalesce("class_id", "doc_id")
@@ -272,11 +275,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "doc_id",
         class_id.alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.col("doc_id").eqNullSafe(class_id).alias("kept"),
+        (F.col("doc_id").eqNullSafe(class_id) & (F.col("node") == F.coalesce("class_node", "node"))).alias("kept"),
+        F.col("node").alias("text_hash"),
     )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group, with all its columns."""
-    dropped = stage(near_duplicates(docs).where("not kept").select("doc_id"), "dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, with all its columns. Rows that share an id are told apart by their text."""
+    verdicts = near_duplicates(docs).where("class_size > 1").select("doc_id", F.col("text_hash").alias("key"), "kept")
+    return without_copies(docs, F.xxhash64(F.coalesce("text", F.lit(""))), verdicts)

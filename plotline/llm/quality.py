@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,32 +134,40 @@ class AttentionModel:
         return self
 
 
+def _described(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The passages of the texts and each text's first one, for some texts at a time."""
+    waiting, held = [], 0
+    for text in texts:
+        words = text.split()
+        waiting.append(np.fromiter(map(_codes.__getitem__, words), np.int64, len(words)))
+        _codes.trim()
+        held += len(words)
+        if held >= CHUNK_WORDS:
+            yield encode_passages(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield encode_passages(waiting)
+
+
+def _scores(texts: Iterable[bytes], model: AttentionModel) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(model.predict(x, first) for x, first in _described(texts))])
+
+
 def passages(docs: DataFrame, model: AttentionModel | None = None) -> DataFrame:
     """Per document its passage traits, or with a model its score."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            x, first = encode_passages(waiting)
+        for batch in batches:
+            found = (text.as_py() for text in batch.column("text"))
             if model:
-                values = pa.array(model.predict(x, first))
+                values = pa.array(_scores(found, model))
             else:
-                ends = np.append(first, len(x))
-                values = pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), values], ["doc_id", name])
-
-        for batch in batches:
-            waiting, ids, held = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = text.as_py().split()
-                waiting.append(np.fromiter(map(_codes.__getitem__, words), np.int64, len(words)))
-                _codes.trim()
-                ids.append(doc_id)
-                held += len(words)
-                if held >= CHUNK_WORDS:
-                    yield rows()
-                    waiting, ids, held = [], [], 0
-            if ids:
-                yield rows()
+                traits = []
+                for x, first in _described(found):
+                    ends = np.append(first, len(x))
+                    traits += [x[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                values = pa.array(traits, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", name])
 
     name, kind = ("score", "double") if model else ("passages", "binary")
     source = texts(docs)
@@ -206,6 +214,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the model does not reject, with all their columns."""
-    rejected = stage(score_quality(docs, labels).where("predicted = 0").select("doc_id"), "rejected")
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)
+    """The rows whose text the model does not reject, with all their columns. Each row is judged by its own text."""
+    model = fit_quality(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = ((text.as_py() or "").encode() for text in batch.column("text"))
+            yield batch.filter(pa.array(_scores(found, model) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

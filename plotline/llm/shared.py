@@ -81,6 +81,25 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     )
 
 
+def without_copies(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """`docs` without the rows that `verdicts` (doc_id, key, kept; rows of groups only) drops, decided row by row.
+
+    A row is known by its doc_id and its text's key, so texts that share an id are told apart. Of rows that are
+    equal in both, one stays.
+    """
+    # Names that no column of the documents has.
+    id_, key_, kept_ = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "key", "kept"))
+    marks = verdicts.groupBy(F.col("doc_id").alias(id_), F.col("key").alias(key_))
+    marks = marks.agg(F.bool_or("kept").alias(kept_), F.count("*").alias("n")).where(~F.col(kept_) | (F.col("n") > 1))
+    marks = stage(marks.drop("n"), "marks")
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (key == F.col(key_))
+    rows = docs.join(broadcast_if_small(marks), same, "left")
+    kept = rows.where(F.col(kept_).isNull()).select(*docs.columns)
+    if marks.where(kept_).isEmpty():
+        return kept
+    return kept.unionByName(rows.where(kept_).dropDuplicates([id_, key_]).select(*docs.columns))
+
+
 class Memo(dict):
     """What a function returned for each word, forgotten once `limit` words are held.
 
