@@ -3,8 +3,8 @@
 The probability of a word is that of its class after the class of the word
 before, times the word's share of its class:
 
-* Each of the most frequent words is a class of its own. Other words are classed
-  by a hash of their last letters, which carry language and inflection.
+* The end of a text and each of the most frequent words are classes of their own; how many there are follows
+  the number of distinct words. Other words are classed by a hash of their last letters, which carry language and inflection.
 * Class transitions come from a log-bilinear model: the previous class has a
   vector, a matrix turns it into a prediction, and its product with every class's
   vector gives a score. It is trained with noise-contrastive estimation. There are
@@ -33,8 +33,10 @@ from plotline.llm.shared import broadcast_if_small, fold, stage, texts
 
 #: Ends each text; no word can contain white space.
 END = b"\n"
-OWN_CLASSES, SHARED_CLASSES = 384, 128
-CLASSES = OWN_CLASSES + SHARED_CLASSES
+SHARED_CLASSES = 128
+#: As many words have a class of their own as the number of distinct words to this power. The table of
+#: transitions so grows a little slower than the vocabulary.
+GROWTH = 0.4
 #: Words whose counts every worker holds, at most.
 HEAD_WORDS = 200_000
 #: Distinct words a task counts before it passes them on.
@@ -42,8 +44,8 @@ COUNTER_WORDS = 500_000
 
 
 def shared_class(word: bytes) -> int:
-    """The class of a word that has none of its own."""
-    return OWN_CLASSES + zlib.crc32(word[-3:]) % SHARED_CLASSES
+    """The class, among the shared ones, of a word that has none of its own."""
+    return zlib.crc32(word[-3:]) % SHARED_CLASSES
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -83,7 +85,7 @@ class Head(dict):
     """Place in the tables of each frequent word; other words have the place of their class."""
 
     def __missing__(self, word: bytes) -> int:
-        return self.size + shared_class(word) - OWN_CLASSES
+        return self.size + shared_class(word)
 
     def __init__(self, words: list[bytes]):
         super().__init__(zip(words, range(len(words))))
@@ -117,10 +119,11 @@ class _Words:
 
 def count_transitions(docs: DataFrame, words: _Words, classes: np.ndarray) -> np.ndarray:
     """How often each class follows each, over all documents; a text starts after an end."""
+    kinds = int(classes.max()) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = _head(words)
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
             waiting, held = [np.array([head[END]])], 0
             for text in batch.column("text"):
@@ -128,21 +131,21 @@ def count_transitions(docs: DataFrame, words: _Words, classes: np.ndarray) -> np
                 waiting.append(np.fromiter(map(head.__getitem__, own), np.int64, len(own)))
                 held += len(own)
                 if held > 500_000:
-                    total += _transitions(classes[np.concatenate(waiting)])
+                    total += _transitions(classes[np.concatenate(waiting)], kinds)
                     waiting, held = [np.array([head[END]])], 0
-            total += _transitions(classes[np.concatenate(waiting)])
+            total += _transitions(classes[np.concatenate(waiting)], kinds)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
     pairs = _source(docs).mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     rows = pairs.toPandas()  # at most one row for each pair of classes
-    matrix = np.zeros(CLASSES * CLASSES)
+    matrix = np.zeros(kinds * kinds)
     matrix[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    return matrix.reshape(CLASSES, CLASSES)
+    return matrix.reshape(kinds, kinds)
 
 
-def _transitions(classes: np.ndarray) -> np.ndarray:
-    return np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=CLASSES * CLASSES)
+def _transitions(classes: np.ndarray, kinds: int) -> np.ndarray:
+    return np.bincount(classes[:-1] * kinds + classes[1:], minlength=kinds * kinds)
 
 
 def fit_log_bilinear(counts: np.ndarray, width: int = 24, noise: float = 20.0, steps: int = 400) -> np.ndarray:
@@ -213,26 +216,27 @@ def fit_language_model(docs: DataFrame, head_words: int = HEAD_WORDS) -> Languag
     counts = stage(count_words(docs), "words")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = frequent_words(counts, head_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words, seen = [bytes(word) for word in top["word"]], top["n"].to_numpy(np.int64)
-    if END not in words:
-        words, seen = [*words, END], np.append(seen, 0)
-    classes = np.array([i if i < OWN_CLASSES else shared_class(w) for i, w in enumerate(words)])
-    classes[words.index(END)] = min(words.index(END), OWN_CLASSES - 1)
-    classes = np.append(classes, np.arange(OWN_CLASSES, CLASSES))
+    ends = int(top["n"][top["word"] == END].sum())
+    top = top[top["word"] != END]
+    # The end comes first, so that it has a class of its own however long the texts are.
+    words, seen = [END, *map(bytes, top["word"])], np.append(ends, top["n"].to_numpy(np.int64))
+    own = min(len(words), 1 + int(total[1] ** GROWTH))
+    classes = np.array([i if i < own else own + shared_class(w) for i, w in enumerate(words)])
+    classes = np.append(classes, own + np.arange(SHARED_CLASSES))
 
     # Size of each shared class: the words seen here, and all the others by the same rule.
     last = F.when(F.length("word") > 3, F.substring("word", -3, 3)).otherwise(F.col("word"))
-    sizes = counts.groupBy((F.lit(OWN_CLASSES) + F.crc32(last) % SHARED_CLASSES).alias("class"))
+    sizes = counts.groupBy((F.crc32(last) % SHARED_CLASSES).alias("class"))
     sizes = sizes.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
-    of_class = np.zeros((2, CLASSES))
+    of_class = np.zeros((2, SHARED_CLASSES))
     of_class[:, sizes["class"].to_numpy(np.int64)] = sizes[["n", "distinct"]].to_numpy(float).T
-    for word, n, own in zip(words, seen, classes):
-        if own < OWN_CLASSES and n:
+    for word, n in zip(words[:own], seen):
+        if n:
             of_class[:, shared_class(word)] -= n, 1
     whole = np.log10(np.maximum(of_class.sum(0), 0) + 1)
 
     log_counts = np.append(np.log10(seen + 1), np.zeros(SHARED_CLASSES))
-    shares = np.where(classes < OWN_CLASSES, 0.0, log_counts - whole[classes])
+    shares = np.where(classes < own, 0.0, log_counts - whole[np.maximum(classes - own, 0)])
     sent = _Words(docs.sparkSession.sparkContext.broadcast(words))
     transitions = fit_log_bilinear(count_transitions(docs, sent, classes))
     return LanguageModel(int(total[0]), int(total[1]), sent, counts, transitions, classes, log_counts, shares)

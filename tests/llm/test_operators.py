@@ -257,23 +257,26 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
         assert np.mean([row["predicted"] == labels[row["doc_id"]][label] for row in held_out]) > 0.95
 
 
-def test_toxic_words_are_learned_per_language(spark):
-    # Languages and insults are made up: words on zorb- mark toxic texts in one language and are harmless in the other.
+def test_toxic_words_are_learned_from_the_texts_alone(spark):
+    # Languages and insults are made up: each language has insults of its own, which clean texts hold now and then.
     rows, labels = [], []
     for i in range(900):
         toxic, lang = i % 9 == 0, "ab"[i % 2]
-        words = sentence(i, 120).split()
-        if toxic or lang == "b":
-            words[10:100:30] = [f"zorb{WORDS[(i + k) % 6].lower()}" for k in range(3)]
-        if toxic and lang == "b":
-            words[20:110:30] = [f"quim{WORDS[(i + k) % 6].lower()}" for k in range(3)]
-        rows.append((i, " ".join(words), lang))
+        words = [word if lang == "a" else f"{word}o" for word in sentence(i, 120).split()]
+        insult = {"a": "zorb", "b": "quim"}[lang]
+        for k in range(6 if toxic else i % 7 == 0):
+            words[10 + 15 * k] = f"{insult}{WORDS[(i + k) % 6].lower()}"
+        rows.append((i, " ".join(words), lang, "s"))
         labels.append((i, int(toxic)))
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    scored = toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
-    held_out = [row for row in scored.collect() if row["held_out"]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    marks = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    scored = toxicity.score_toxicity(docs, marks).collect()
+    held_out = [row for row in scored if row["held_out"]]
     assert len(held_out) > 100
     assert all(row["predicted"] == labels[row["doc_id"]][1] for row in held_out)
+    # Nothing but the text is read for a score.
+    renamed = docs.selectExpr("doc_id", "text", "'c' AS lang", "cast(doc_id AS string) AS source")
+    assert {(r["doc_id"], r["score"]) for r in toxicity.score_toxicity(renamed, marks).collect()} == {(r["doc_id"], r["score"]) for r in scored}
 
 
 def test_empty_tables(spark, no_docs):
