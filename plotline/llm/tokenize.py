@@ -17,6 +17,8 @@ from plotline.llm.shared import Memo
 #: Letters and digits assigned so long ago that their classes do not depend on a library's Unicode version.
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥"
 DIGITS = "0-9²³¹¼½¾"
+#: Words, and pieces of words, whose ids a worker remembers.
+WORDS_HELD = 300_000
 #: Texts of these and of ASCII, Latin-1 and dash or quotation characters. Python's patterns
 #: count four control characters as white space, which tokenizers do not.
 SETTLED = re.compile(rf"[\x00-\x1b\x20-\xff\u2010-\u2027{LETTERS}]*")
@@ -52,8 +54,8 @@ class TextTokenizer:
             self.cut = BYTE_LEVEL_PIECES.findall
         self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)").search
         self.symbols = dict(enumerate(byte_symbols()))
-        self.pieces = Memo(self._piece)
-        self.words = Memo(self._word)
+        self.pieces = Memo(self._piece, WORDS_HELD)
+        self.words = Memo(self._word, WORDS_HELD)
 
     def _piece(self, piece: str) -> bytes:
         symbols = piece.encode().decode("latin-1").translate(self.symbols)
