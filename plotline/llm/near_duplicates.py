@@ -9,15 +9,20 @@ coordinate with the probability of their weighted Jaccard similarity.
 Bands of coordinates are joined to find candidates. In each bucket the text that
 shares most buckets is the leader: for a family of edited copies that is the text
 they derive from. Every other text of the bucket is compared with the leader on
-its whole shingle set. Texts that are not similar to it go on: a few are compared with
-each other. More than that share a common passage rather than a text, so they are
-dealt to new buckets by two bands at once, which similar texts share as well but
-others hardly ever do. So a bucket of n texts costs about n comparisons, not n
-squared, and equal texts are compared once. The search ends after `ROUNDS` rounds.
+its whole shingle set. So a bucket of n texts costs about n comparisons, not n
+squared, and equal texts are compared once.
+
+That leaves buckets whose texts are not all connected yet. Their texts are matched
+by their rarest shingles: two sets as similar as required share one among the first
+few of both, if all sets are sorted alike, and its places tell how much the sets can
+still have in common. Texts that only share a passage or a template rarely pass this
+test, and no pair that is similar fails it. So the only links that can be missed are
+those of two texts without a common band.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,11 +39,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Shingles whose darts are thrown together.
 CHUNK = 400_000
-#: After the first round, buckets of at most so many texts are compared pair by pair.
-SMALL_BUCKET = 16
-#: In families of texts that are all just below the threshold every round settles few texts, so the
-#: search ends here. By then each text was compared with the leaders of all its buckets.
-ROUNDS = 2
 #: Shingle sets up to this size are sent to all workers; larger ones are joined by a shuffle.
 SETS_BYTES = 16 << 20
 
@@ -146,19 +146,29 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return source.select("doc_id", F.xxhash64("text").alias("node"), F.col("text").cast("binary").alias("text"))
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held = [np.unique((shingles(t.as_py()) >> np.uint64(32)).astype(np.uint32).view(np.int32)) for t in batch["text"]]
+        held = pa.array(held, pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), held], ["node", "shingles"])
+
+
+def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and its shingles (32-bit hashes), one row for each of the given texts."""
+    wanted = _hashed(docs).join(broadcast_if_small(nodes), "node", "left_semi")
+    # Copies of a text give the same set, so any one of them will do.
+    sets = wanted.mapInArrow(_sets, "node bigint, shingles array<int>").groupBy("node")
+    return stage(sets.agg(F.first("shingles").alias("shingles")), "shingles")
+
+
 def compare(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Which of the pairs (node, leader) are similar, by their whole shingle sets: adds `linked`."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.unique(shingles(t.as_py()) >> np.uint64(32)).astype("<u4").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(held, pa.binary())], ["node", "shingles"])
-
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for a, b in zip(batch["a"], batch["b"]):
-                a, b = np.frombuffer(a.as_buffer(), "<u4"), np.frombuffer(b.as_buffer(), "<u4")
+                a, b = a.values.to_numpy(), b.values.to_numpy()
                 small, large = sorted((len(a), len(b)))
                 both = len(np.intersect1d(a, b, assume_unique=True)) if small >= similarity * large - 1e-9 else 0
                 linked.append(both >= similarity * (len(a) + len(b) - both) - 1e-9)
@@ -166,12 +176,7 @@ def compare(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -
             yield pa.RecordBatch.from_arrays(columns, ["node", "leader", "linked"])
 
     nodes = stage(pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct(), "compared")
-    wanted = _hashed(docs).join(broadcast_if_small(nodes), "node", "left_semi")
-    # Copies of a text give the same set, so any one of them will do.
-    held = wanted.mapInArrow(sets, "node bigint, shingles binary").groupBy("node").agg(
-        F.first("shingles").alias("shingles")
-    )
-    held = stage(held, "shingles")
+    held = shingle_sets(docs, nodes)
     first = held.withColumnRenamed("shingles", "a")
     second = held.select(F.col("node").alias("leader"), F.col("shingles").alias("b"))
     both = pairs.join(broadcast_if_small(first, SETS_BYTES), "node")
@@ -183,42 +188,71 @@ def links(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY)
     """Pairs (node, leader) of similar texts that connect every group of near duplicates."""
     nodes = sketches.groupBy("node").agg(F.first("keys").alias("keys"))
     rows = stage(nodes.select("node", F.explode("keys").alias("key")), "bands")
-    found, small = None, 0
-    for turn in range(ROUNDS):
-        sizes = stage(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
-        if sizes.isEmpty():
-            break
-        members = stage(rows.join(broadcast_if_small(sizes), "key"), "members")
-        large = members.where(F.col("size") > small)
-        scores = stage(large.groupBy("node").agg(F.sum("size").alias("score")), "scores")
-        scored = large.join(broadcast_if_small(scores), "node")
-        leaders = scored.groupBy("key").agg(F.max(F.struct("score", "node"))["node"].alias("leader"))
-        followers = large.join(broadcast_if_small(stage(leaders, "leaders")), "key").where("node <> leader")
-        followers = stage(followers.select("node", "key", "leader"), "followers")
-        pairs = followers.select("node", "leader")
-        if small:
-            few = members.where(F.col("size") <= small).select("key", "node")
-            others = few.withColumnRenamed("node", "leader")
-            pairs = pairs.unionByName(few.join(others, "key").where("node < leader").select("node", "leader"))
-        judged = stage(compare(docs, pairs.distinct(), similarity), "judged")
-        linked = judged.where("linked").select("node", "leader")
-        found = linked if found is None else found.unionByName(linked)
-        apart = judged.where("not linked").select("node", "leader")
-        if turn + 1 < ROUNDS:
-            rest = stage(followers.join(broadcast_if_small(apart), ["node", "leader"]).select("node", "key"), "apart")
-            rows = rest if small else _split_large(rest, SMALL_BUCKET)
-            small = SMALL_BUCKET
-    return rows.selectExpr("node", "node AS leader").limit(0) if found is None else stage(found.distinct(), "links")
-
-
-def _split_large(rows: DataFrame, small: int) -> DataFrame:
-    """The rows (node, key) of small buckets, and for each two large buckets of a node one row for both."""
-    sizes = stage(rows.groupBy("key").agg((F.count("*") > small).alias("large")), "sizes")
-    marked = stage(rows.join(broadcast_if_small(sizes), "key"), "marked")
-    keys = marked.where("large").groupBy("node").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-    both = "flatten(transform(keys, (a, i) -> transform(slice(keys, i + 2, size(keys)), b -> xxhash64(a, b))))"
-    split = keys.select("node", F.explode(F.expr(both)).alias("key"))
-    return stage(marked.where("not large").select("node", "key").unionByName(split), "bands")
+    sizes = stage(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+    members = stage(rows.join(broadcast_if_small(sizes), "key"), "members")
+    scores = stage(members.groupBy("node").agg(F.sum("size").alias("score")), "scores")
+    scored = members.join(broadcast_if_small(scores), "node")
+    leaders = scored.groupBy("key").agg(F.max(F.struct("score", "node"))["node"].alias("leader"))
+    followers = members.join(broadcast_if_small(stage(leaders, "leaders")), "key").where("node <> leader")
+    pairs = stage(followers.select("node", "leader").distinct(), "followers")
+    found = stage(compare(docs, pairs, similarity).where("linked").select("node", "leader"), "links")
+
+    labels = components(found)
+    labelled = members.join(broadcast_if_small(labels), "node", "left")
+    labelled = stage(labelled.select("key", "node", F.coalesce("label", "node").alias("label")), "labelled")
+    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    apart = stage(apart.select("key"), "apart")
+    rest = labelled.join(broadcast_if_small(apart), "key", "left_semi").select("node", "label").distinct()
+    pairs = stage(rare_matches(docs, stage(rest, "rest"), similarity), "matches")
+    more = compare(docs, pairs, similarity).where("linked").select("node", "leader")
+    return found.unionByName(stage(more, "links"))
+
+
+def rare_matches(docs: DataFrame, nodes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (node, leader) of texts that may be similar, out of `nodes` (node, label); labels of a pair differ.
+
+    No similar pair is missing. Shingles are sorted by how many texts hold them. Those of one text only come first
+    and match nothing, so they are counted, but not joined.
+    """
+    sets = shingle_sets(docs, nodes.select("node"))
+    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = held.join(common, "shingle").groupBy("node", "size")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    # A text meets longer ones by its first `short` shingles, and shorter ones by its first `long`.
+    share = similarity / (1 + similarity)
+    ranked = ranked.select(
+        "node",
+        "size",
+        "common",
+        (F.col("size") - F.size("common")).alias("own"),
+        (F.col("size") - F.ceil(2 * share * F.col("size") - 1e-9) + 1).alias("short"),
+        (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int").alias("long"),
+    ).where("own < long")
+    first = ranked.select("node", "size", "own", "short", F.posexplode(F.expr("slice(common, 1, long - own)")))
+    first = first.join(broadcast_if_small(nodes), "node").select(
+        "node",
+        "label",
+        "size",
+        F.col("col.shingle").alias("shingle"),
+        (F.col("own") + F.col("pos")).alias("place"),
+        "short",
+        # Sizes of similar texts lie in the same step or in neighbouring ones.
+        F.floor(F.log("size") / math.log(1.01 / similarity)).alias("step"),
+    )
+    first = stage(first, "rare")
+    longer = first.select("shingle", "step", *(F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "place")))
+    shorter = first.where("place < short").withColumn("step", F.explode(F.array("step", F.col("step") + 1)))
+    both = shorter.join(longer, ["shingle", "step"]).where(
+        (F.col("label") != F.col("label_b"))
+        & (F.struct("size", "node") < F.struct("size_b", "node_b"))
+        & (F.col("size") >= similarity * F.col("size_b") - 1e-9)
+        & (
+            F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+            >= share * (F.col("size") + F.col("size_b")) - 1e-9
+        )
+    )
+    return both.select("node", F.col("node_b").alias("leader")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -156,6 +156,48 @@ def test_near_copies(docs):
     assert all(found[k]["class_size"] == 1 for k in (9, 10, 11, 12, None))
 
 
+def test_every_similar_pair_shares_a_group(spark):
+    """Chains, families of edited copies, and texts around one long passage, against all pairs."""
+    rng = random.Random(5)
+
+    def prose(n):
+        return [f"w{rng.randrange(5000)}" for _ in range(n)]
+
+    def changed(words, edits):
+        words = list(words)
+        for at in rng.sample(range(len(words)), edits):
+            words[at] = f"e{rng.randrange(10**9)}"
+        return words
+
+    made = []
+    for _ in range(12):  # copies of a leader, and copies of such a copy that are too far from the leader
+        leader = prose(200)
+        copies = [changed(leader, 2) for _ in range(10)]
+        made += [leader, *copies, *(changed(copy, 3) for copy in copies[:4])]
+    passage = prose(150)
+    made += [passage + prose(rng.randrange(25, 60)) for _ in range(120)]  # mostly just below the threshold
+    made += [changed(text, 1) for text in made[-20:]]
+    chain = [prose(120)]
+    for _ in range(15):
+        chain.append(changed(chain[-1], 2))
+    made += chain
+
+    rows = [(i, " ".join(words)) for i, words in enumerate(made)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in made]
+    group = list(range(len(made)))
+    similar = 0
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if both >= 0.8 * (len(a) + len(sets[j]) - both) - 1e-9:
+                similar += 1
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    assert similar > 300
+    assert [row["class_id"] for row in sorted(found)] == group
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     elements = rng.integers(0, 2**63, 900).astype(np.uint64)
