@@ -38,7 +38,7 @@ SIMILARITY = 0.8
 #: A pair at the similarity threshold shares a band with a probability of 0.9996.
 BANDS, ROWS = 20, 5
 #: Shingles whose darts are thrown together.
-CHUNK = 400_000
+CHUNK = 200_000
 #: Shingle sets up to this size are sent to all workers; larger ones are joined by a shuffle.
 SETS_BYTES = 16 << 20
 

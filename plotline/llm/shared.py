@@ -110,7 +110,7 @@ class Memo(dict):
     _every: list[weakref.ref] = []
     _module = ""
 
-    def __init__(self, function: Callable, limit: int = 1_000_000):
+    def __init__(self, function: Callable, limit: int = 300_000):
         super().__init__()
         self.function, self.limit = function, limit
         Memo._every.append(weakref.ref(self))
