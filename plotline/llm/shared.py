@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import atexit
-import tempfile
 import uuid
 import weakref
-import zipfile
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.functions.plan import broadcast_if_small
+from plotline.session import ship_package
 from plotline.sources.store import shared_dir
 
 __all__ = ["Memo", "broadcast_if_small", "fold", "read_documents", "ship_package", "stage", "staging_path", "texts"]
 
 #: Folder of this process under each shared folder, removed when the process ends.
 _folders: dict[str, str] = {}
-#: Applications whose workers have this package.
-_shipped: set[str] = set()
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -55,19 +51,6 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, which may not find it where the session was started."""
-    context = spark.sparkContext
-    if context.applicationId not in _shipped:
-        package = Path(__file__).parents[1]
-        archive = Path(tempfile.mkdtemp(prefix="package-"), f"{package.name}.zip")
-        with zipfile.ZipFile(archive, "w") as file:
-            for module in sorted(package.rglob("*.py")):
-                file.write(module, module.relative_to(package.parent))
-        context.addPyFile(str(archive))
-        _shipped.add(context.applicationId)
-
-
 def texts(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """doc_id and text (null: empty) only, so no other column of the input can clash."""
     ship_package(docs.sparkSession)
