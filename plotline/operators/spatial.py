@@ -17,10 +17,12 @@ Each (left, right) pair then meets in exactly one (cell, left salt, right salt)
 task, and no task holds more than about salt_rows x salt_rows candidate pairs.
 Adaptive execution can split any remaining skewed partitions further.
 
-Neighbour counts do not need the pairs. Points are gathered in small cells, each
-with the bounds of its points, and the radius join runs over cells. A cell that
-lies in range as a whole adds its number of points; only cells that the edge of
-the range crosses are compared point by point.
+Neighbour counts do not need the pairs. Apartments are gathered in blocks about as
+wide as the radius, amenities in small cells, and the radius join runs over blocks
+and cells. A cell that lies in range of a whole block adds its number of points.
+All other cells in reach send their points to the block, where one task counts them
+for all its apartments. So an apartment is shuffled once, and an amenity once for
+each of the few blocks around it, however dense the register is.
 """
 
 from __future__ import annotations
@@ -28,9 +30,12 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from plotline.functions.geo import (
     BOX_DLAT,
@@ -40,7 +45,9 @@ from plotline.functions.geo import (
     sql_gps_parts,
     sql_planar_distance,
 )
+from plotline.functions.ranges import sums_in_range
 from plotline.operators.cleaning import LATEST_IMPORT_ROWS_SQL
+from plotline.session import ship_package
 
 DEFAULT_KM = 7.0
 DEFAULT_BOX = (Decimal(BOX_DLAT), Decimal(BOX_DLON))
@@ -215,16 +222,23 @@ def count_within_radius(
 ) -> DataFrame:
     """Amenities within km of each located apartment, for every property row.
 
-    `cells` small cells lie along the radius; dense registers gain from more.
+    `cells` small cells of amenities lie along the radius. A block with more than
+    `salt_rows` apartments is divided into smaller ones.
 
     0 for a located apartment with none in range; null for amenity rows and
     apartments missing a coordinate. Stored counts are ignored.
     """
-    return _attach_counts(properties, _neighbour_counts(properties, km, box, salt_rows, cells))
+    keys = ["id", "dataset"]
+    apartments = located_points(properties, "apartment").select(*keys, "lat", "lon")
+    amenities = located_points(properties, "amenity").groupBy("lat", "lon").agg(F.count("*").alias("n"))
+    counted = sums_within_radius(apartments, amenities, keys, km, box, salt_rows, cells).withColumnRenamed("n", "amenity_count")
+    located_apartment = (F.col("dataset") == "apartment") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    others = properties.filter(~F.coalesce(located_apartment, F.lit(False)))
+    return counted.unionByName(others.select(*keys, F.lit(None).cast("bigint").alias("amenity_count")))
 
 
 def _cell_bounds(points: DataFrame, count: Column) -> DataFrame:
-    """One row per small cell: its points' bounds and number, and the corner that stands for it."""
+    """One row per cell: its points' bounds and number, and the corner that stands for it."""
     bounds = points.groupBy("cell").agg(
         F.min("lat").cast("double").alias("south"),
         F.max("lat").cast("double").alias("north"),
@@ -269,64 +283,65 @@ def _cell_ranges(km: float, box: tuple[Decimal, Decimal] | None) -> tuple[Column
     return every, some
 
 
-def _neighbour_counts(
-    points: DataFrame, km: float, box: tuple[Decimal, Decimal] | None, salt_rows: int, cells: int = COUNT_CELLS
+def _in_blocks(places: DataFrame, size: tuple[float, float], most: int) -> DataFrame:
+    """Places with the `cell` that they are counted in; one of more than `most` places is halved, both ways, until few are left."""
+    at = [_cell(F.col(c), s) for c, s in zip(("lat", "lon"), size)]
+    placed = places.withColumns({"_y": at[0], "_x": at[1]})
+    crowded = placed.groupBy("_y", "_x").agg(F.count("*").alias("_n")).where(F.col("_n") > most)
+    crowded = crowded.select("_y", "_x", F.ceil(F.log2(F.col("_n") / most) / 2).cast("int").alias("_halved"))
+    parts = F.pow(F.lit(2.0), F.coalesce("_halved", F.lit(0)))
+    inner = [F.floor(F.col(c).cast("double") / F.lit(s) * parts).cast("long") for c, s in zip(("lat", "lon"), size)]
+    cell = F.struct(F.coalesce("_halved", F.lit(0)).alias("halved"), inner[0].alias("y"), inner[1].alias("x"))
+    return placed.join(F.broadcast(crowded), ["_y", "_x"], "left").withColumn("cell", cell).drop("_y", "_x", "_halved")
+
+
+def sums_within_radius(
+    places: DataFrame,
+    points: DataFrame,
+    keys: list[str],
+    km: float = DEFAULT_KM,
+    box: tuple[Decimal, Decimal] | None = DEFAULT_BOX,
+    salt_rows: int = DEFAULT_SALT_ROWS,
+    cells: int = COUNT_CELLS,
 ) -> DataFrame:
-    """l_id, l_dataset and _n, the amenities in range, for located apartments that may have any."""
-    size = (km / KM_PER_DEGREE / cells, 1.5 * km / KM_PER_DEGREE / cells)
-    cell = F.struct(_cell(F.col("lat"), size[0]).alias("y"), _cell(F.col("lon"), size[1]).alias("x")).alias("cell")
-    apartments = located_points(points, "apartment").select("id", "dataset", "lat", "lon", cell)
-    amenities = located_points(points, "amenity").groupBy("lat", "lon").agg(F.count("*").alias("n")).select("*", cell)
-    exact = box is not None and _is_fixed_point(points)
-
-    # Two points differ from their cells' corners by up to a cell's size.
-    reach = km + 1.01 * KM_PER_DEGREE * math.hypot(*size)
-    wide_box = None if box is None else tuple(Decimal(float(b) + 1.01 * s) for b, s in zip(box, size))
+    """The keys of every place and `n`, the sum of `n` over the points in its range.
+
+    places hold the keys, lat and lon; points lat, lon and a whole number n. No coordinate is null.
+    """
+    exact = box is not None and _is_fixed_point(places) and _is_fixed_point(points)
+    block = (km / KM_PER_DEGREE, 1.5 * km / KM_PER_DEGREE)
+    small = tuple(side / cells for side in block)
+    places = _in_blocks(places, block, salt_rows)
+    points = points.withColumn("cell", F.struct(*(_cell(F.col(c), s).alias(a) for c, s, a in zip(("lat", "lon"), small, "yx"))))
+
+    # Two points differ from the corners of their block and cell by up to a block's size.
+    reach = km + 1.01 * KM_PER_DEGREE * math.hypot(*block)
+    wide_box = None if box is None else tuple(Decimal(float(b) + 1.01 * s) for b, s in zip(box, block))
     carry = ("south", "north", "west", "east")
-    left = _cell_bounds(apartments, F.count("*"))
-    right = _cell_bounds(amenities, F.sum("n"))
-    near = radius_pairs_raw(
-        left, right, ["cell", *carry], ["cell", *carry], reach, wide_box, salt_rows=salt_rows, right_carry=("n",)
-    )
+    left, right = _cell_bounds(places, F.count("*")), _cell_bounds(points, F.sum("n"))
+    near = radius_pairs_raw(left, right, ["cell", *carry], ["cell", *carry], reach, wide_box, salt_rows=salt_rows, right_carry=("n",))
     every, some = _cell_ranges(km, box)
-    # A cell's range has a bounded number of small cells on its edge.
-    ranges = near.filter(some).groupBy(F.col("l_cell").alias("cell")).agg(
-        F.coalesce(F.sum(F.when(every, F.col("r_n"))), F.lit(0)).alias("whole"),
-        F.collect_list(F.when(~every, F.col("r_cell"))).alias("edge"),
-    )
-    compared = apartments.join(ranges, "cell").select(
-        F.col("id").alias("l_id"),
-        F.col("dataset").alias("l_dataset"),
-        *_coords("l", exact),
-        F.cos(F.radians(F.col("lat").cast("double"))).alias("l_cos"),
-        "whole",
-        F.explode_outer("edge").alias("r_cell"),
-    )
-    others = amenities.select(F.col("cell").alias("r_cell"), *_coords("r", exact), "n")
-    distance = planar_distance_km_cos(F.col("l_lat"), F.col("l_lon"), F.col("l_cos"), F.col("r_lat"), F.col("r_lon"))
-    hit = _inside_box(box, exact) & (distance <= F.lit(km))
-    return (
-        compared.join(others, "r_cell", "left")
-        .groupBy("l_id", "l_dataset")
-        .agg((F.max("whole") + F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0))).alias("_n"))
-    )
+    near = near.filter(some).select("l_cell", "r_cell", every.alias("whole"), "r_n")
 
+    # Cells in range of the whole block come as one sum, without a position.
+    position = [F.col(c).cast("double").alias(c) for c in ("lat", "lon")]
+    whole = near.where("whole").groupBy(F.col("l_cell").alias("cell")).agg(F.sum("r_n").alias("n"))
+    edge = near.where("NOT whole").join(points.withColumnRenamed("cell", "r_cell"), "r_cell")
+    others = edge.select(F.col("l_cell").alias("cell"), *position, F.col("n").cast("bigint").alias("n"))
+    others = others.unionByName(whole, allowMissingColumns=True)
+    placed = places.select("cell", *keys, *position, F.cos(F.radians(F.col("lat").cast("double"))).alias("cosine"))
+    sides = (math.inf, math.inf) if box is None else tuple(map(float, box))
 
-def _attach_counts(points: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every row with its count: only located apartments meet the counts in a
-    join; all other rows get null without being shuffled."""
-    keys = ["id", "dataset"]
-    located_apartment = (F.col("dataset") == "apartment") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    others = points.filter(~F.coalesce(located_apartment, F.lit(False))).select(
-        *keys, F.lit(None).cast("bigint").alias("amenity_count")
-    )
-    counted = (
-        points.filter(located_apartment)
-        .select(*keys)
-        .join(counts, (F.col("id") == F.col("l_id")) & (F.col("dataset") == F.col("l_dataset")), "left")
-        .select(*keys, F.coalesce("_n", F.lit(0)).cast("bigint").alias("amenity_count"))
-    )
-    return counted.unionByName(others)
+    def count(here: pa.Table, there: pa.Table) -> pa.Table:
+        lat, lon, cosine = (here[c].to_numpy() for c in ("lat", "lon", "cosine"))
+        single = there.filter(pc.is_valid(there["lat"]))
+        weights = np.stack([single[c].to_numpy().astype(float) for c in ("lat", "lon", "n")])
+        everywhere = (pc.sum(there["n"]).as_py() or 0) - (pc.sum(single["n"]).as_py() or 0)
+        return here.select(keys).append_column("n", pa.array(everywhere + sums_in_range(lat, lon, cosine, weights, km, sides, exact)))
+
+    ship_package(places.sparkSession)
+    schema = StructType([*(placed.schema[key] for key in keys), StructField("n", LongType())])
+    return placed.groupBy("cell").cogroup(others.groupBy("cell")).applyInArrow(count, schema)
 
 
 def radius_pairs(
@@ -430,7 +445,7 @@ def count_within_radius_points(points: DataFrame, km: float = DEFAULT_KM, salt_r
 
     points carry id, dataset, lat, lon (null when not located).
     """
-    return _attach_counts(points, _neighbour_counts(points, km, None, salt_rows))
+    return count_within_radius(points, km, None, salt_rows)
 
 
 # The same query as plain SQL (DuckDB dialect) over the raw tables, used to check results

@@ -17,7 +17,7 @@ from plotline import schemas
 from plotline.operators.cleaning import clean_text_columns, invalid_import_rows, latest_import_rows, type_clean_rows
 from plotline.operators.linking import with_territory_key
 from plotline.operators.merge import import_source, upsert_preserve
-from plotline.operators.spatial import DEFAULT_BOX, DEFAULT_KM, count_within_radius, located_points, radius_pairs_raw
+from plotline.operators.spatial import DEFAULT_BOX, DEFAULT_KM, count_within_radius, located_points, sums_within_radius
 from plotline.plans.refresh import REFRESH_PROPERTIES_SQL
 from plotline.sources.store import TableStore
 
@@ -36,10 +36,8 @@ def _moved(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _corrections(apartments: DataFrame, moved: DataFrame) -> DataFrame:
     """id, dataset and `more`: by how much the counts of these apartments change."""
-    spots = moved.withColumn("spot", F.xxhash64("lat", "lon"))
-    pairs = radius_pairs_raw(apartments, spots, KEY, ["spot"], DEFAULT_KM, DEFAULT_BOX, right_carry=("n",))
-    found = pairs.groupBy("l_id", "l_dataset").agg(F.sum("r_n").alias("more")).where("more <> 0")
-    return found.select(F.col("l_id").alias("id"), F.col("l_dataset").alias("dataset"), "more")
+    found = sums_within_radius(apartments, moved, KEY, DEFAULT_KM, DEFAULT_BOX).where("n <> 0")
+    return found.withColumnRenamed("n", "more")
 
 
 def _same_place(a: str, b: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from plotline.functions.ranges import nearest_points, sums_in_range
 from plotline.operators.nearest import nearest_amenities
+from plotline.operators.spatial import count_within_radius
 
 
 def draw(count: int, south: float, extent: float, seed: int):
@@ -28,7 +29,7 @@ def test_equal_to_all_distances(south, box):
     assert (ids == km.argmin(axis=1)).all() and np.allclose(distances, km.min(axis=1))
 
 
-@pytest.mark.parametrize("find", [nearest_amenities])
+@pytest.mark.parametrize("find", [count_within_radius, nearest_amenities])
 def test_an_apartment_is_shuffled_once_or_twice_however_many_amenities_are_near(spark, find):
     apartments = spark.range(50).select("id", F.lit("apartment").alias("dataset"), (50 + F.rand(1) / 50).alias("lat"), (14 + F.rand(2) / 50).alias("lon"))
     amenities = spark.range(3000).select("id", F.lit("amenity").alias("dataset"), (50 + F.rand(3) / 50).alias("lat"), (14 + F.rand(4) / 50).alias("lon"))
