@@ -20,9 +20,11 @@ Adaptive execution can split any remaining skewed partitions further.
 Neighbour counts do not need the pairs. Apartments are gathered in blocks about as
 wide as the radius, amenities in small cells, and the radius join runs over blocks
 and cells. A cell that lies in range of a whole block adds its number of points.
-All other cells in reach send their points to the block, where one task counts them
-for all its apartments. So an apartment is shuffled once, and an amenity once for
-each of the few blocks around it, however dense the register is.
+All other cells in reach send their points to the block, packed in one row for each
+cell, where one task counts them for all its apartments. Crowded blocks are divided,
+and crowded cells with them: the smaller a block, the fewer cells are only partly in
+range of it. So an apartment is shuffled once, and an amenity once for each of the few
+blocks whose range ends near it.
 """
 
 from __future__ import annotations
@@ -283,8 +285,8 @@ def _cell_ranges(km: float, box: tuple[Decimal, Decimal] | None) -> tuple[Column
     return every, some
 
 
-def _in_blocks(places: DataFrame, size: tuple[float, float], most: int) -> DataFrame:
-    """Places with the `cell` that they are counted in; one of more than `most` places is halved, both ways, until few are left."""
+def _in_cells(places: DataFrame, size: tuple[float, float], most: int) -> DataFrame:
+    """Places with their `cell`; one of more than `most` places is halved, both ways, until few are left."""
     at = [_cell(F.col(c), s) for c, s in zip(("lat", "lon"), size)]
     placed = places.withColumns({"_y": at[0], "_x": at[1]})
     crowded = placed.groupBy("_y", "_x").agg(F.count("*").alias("_n")).where(F.col("_n") > most)
@@ -295,6 +297,40 @@ def _in_blocks(places: DataFrame, size: tuple[float, float], most: int) -> DataF
     return placed.join(F.broadcast(crowded), ["_y", "_x"], "left").withColumn("cell", cell).drop("_y", "_x", "_halved")
 
 
+def points_by_block(
+    blocks: DataFrame, points: DataFrame, km: float, box: tuple[Decimal, Decimal] | None, salt_rows: int, cells: int
+) -> DataFrame:
+    """What each block (`cell`) has to know of the points around it.
+
+    One row holds `whole`, the sum of n over the cells in range of the whole block. The others hold the points of a cell
+    that is partly in range, as arrays lat, lon and n.
+    """
+    block = _block_size(km)
+    small = tuple(side / cells for side in block)
+    # A cell may be as crowded as it would be in a block of salt_rows points, so it shrinks as the blocks do.
+    points = _in_cells(points, small, max(1, salt_rows // cells**2))
+
+    # Two points differ from the corners of their block and cell by up to a block's size.
+    reach = km + 1.01 * KM_PER_DEGREE * math.hypot(*block)
+    wide_box = None if box is None else tuple(Decimal(float(b) + 1.01 * s) for b, s in zip(box, block))
+    carry = ("south", "north", "west", "east")
+    left, right = _cell_bounds(blocks, F.count("*")), _cell_bounds(points, F.sum("n"))
+    near = radius_pairs_raw(left, right, ["cell", *carry], ["cell", *carry], reach, wide_box, salt_rows=salt_rows, right_carry=("n",))
+    every, some = _cell_ranges(km, box)
+    near = near.filter(some).select(F.col("l_cell").alias("cell"), "r_cell", every.alias("whole"), "r_n")
+
+    point = F.struct(*(F.col(c).cast("double").alias(c) for c in ("lat", "lon")), F.col("n").cast("bigint").alias("n"))
+    packed = points.groupBy(F.col("cell").alias("r_cell")).agg(F.collect_list(point).alias("points"))
+    packed = packed.select("r_cell", "points.lat", "points.lon", "points.n")
+    partly = near.where("NOT whole").join(packed, "r_cell").select("cell", "lat", "lon", "n")
+    whole = near.where("whole").groupBy("cell").agg(F.sum("r_n").alias("whole"))
+    return partly.unionByName(whole, allowMissingColumns=True)
+
+
+def _block_size(km: float) -> tuple[float, float]:
+    return km / KM_PER_DEGREE, 1.5 * km / KM_PER_DEGREE
+
+
 def sums_within_radius(
     places: DataFrame,
     points: DataFrame,
@@ -309,35 +345,17 @@ def sums_within_radius(
     places hold the keys, lat and lon; points lat, lon and a whole number n. No coordinate is null.
     """
     exact = box is not None and _is_fixed_point(places) and _is_fixed_point(points)
-    block = (km / KM_PER_DEGREE, 1.5 * km / KM_PER_DEGREE)
-    small = tuple(side / cells for side in block)
-    places = _in_blocks(places, block, salt_rows)
-    points = points.withColumn("cell", F.struct(*(_cell(F.col(c), s).alias(a) for c, s, a in zip(("lat", "lon"), small, "yx"))))
-
-    # Two points differ from the corners of their block and cell by up to a block's size.
-    reach = km + 1.01 * KM_PER_DEGREE * math.hypot(*block)
-    wide_box = None if box is None else tuple(Decimal(float(b) + 1.01 * s) for b, s in zip(box, block))
-    carry = ("south", "north", "west", "east")
-    left, right = _cell_bounds(places, F.count("*")), _cell_bounds(points, F.sum("n"))
-    near = radius_pairs_raw(left, right, ["cell", *carry], ["cell", *carry], reach, wide_box, salt_rows=salt_rows, right_carry=("n",))
-    every, some = _cell_ranges(km, box)
-    near = near.filter(some).select("l_cell", "r_cell", every.alias("whole"), "r_n")
-
-    # Cells in range of the whole block come as one sum, without a position.
+    places = _in_cells(places, _block_size(km), salt_rows)
+    others = points_by_block(places, points, km, box, salt_rows, cells)
     position = [F.col(c).cast("double").alias(c) for c in ("lat", "lon")]
-    whole = near.where("whole").groupBy(F.col("l_cell").alias("cell")).agg(F.sum("r_n").alias("n"))
-    edge = near.where("NOT whole").join(points.withColumnRenamed("cell", "r_cell"), "r_cell")
-    others = edge.select(F.col("l_cell").alias("cell"), *position, F.col("n").cast("bigint").alias("n"))
-    others = others.unionByName(whole, allowMissingColumns=True)
     placed = places.select("cell", *keys, *position, F.cos(F.radians(F.col("lat").cast("double"))).alias("cosine"))
     sides = (math.inf, math.inf) if box is None else tuple(map(float, box))
 
     def count(here: pa.Table, there: pa.Table) -> pa.Table:
         lat, lon, cosine = (here[c].to_numpy() for c in ("lat", "lon", "cosine"))
-        single = there.filter(pc.is_valid(there["lat"]))
-        weights = np.stack([single[c].to_numpy().astype(float) for c in ("lat", "lon", "n")])
-        everywhere = (pc.sum(there["n"]).as_py() or 0) - (pc.sum(single["n"]).as_py() or 0)
-        return here.select(keys).append_column("n", pa.array(everywhere + sums_in_range(lat, lon, cosine, weights, km, sides, exact)))
+        single = np.stack([pc.list_flatten(there[c]).to_numpy().astype(float) for c in ("lat", "lon", "n")])
+        everywhere = pc.sum(there["whole"]).as_py() or 0
+        return here.select(keys).append_column("n", pa.array(everywhere + sums_in_range(lat, lon, cosine, single, km, sides, exact)))
 
     ship_package(places.sparkSession)
     schema = StructType([*(placed.schema[key] for key in keys), StructField("n", LongType())])

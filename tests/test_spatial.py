@@ -95,3 +95,17 @@ def test_edge_of_radius_due_north(spark):
     ]
     got = spatial.count_within_radius(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r.id, r.dataset): r.amenity_count for r in got} == {(1, "apartment"): 1, (2, "amenity"): None, (3, "amenity"): None}
+
+
+def test_points_sent_grow_more_slowly_than_pairs(spark):
+    def sent(number: int) -> int:
+        # Made-up positions, evenly spread over some 20 km.
+        rng = random.Random(3)
+        rows = [(i, "", Decimal(f"{50 + rng.random() * 0.2:.7f}"), Decimal(f"{14 + rng.random() * 0.3:.7f}")) for i in range(number)]
+        df = spark.createDataFrame(rows, SCHEMA).withColumn("n", F.lit(1))
+        blocks = spatial._in_cells(df, (0.063, 0.094), 64)
+        found = spatial.points_by_block(blocks, df, 7.0, spatial.DEFAULT_BOX, 64, 8)
+        return found.agg(F.sum(F.when(F.col("lat").isNotNull(), F.size("lat")))).first()[0]
+
+    # Sixteen times as many points and places have 256 times as many pairs.
+    assert sent(32_000) < 80 * sent(2_000)
