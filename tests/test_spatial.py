@@ -109,3 +109,15 @@ def test_points_sent_grow_more_slowly_than_pairs(spark):
 
     # Sixteen times as many points and places have 256 times as many pairs.
     assert sent(32_000) < 80 * sent(2_000)
+
+
+def test_pairs_are_not_stored(spark):
+    stored = []
+
+    def stage(df):
+        stored.extend(df.collect())
+        return df
+
+    pairs = spatial.radius_pairs(spark.createDataFrame(points(11), SCHEMA), stage=stage)
+    lonely = {r.apartment_id for r in pairs.filter(F.col("amenity_id").isNull()).collect()}
+    assert lonely and {r["id"] for r in stored} == lonely
