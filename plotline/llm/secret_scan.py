@@ -15,12 +15,17 @@ import binascii
 import json
 import re
 import struct
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotline.llm.shared import ship_package
+from plotline.llm.shared import Memo, ship_package
+
+#: Texts that are held as Python strings at once.
+CHUNK = 256
+SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "pem", "token", "key")
@@ -140,6 +145,14 @@ def redact_text(text: str | None) -> str | None:
     return "".join([*parts, text[at:]]) if parts else text
 
 
+def for_each(function: Callable, texts: pa.Array, kind: pa.DataType) -> pa.Array:
+    """What the function returns for each text, a few texts at a time."""
+    Memo.keep_only(__name__)
+    starts = range(0, len(texts), CHUNK)
+    parts = [pa.array([function(text.as_py()) for text in texts[i : i + CHUNK]], kind) for i in starts]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and spans, an array of (kind, start, end), for every input row.
 
@@ -147,9 +160,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("array<struct<kind: string, start: bigint, end: bigint>>")
-    def search(text: pd.Series) -> pd.Series:
-        return text.map(lambda value: [dict(zip(("kind", "start", "end"), span)) for span in find_spans(value)])
+    @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
+    def search(text: pa.Array) -> pa.Array:
+        return for_each(lambda value: [dict(zip(("kind", "start", "end"), span)) for span in find_spans(value)], text, SPANS)
 
     return docs.select("doc_id", search("text").alias("spans"))
 
@@ -158,9 +171,9 @@ def redact(docs: DataFrame) -> DataFrame:
     """The documents with their secrets replaced; n_chars, if there, follows. Null texts stay null."""
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("string")
-    def replace(text: pd.Series) -> pd.Series:
-        return text.map(redact_text, na_action="ignore")
+    @F.arrow_udf("string")
+    def replace(text: pa.Array) -> pa.Array:
+        return for_each(redact_text, text, pa.string())
 
     clean = docs.withColumn("text", replace("text"))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean

@@ -103,12 +103,16 @@ class Memo(dict):
         return value
 
     def trim(self) -> None:
-        module = self.function.__module__
+        Memo.keep_only(self.function.__module__)
+        if len(self) > self.limit:
+            self.clear()
+
+    @staticmethod
+    def keep_only(module: str) -> None:
+        """Empty the memos of all other modules; a step without a memo calls it too, so that it has the room."""
         if Memo._module != module:
             Memo._every = [memo for memo in Memo._every if memo() is not None]
             for other in (memo() for memo in Memo._every):
                 if other is not None and other.function.__module__ != module:
                     other.clear()
             Memo._module = module
-        if len(self) > self.limit:
-            self.clear()

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -240,6 +241,15 @@ def der(tag: int, content: bytes) -> bytes:
     return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")) + content
 
 
+def test_secret_scan_releases_words_of_earlier_steps():
+    near_duplicates.shingles(b"made up words of an earlier step")
+    assert near_duplicates._words
+    texts = pa.array(["token: abcdefghijkl", None, "plain"] * 200)  # made up for the test
+    found = secret_scan.for_each(secret_scan.redact_text, texts, pa.string())
+    assert not near_duplicates._words
+    assert found.to_pylist() == ["[secret]", None, "plain"] * 200
+
+
 def test_secrets_are_confirmed_by_structure():
     # Keys and tokens invented for the test: the right structure around meaningless numbers.
     key = der(0x30, der(2, b"\0") + der(2, bytes(range(1, 120))) + der(2, b"\1\0\1"))
