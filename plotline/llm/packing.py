@@ -32,6 +32,10 @@ CONTEXTS = (256, 512, 1024, 2048)
 #: Ids a task gathers before it packs them.
 POOL_IDS = 1 << 22
 STEP_TOKENS = 1 << 16
+#: Ids that leave a task at once.
+BATCH_IDS = 1 << 18
+#: Words, and pieces of words, whose ids a worker remembers: about 250 MB.
+WORDS_HELD = 1_000_000
 
 #: doc_id, first id, ids as bytes, ids of the document, running number that breaks ties.
 Piece = tuple
@@ -121,6 +125,7 @@ def pack(
     contexts: tuple[int, ...] = CONTEXTS,
     step_tokens: int = STEP_TOKENS,
     with_ids: bool = True,
+    words_held: int = WORDS_HELD,
 ) -> DataFrame:
     """Pack every document's ids, `end_id` appended, into windows of the given context sizes.
 
@@ -129,7 +134,8 @@ def pack(
     context (the sequence's length), step_group and, `with_ids`, ids as
     little-endian unsigned 32-bit integers. A null or empty text is its end id
     alone; repeated rows are packed as documents of their own. Context sizes are
-    powers of two in ascending order. `tokenizer` is a path on every worker.
+    powers of two in ascending order. `tokenizer` is a path on every worker. With fewer
+    `words_held` workers need less memory and more time.
     """
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
     end = end_id.to_bytes(4, "little")
@@ -137,21 +143,27 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Numbers are unique across tasks; a task that is run again makes the same ones.
         sequence = step = TaskContext.get().partitionId() << 40
-        encoder, waiting, held = text_tokenizer(tokenizer), [], 0
+        encoder, waiting, held = text_tokenizer(tokenizer, words_held), [], 0
 
-        def rows(windows: list[Window]) -> pa.RecordBatch:
+        def batch_of(out: list[tuple]) -> pa.RecordBatch:
+            columns = list(zip(*out)) or [()] * len(names)
+            kinds = [pa.int64()] * 9 + [pa.binary()] * with_ids
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+        def rows(windows: list[Window]) -> Iterator[pa.RecordBatch]:
             nonlocal sequence, step
-            out = []
+            out, gathered = [], 0
             for group, (context, pieces) in deal_steps(windows, step_tokens, step):
                 offset = 0
                 for doc_id, start, ids, total in pieces:
                     row = (doc_id, start, len(ids) // 4, zlib.crc32(ids), total, sequence, offset, context, group)
                     out.append(row + (ids,) * with_ids)
                     offset += len(ids) // 4
-                sequence, step = sequence + 1, max(step, group + 1)
-            columns = list(zip(*out)) or [()] * len(names)
-            kinds = [pa.int64()] * 9 + [pa.binary()] * with_ids
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                sequence, step, gathered = sequence + 1, max(step, group + 1), gathered + context
+                if gathered >= BATCH_IDS:
+                    yield batch_of(out)
+                    out, gathered = [], 0
+            yield batch_of(out)
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -161,9 +173,9 @@ def pack(
                 if held >= POOL_IDS:
                     windows, waiting = fill_tiers(waiting, contexts)
                     held = sum(len(p[2]) // 4 for p in waiting)
-                    yield rows(windows)
+                    yield from rows(windows)
         windows, waiting = fill_tiers(waiting, contexts)
-        yield rows(windows + fill_rest(waiting))
+        yield from rows(windows + fill_rest(waiting))
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step_group"]
     names += ["ids"] * with_ids

@@ -84,7 +84,7 @@ def without_copies(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFra
 
 
 class Memo(dict):
-    """What a function returned for each word, forgotten once `limit` words are held.
+    """What a function returned for each word; about `limit` words are held, those not met lately are forgotten first.
 
     Text repeats few words very often, so most look-ups end here. Call `trim` between documents. Workers are
     used again for later steps, so it also empties the memos of other modules: only one step's words are held at a time.
@@ -96,17 +96,27 @@ class Memo(dict):
     def __init__(self, function: Callable, limit: int = 300_000):
         super().__init__()
         self.function, self.limit = function, limit
+        # Words of the last turn. One that is met again moves to the present turn, the others go when it ends.
+        self.earlier: dict = {}
         Memo._every.append(weakref.ref(self))
 
     def __missing__(self, word):
-        value = self[word] = self.function(word)
+        value = self.earlier.pop(word, None)
+        if value is None:
+            value = self.function(word)
+        self[word] = value
         return value
 
     def trim(self) -> None:
         Memo.keep_only(self.function.__module__)
-        if len(self) > self.limit:
+        if len(self) > self.limit // 2:
+            self.earlier = dict(self)
             self.clear()
 
+    def forget(self) -> None:
+        self.earlier = {}
+        self.clear()
+
     @staticmethod
     def keep_only(module: str) -> None:
         """Empty the memos of all other modules; a step without a memo calls it too, so that it has the room."""
@@ -114,5 +124,5 @@ class Memo(dict):
             Memo._every = [memo for memo in Memo._every if memo() is not None]
             for other in (memo() for memo in Memo._every):
                 if other is not None and other.function.__module__ != module:
-                    other.clear()
+                    other.forget()
             Memo._module = module

@@ -6,6 +6,7 @@ import functools
 import json
 import os
 import re
+import struct
 
 import numpy as np
 import regex
@@ -19,6 +20,7 @@ LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥"
 DIGITS = "0-9²³¹¼½¾"
 #: Words, and pieces of words, whose ids a worker remembers.
 WORDS_HELD = 300_000
+VISIBLE = re.compile(r"[!-~]*").fullmatch
 #: Texts of these and of ASCII, Latin-1 and dash or quotation characters. Python's patterns
 #: count four control characters as white space, which tokenizers do not.
 SETTLED = re.compile(rf"[\x00-\x1b\x20-\xff\u2010-\u2027{LETTERS}]*")
@@ -43,7 +45,7 @@ class TextTokenizer:
     that are not `SETTLED` goes to the library as it is.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words_held: int = WORDS_HELD):
         self.library = Tokenizer.from_file(path)
         self.model = self.library.model
         self.drops_space = bool(getattr(self.model, "end_of_word_suffix", None))
@@ -54,16 +56,18 @@ class TextTokenizer:
             self.cut = BYTE_LEVEL_PIECES.findall
         self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)").search
         self.symbols = dict(enumerate(byte_symbols()))
-        self.pieces = Memo(self._piece, WORDS_HELD)
-        self.words = Memo(self._word, WORDS_HELD)
+        self.pieces = Memo(self._piece, words_held)
+        self.words = Memo(self._word, words_held)
 
     def _piece(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1").translate(self.symbols)
-        return np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
+        # Visible ASCII characters are their own symbols.
+        symbols = piece if VISIBLE(piece) else piece.encode().decode("latin-1").translate(self.symbols)
+        ids = [t.id for t in self.model.tokenize(symbols)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and not self.special(text):
+        if (text.isascii() or SETTLED.fullmatch(text)) and not self.special(text):
             return b"".join(map(self.pieces.__getitem__, self.cut(text.lower())))
         return self._whole(text)
 
@@ -82,6 +86,6 @@ class TextTokenizer:
 
 
 @functools.cache
-def text_tokenizer(path: str) -> TextTokenizer:
+def text_tokenizer(path: str, words_held: int = WORDS_HELD) -> TextTokenizer:
     """One tokenizer per worker process and file."""
-    return TextTokenizer(path)
+    return TextTokenizer(path, words_held)

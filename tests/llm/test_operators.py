@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from plotline.llm import exact_duplicates, host_rules, language_model, near_duplicates, packing, quality, secret_scan
 from plotline.llm import token_files, toxicity
 from plotline.llm.bpe import encode_and_decode
-from plotline.llm.shared import staging_path
+from plotline.llm.shared import Memo, staging_path
 from plotline.llm.tokenize import TextTokenizer
 
 WORDS = ["river", "Stone", "café", "green.", "walks", "don't", "über", "42", "mill", "the", "a", "of", "garden,", "light"]
@@ -94,6 +94,16 @@ def test_remembered_pieces_equal_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
 
 
+def test_frequent_words_stay_in_memory():
+    asked = []
+    memo = Memo(lambda word: asked.append(word) or word, limit=100)
+    for i in range(1000):
+        assert memo["often"] == "often" and memo[i] == i
+        memo.trim()
+        assert len(memo) + len(memo.earlier) <= 103
+    assert asked.count("often") == 1
+
+
 def test_pages_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 1023, 1024, 1025, 70_000):
