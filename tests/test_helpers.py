@@ -6,11 +6,13 @@ All names, addresses, coordinates and geocoder answers here are made up for the
 import io
 import zipfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from plotline import schemas
 from plotline.operators.cleaning import conform_to_schema, nan_to_null
 from plotline.operators.merge import update_from, update_where
+from plotline.sources import property_files
 from plotline.sources.property_files import import_property_workbooks, read_sheet_rows
 from plotline.sources.store import TableStore, create_tables
 
@@ -99,6 +101,16 @@ def test_workbook_reader(spark, tmp_path):
     ]
 
 
+def test_sheets_are_read_in_batches(monkeypatch):
+    monkeypatch.setattr(property_files, "BATCH_ROWS", 2)
+    content = _workbook([(1, ["ID", "GPS"]), *((n, [str(n), None]) for n in range(2, 7))])
+    books = pd.DataFrame({"path": ["/in/a.xlsx", "/in/b.xlsx"], "content": [content, content]})
+    frames = list(property_files._parse_workbooks("NEMOVITOSTI", {"ID": "id", "GPS": "gps_text"})(iter([books])))
+    assert [f["source_file"].iloc[0] for f in frames] == ["a.xlsx"] * 3 + ["b.xlsx"] * 3
+    assert [f["line_no"].tolist() for f in frames] == [[2, 3], [4, 5], [6]] * 2
+    assert [f["id"].tolist() for f in frames] == [["2", "3"], ["4", "5"], ["6"]] * 2
+
+
 def test_store_refuses_foreign_table(spark, tmp_path):
     import pytest
 
