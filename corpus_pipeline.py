@@ -40,7 +40,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into training sequences."""
-    return pack(docs)
+    # Workers still hold memory of the earlier stages.
+    return pack(docs, words_held=100_000)
 
 
 STAGES = [

@@ -104,6 +104,13 @@ def test_frequent_words_stay_in_memory():
     assert asked.count("often") == 1
 
 
+def test_tokenizers_hold_no_more_words_than_told():
+    encoder = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), words_held=100)
+    for i in range(1000):
+        encoder.encode(f"word{i} again")
+    assert max(len(memo) + len(memo.earlier) for memo in (encoder.words, encoder.pieces)) < 110
+
+
 def test_pages_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 1023, 1024, 1025, 70_000):
