@@ -330,6 +330,48 @@ def points_by_block(
     return partly.unionByName(whole, allowMissingColumns=True)
 
 
+def in_shared_cells(places: DataFrame, points: DataFrame, km: float, most: int = DEFAULT_SALT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a `cell`: a place comes once, a point once for each cell that may hold a place within km of it.
+
+    Cells are far wider than km, so most points come once too. Where rows are dense, cells are halved, both ways, until
+    about `most` rows are left in each or they are as small as km. Rows without a position are dropped.
+    """
+    width = max(km, DEFAULT_KM)
+    size, deepest = _block_size(width), int(math.log2(width / km))
+    lat, lon = (F.col(c).cast("double") for c in ("lat", "lon"))
+
+    def row(value: Column, side: float, parts: int | Column = 1) -> Column:
+        """The row or column of cells that a coordinate lies in, when each cell is cut into so many."""
+        return F.floor(value / F.lit(side) * parts)
+
+    # The densest part of a cell tells how often the cell is halved.
+    at = [row(value, side, COUNT_CELLS).alias(name) for name, value, side in zip("yx", (lat, lon), size)]
+    loads = places.select(*at, F.lit(1).alias("place")).unionByName(points.select(*at, F.lit(0).alias("place")))
+    loads = loads.groupBy("y", "x").agg(F.count("*").alias("n"), F.max("place").alias("place"))
+    halved = F.ceil(F.log2(F.max("n") * COUNT_CELLS**2 / most) / 2)
+    sides = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.least(halved, F.lit(deepest)))).cast("long")
+    cells = loads.groupBy(*(F.floor(F.col(name) / COUNT_CELLS).alias(name) for name in "yx"))
+    cells = F.broadcast(cells.agg(sides.alias("sides"), F.max("place").alias("place")).where("place = 1").drop("place"))
+
+    placed = places.withColumns({"y": row(lat, size[0]), "x": row(lon, size[1])}).join(cells, ["y", "x"])
+    inner = [row(value, side, F.col("sides")).alias(name) for name, value, side in zip("yx", (lat, lon), size)]
+    placed = placed.withColumn("cell", F.struct("sides", *inner)).drop("y", "x", "sides")
+
+    # The distance rule takes the cosine at the place, which may lie nearer to a pole than the point.
+    up = km / KM_PER_DEGREE + _WINDOW_SLACK
+    cosine = F.when(F.abs(lat) + up < 90, F.cos(F.radians(F.abs(lat) + up))).otherwise(0.0)
+    across = F.lit(km / KM_PER_DEGREE) / F.greatest(cosine, F.lit(1e-12)) + _WINDOW_SLACK
+    edges = {"y": (lat - up, lat + up, size[0]), "x": (lon - across, lon + across, size[1])}
+    low, high = ({name: row(edge[i], edge[2]) for name, edge in edges.items()} for i in (0, 1))
+    sent = points.withColumn("y", F.explode(F.sequence(low["y"], high["y"]))).join(cells, "y")
+    sent = sent.where(F.col("x").between(low["x"], high["x"]))
+    for name, (start, end, side) in edges.items():
+        first, last = F.col(name) * F.col("sides"), (F.col(name) + 1) * F.col("sides") - 1
+        inside = F.greatest(first, row(start, side, F.col("sides"))), F.least(last, row(end, side, F.col("sides")))
+        sent = sent.withColumn(name, F.explode(F.sequence(*inside)))
+    return placed, sent.withColumn("cell", F.struct("sides", "y", "x")).drop("y", "x", "sides")
+
+
 def _block_size(km: float) -> tuple[float, float]:
     return km / KM_PER_DEGREE, 1.5 * km / KM_PER_DEGREE
 
