@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plotline import schemas
 from plotline.functions.geo import KM_PER_DEGREE
 from plotline.operators import geocoding, spatial
 
@@ -47,3 +48,16 @@ def test_crowded_points_are_sent_to_few_cells(spark):
     # Cells are about four times as wide as the reach here, so hardly any point is needed in all four around a corner.
     assert 20_000 <= points.count() < 60_000
     assert places.groupBy("cell").count().agg(F.max("count")).first()[0] <= 2_000
+
+
+def test_only_rows_on_the_work_list_meet_the_results(spark, tmp_path):
+    columns = [F.col(f.name) if f.name == "id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PROPERTIES.fields]
+    some = {"dataset": F.lit("amenity"), "lat": F.when(F.col("id") % 2 == 0, 50).cast("decimal(10,7)"), "city": F.lit("Brod")}
+    spark.range(10).select(columns).withColumns(some).write.parquet(f"{tmp_path}/properties")
+    properties = spark.read.parquet(f"{tmp_path}/properties")
+    results = spark.createDataFrame([], f"{WORKLIST}, found boolean, street string, city string, postcode string, match_type string")
+    for write, condition in ((geocoding.apply_forward, "isnull(lat"), (geocoding.apply_reverse, "isnull(street")):
+        written = write(properties, results, F.lit("2025-01-01").cast("timestamp_ntz"))
+        left = written._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+        assert condition in left.split("Relation")[0]
+        assert written.exceptAll(properties).isEmpty() and written.count() == properties.count()
